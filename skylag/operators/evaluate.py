@@ -209,3 +209,72 @@ def compare_models(lr_metrics: DataFrame, svm_metrics: DataFrame) -> DataFrame:
               .when(F.col("svm") > F.col("lr"), F.lit("svm"))
               .otherwise(F.lit("tie")))
     return lr.join(svm, "metric").select("metric", "lr", "svm", better.alias("better"))
+
+
+# DuckDB statements of the evaluation queries on the departure-delay rule
+# (view flight_records).
+def _rule_sql() -> str:
+    from skylag.operators.prepare import PREPARED_SQL
+    return f"""
+SELECT source_file, source_line, label, dep_delay_minutes AS score,
+       CAST(dep_delay_minutes >= 15 AS INTEGER) AS predicted,
+       CAST(CAST(dep_delay_minutes >= 15 AS INTEGER) AS DOUBLE) AS predicted_double
+FROM ({PREPARED_SQL})
+"""
+
+
+RULE_SCORES_SQL = _rule_sql()
+
+CONFUSION_MATRIX_SQL = f"""
+SELECT label, count(*) FILTER (WHERE predicted = 0) AS predicted_0,
+       count(*) FILTER (WHERE predicted = 1) AS predicted_1
+FROM ({RULE_SCORES_SQL}) GROUP BY label ORDER BY label
+"""
+
+_PER_LABEL_SQL = f"""
+WITH s AS ({RULE_SCORES_SQL}), c AS (SELECT * FROM (VALUES (0), (1)) t(label)),
+per AS (
+  SELECT c.label,
+         CAST((SELECT count(*) FROM s WHERE s.label = c.label AND s.predicted = c.label) AS DOUBLE) AS tp,
+         CAST((SELECT count(*) FROM s WHERE s.predicted = c.label) AS DOUBLE) AS pred,
+         CAST((SELECT count(*) FROM s WHERE s.label = c.label) AS DOUBLE) AS actual,
+         CAST((SELECT count(*) FROM s) AS DOUBLE) AS total
+  FROM c),
+m AS (
+  SELECT *, CASE WHEN pred > 0 THEN tp / pred ELSE 0.0 END AS precision,
+            CASE WHEN actual > 0 THEN tp / actual ELSE 0.0 END AS recall FROM per),
+f AS (
+  SELECT *, CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall)
+                 ELSE 0.0 END AS f1 FROM m)
+"""
+
+PRECISION_BY_LABEL_SQL = _PER_LABEL_SQL + "SELECT label, precision FROM f"
+RECALL_BY_LABEL_SQL = _PER_LABEL_SQL + "SELECT label, recall FROM f"
+F1_BY_LABEL_SQL = _PER_LABEL_SQL + "SELECT label, f1 FROM f"
+WEIGHTED_F1_SQL = _PER_LABEL_SQL + (
+    "SELECT sum(CASE WHEN total > 0 THEN actual / total ELSE 0.0 END * f1) AS weighted_f1 FROM f")
+ACCURACY_SQL = f"""
+SELECT CASE WHEN count(*) > 0 THEN CAST(count(*) FILTER (WHERE predicted = label) AS DOUBLE) / count(*)
+            ELSE 0.0 END AS accuracy
+FROM ({RULE_SCORES_SQL})
+"""
+
+AUC_EXACT_SQL = f"""
+WITH c AS (SELECT score, count(*) FILTER (WHERE label = 1) AS pos,
+                  count(*) FILTER (WHERE label = 0) AS neg
+           FROM ({RULE_SCORES_SQL}) GROUP BY score),
+r AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING
+                                                AND 1 PRECEDING), 0) AS below FROM c)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN CAST(sum(pos * (below + 0.5 * neg)) AS DOUBLE)
+                 / (CAST(sum(pos) AS DOUBLE) * CAST(sum(neg) AS DOUBLE)) END AS auc
+FROM r
+"""
+
+METRICS_TABLE_SQL = f"""
+SELECT 'AUC' AS metric, (SELECT auc FROM ({AUC_EXACT_SQL})) AS value
+UNION ALL SELECT 'Accuracy', (SELECT accuracy FROM ({ACCURACY_SQL}))
+UNION ALL SELECT 'Precision', (SELECT precision FROM ({PRECISION_BY_LABEL_SQL}) WHERE label = 0)
+UNION ALL SELECT 'Recall', (SELECT recall FROM ({RECALL_BY_LABEL_SQL}) WHERE label = 0)
+UNION ALL SELECT 'F1 Score', (SELECT weighted_f1 FROM ({WEIGHTED_F1_SQL}))
+"""

@@ -123,3 +123,52 @@ def summary_november_by_airline(summary: DataFrame) -> DataFrame:
     return (summary.where(F.col("nov_late_airline").isNotNull())
             .groupBy(F.col("nov_late_airline").alias("airline"))
             .agg(F.sum("late").cast("bigint").alias("late_flights")))
+
+
+# DuckDB statements of what the exploration queries return, over a view named
+# flight_records; tests compare the operators with them.
+LATE_COUNT_SQL = """
+SELECT count(*) FILTER (WHERE arr_del15 = 1) AS late_flights FROM flight_records
+"""
+
+LATE_BY_MONTH_SQL = """
+SELECT CAST(month(flight_date) AS INTEGER) AS month, count(*) AS late_flights
+FROM flight_records
+WHERE arr_del15 = 1 AND flight_date IS NOT NULL
+GROUP BY 1 ORDER BY 1
+"""
+
+NOVEMBER_LATE_SQL = """
+SELECT source_file, source_line, flight_date, airline
+FROM flight_records
+WHERE arr_del15 = 1 AND month(flight_date) = 11
+"""
+
+NOVEMBER_LATE_BY_AIRLINE_SQL = """
+SELECT airline, count(*) AS late_flights
+FROM flight_records
+WHERE arr_del15 = 1 AND month(flight_date) = 11 AND airline IS NOT NULL
+GROUP BY airline
+"""
+
+TOP10_NOVEMBER_AIRLINES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY late_flights DESC, airline) AS INTEGER) AS rank,
+       airline, late_flights
+FROM ({NOVEMBER_LATE_BY_AIRLINE_SQL})
+ORDER BY rank LIMIT 10
+"""
+
+MONTH_OF_DATE_SQL = """
+SELECT source_file, source_line, flight_date, CAST(month(flight_date) AS INTEGER) AS month
+FROM flight_records
+"""
+
+TABLE_SHAPE_SQL = """
+SELECT (SELECT count(*) FROM flight_records) AS row_count,
+       (SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns
+        WHERE table_name = 'flight_records') AS column_count
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT * FROM flight_records ORDER BY loaded_at, source_file, source_line LIMIT 5
+"""

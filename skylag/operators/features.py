@@ -153,3 +153,29 @@ def scaled_stats(model: FeatureModel, prepared: DataFrame) -> DataFrame:
         stds.alias("stddev"), vector_to_array(F.col("s")).alias("scaled_total"))).alias("slot", "z")).select(
         F.col("slot").cast("int"), F.col("z.stddev").alias("stddev"),
         F.col("z.scaled_total").alias("scaled_total"))
+
+
+# DuckDB statements of the index and one-hot tables (view flight_records).
+def _pairs_sql(with_row: bool) -> str:
+    from skylag.operators.prepare import PREPARED_SQL
+    row = "source_file, source_line, " if with_row else ""
+    return " UNION ALL ".join(
+        f"SELECT {row}'{c}' AS column_name, {c} AS value FROM ({PREPARED_SQL})" for c in CATEGORICAL)
+
+
+STRING_INDEX_SQL = f"""
+SELECT column_name, value, count(*) AS rows,
+       CAST(row_number() OVER (PARTITION BY column_name ORDER BY count(*) DESC, value) - 1 AS INTEGER)
+         AS index
+FROM ({_pairs_sql(False)}) GROUP BY column_name, value
+"""
+
+ONE_HOT_SQL = f"""
+WITH idx AS ({STRING_INDEX_SQL}),
+     k AS (SELECT column_name, count(*) AS k FROM idx GROUP BY column_name)
+SELECT p.source_file, p.source_line, p.column_name, idx.index AS slot
+FROM ({_pairs_sql(True)}) p
+JOIN idx ON p.column_name = idx.column_name AND p.value = idx.value
+JOIN k ON k.column_name = idx.column_name
+WHERE idx.index < k.k - 1
+"""

@@ -126,3 +126,44 @@ def fold_assign(prepared: DataFrame) -> DataFrame:
 def fold_counts(prepared: DataFrame) -> DataFrame:
     return (train_rows(prepared).groupBy(fold_of().alias("fold"), F.col("label"))
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+# DuckDB statements of what the preparation queries return (view flight_records).
+_CHECKED = [c for c in ANALYSIS_COLUMNS if c != "arr_del15"]
+LABEL_SQL = "CAST(CASE WHEN arr_del15 >= 1 THEN 1 ELSE 0 END AS INTEGER)"
+SPLIT_BUCKET_SQL = ("CAST(('0x' || substr(md5(source_file || '-' || CAST(source_line AS VARCHAR)),"
+                    " 1, 7)) AS BIGINT) % 100")
+FOLD_SQL = ("CAST(CAST(('0x' || substr(md5(source_file || '-' || CAST(source_line AS VARCHAR)),"
+            " 8, 7)) AS BIGINT) % 3 AS INTEGER)")
+
+SELECT_ANALYSIS_SQL = f"SELECT {', '.join(ANALYSIS_COLUMNS)} FROM flight_records"
+
+DERIVE_LABEL_SQL = f"SELECT source_file, source_line, {LABEL_SQL} AS label FROM flight_records"
+
+PREPARED_SQL = f"""
+SELECT source_file, source_line, {', '.join(_CHECKED)}, {LABEL_SQL} AS label
+FROM flight_records
+WHERE {' AND '.join(f'{c} IS NOT NULL' for c in _CHECKED)}
+"""
+
+DROP_INCOMPLETE_SQL = f"SELECT {', '.join(_CHECKED)}, label FROM ({PREPARED_SQL})"
+
+MODEL_COLUMNS_SQL = f"SELECT {', '.join(MODEL_COLUMNS)} FROM ({PREPARED_SQL})"
+
+CLASS_BALANCE_SQL = f"SELECT label, count(*) AS rows FROM ({PREPARED_SQL}) GROUP BY label ORDER BY label"
+
+TRAIN_TEST_SPLIT_SQL = f"""
+SELECT source_file, source_line, label, {SPLIT_BUCKET_SQL} < 80 AS is_train FROM ({PREPARED_SQL})
+"""
+
+SPLIT_COUNTS_SQL = f"""
+SELECT CASE WHEN is_train THEN 'train' ELSE 'test' END AS side, label, count(*) AS rows
+FROM ({TRAIN_TEST_SPLIT_SQL}) GROUP BY 1, 2
+"""
+
+FOLD_ASSIGN_SQL = f"""
+SELECT source_file, source_line, label, {FOLD_SQL} AS fold
+FROM ({PREPARED_SQL}) WHERE {SPLIT_BUCKET_SQL} < 80
+"""
+
+FOLD_COUNTS_SQL = f"SELECT fold, label, count(*) AS rows FROM ({FOLD_ASSIGN_SQL}) GROUP BY 1, 2"

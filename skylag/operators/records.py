@@ -90,3 +90,36 @@ def unmatched_updates(updates: DataFrame, records: DataFrame) -> DataFrame:
     keys = records.select(*FLIGHT_KEY).alias("r")
     return (changes.join(keys, null_safe_join_condition(changes, keys, FLIGHT_KEY), "left_anti")
             .select("change_id", "updated_at", "change_type", *FLIGHT_KEY))
+
+
+# DuckDB statements of the record-maintenance queries (views flight_records,
+# flight_updates).
+DISTINCT_RECORDS_SQL = "SELECT DISTINCT * FROM flight_records"
+
+CURRENT_FLIGHTS_SQL = f"""
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY {', '.join(FLIGHT_KEY)}
+                               ORDER BY loaded_at DESC, source_file DESC, source_line DESC) AS _rn
+  FROM flight_records) WHERE _rn = 1
+"""
+
+_KEY_MATCH = " AND ".join(f"c.{k} IS NOT DISTINCT FROM s.{k}" for k in FLIGHT_KEY)
+
+APPLY_FLIGHT_UPDATES_SQL = f"""
+WITH cur AS ({CURRENT_FLIGHTS_SQL}),
+ch AS (SELECT DISTINCT * FROM flight_updates),
+s AS (
+  SELECT {', '.join(FLIGHT_KEY)}, bool_or(upper(change_type) = 'D') AS deleted,
+         {', '.join(f"arg_max({f}, {{'t': updated_at, 'i': change_id}}) FILTER "
+                    f"(WHERE upper(change_type) = 'U' AND {f} IS NOT NULL) AS {f}" for f in UPDATABLE)}
+  FROM ch GROUP BY {', '.join(FLIGHT_KEY)})
+SELECT c.* REPLACE ({', '.join(f'coalesce(s.{f}, c.{f}) AS {f}' for f in UPDATABLE)})
+FROM cur c LEFT JOIN s ON {_KEY_MATCH}
+WHERE NOT coalesce(s.deleted, false)
+"""
+
+UNMATCHED_UPDATES_SQL = f"""
+SELECT DISTINCT change_id, updated_at, change_type, {', '.join(FLIGHT_KEY)}
+FROM (SELECT DISTINCT * FROM flight_updates) c
+WHERE NOT EXISTS (SELECT 1 FROM flight_records s WHERE {_KEY_MATCH})
+"""
