@@ -152,8 +152,7 @@ def airline_late_rate_model(prepared: DataFrame, max_iter: int = 1000,
     """Saturated check: unpenalised logistic regression on airline one-hot alone.
 
     Rows are first counted per (airline, label); the model is fitted on those
-    counts with the count as instance weight, which is the same likelihood as
-    fitting every row, on a table the size of the airline list. The fitted
+    counts as instance weights, on a table the size of the airline list. The fitted
     probability per airline must equal that airline's late share. Airlines whose
     rows are all one label have no finite optimum, so they are left out of the
     fit and the output; the rarest remaining airline has no slot.
@@ -164,7 +163,11 @@ def airline_late_rate_model(prepared: DataFrame, max_iter: int = 1000,
         F.sum("w").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("label") == 1, F.col("w")).otherwise(0.0)).alias("late"))
     mixed = per_airline.where((F.col("late") > 0) & (F.col("late") < F.col("rows")))
-    data = (grouped.join(mixed.select("airline"), "airline", "left_semi")
+    # Each airline's rows are weighted to a total of 1: a saturated model's optimum
+    # is each group's own mean whatever the group weights, and equal weights let
+    # rare airlines converge as tightly as common ones.
+    data = (grouped.join(mixed.select("airline", "rows"), "airline")
+            .withColumn("w", F.col("w") / F.col("rows")).drop("rows")
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         indexer = StringIndexer(inputCol="airline", outputCol="airline_index").fit(data)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.functions.columns import FLIGHT_KEY, null_safe_join_condition
+from skylag.functions.columns import FLIGHT_KEY, ROW_ID, null_safe_join_condition
 
 DELIVERY_ORDER = ["loaded_at", "source_file", "source_line"]
 
@@ -24,10 +24,13 @@ UPDATABLE = ["dep_delay_minutes", "arr_delay_minutes", "arr_del15", "cancelled",
 def distinct_records(records: DataFrame) -> DataFrame:
     """Exactly repeated rows removed; restated and late rows differ and stay.
 
-    ``distinct`` groups on every column (nulls equal), planned as a hash
-    aggregate with a partial step before the exchange.
+    Rows equal in (source_file, source_line) are copies of one delivered line, so
+    that pair identifies a row: deduplicating on it drops exactly the repeats,
+    hashes two columns instead of all of them, and keeps every value as stored
+    (grouping on a double would turn -0.0 into 0.0). The streaming load uses the
+    same key.
     """
-    return records.distinct()
+    return records.dropDuplicates(ROW_ID)
 
 
 def current_flights(records: DataFrame) -> DataFrame:
