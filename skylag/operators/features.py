@@ -20,7 +20,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -125,34 +124,39 @@ def one_hot_long(prepared: DataFrame, index: DataFrame,
             .select("source_file", "source_line", "column_name", F.col("index").alias("slot")))
 
 
-def assembled_stats(model: FeatureModel, prepared: DataFrame) -> DataFrame:
-    """Per slot of the assembled vector: feature name, total and count of non-zeros.
+def _slot_sums(vectors: DataFrame, col: str, n_slots: int) -> DataFrame:
+    """One aggregate over the vectors: per slot the exact sum and the non-zero count.
 
-    Sums come from one Summarizer aggregate over the vectors the models use.
+    The vector is read once as an array; each slot is a plain ``sum`` (partial per
+    task), so sums of whole numbers stay exact.
     """
-    vectors = model.transform(prepared).select(ASSEMBLED)
-    summary = vectors.select(Summarizer.metrics("sum", "numNonZeros").summary(F.col(ASSEMBLED))
-                             .alias("s"))
-    names = F.array(*[F.lit(n) for n in model.slot_names])
-    return summary.select(F.posexplode(F.arrays_zip(
-        names.alias("feature"),
-        vector_to_array(F.col("s.sum")).alias("total"),
-        vector_to_array(F.col("s.numNonZeros")).alias("nonzero"))).alias("slot", "z")).select(
-        F.col("slot").cast("int"), F.col("z.feature").alias("feature"),
-        F.col("z.total").alias("total"), F.col("z.nonzero").cast("bigint").alias("nonzero"))
+    arr = vectors.select(vector_to_array(F.col(col)).alias("a"))
+    aggs = []
+    for i in range(n_slots):
+        aggs += [F.sum(F.col("a")[i]).alias(f"s{i}"), F.count_if(F.col("a")[i] != 0).alias(f"n{i}")]
+    wide = arr.agg(*aggs)
+    rows = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(f"s{i}").alias("total"),
+                              F.col(f"n{i}").alias("nonzero")) for i in range(n_slots)])
+    return wide.select(F.inline(rows))
+
+
+def assembled_stats(model: FeatureModel, prepared: DataFrame) -> DataFrame:
+    """Per slot of the assembled vector: feature name, total and count of non-zeros."""
+    names = model.slot_names
+    sums = _slot_sums(model.transform(prepared).select(ASSEMBLED), ASSEMBLED, len(names))
+    named = F.array(*[F.lit(n) for n in names])
+    return sums.select(F.col("slot").cast("int"), named[F.col("slot")].alias("feature"),
+                       F.col("total").cast("double"), F.col("nonzero").cast("bigint"))
 
 
 def scaled_stats(model: FeatureModel, prepared: DataFrame) -> DataFrame:
     """Per slot: the sample standard deviation used for scaling and the sum of scaled values."""
     scaler = model.pipeline.stages[-1]
     std = [float(x) for x in scaler.std.toArray()]
-    vectors = model.transform(prepared).select(FEATURES)
-    summary = vectors.select(Summarizer.sum(F.col(FEATURES)).alias("s"))
+    sums = _slot_sums(model.transform(prepared).select(FEATURES), FEATURES, len(std))
     stds = F.array(*[F.lit(x) for x in std])
-    return summary.select(F.posexplode(F.arrays_zip(
-        stds.alias("stddev"), vector_to_array(F.col("s")).alias("scaled_total"))).alias("slot", "z")).select(
-        F.col("slot").cast("int"), F.col("z.stddev").alias("stddev"),
-        F.col("z.scaled_total").alias("scaled_total"))
+    return sums.select(F.col("slot").cast("int"), stds[F.col("slot")].alias("stddev"),
+                       F.col("total").cast("double").alias("scaled_total"))
 
 
 # DuckDB statements of the index and one-hot tables (view flight_records).
@@ -179,3 +183,43 @@ JOIN idx ON p.column_name = idx.column_name AND p.value = idx.value
 JOIN k ON k.column_name = idx.column_name
 WHERE idx.index < k.k - 1
 """
+
+
+def _slots_sql() -> str:
+    from skylag.operators.prepare import PREPARED_SQL
+    order = " ".join(f"WHEN '{c}' THEN {i}" for i, c in enumerate(CATEGORICAL))
+    numeric = " UNION ALL ".join(
+        f"SELECT (SELECT n FROM width) + {i} AS slot, '{c}' AS feature, "
+        f"CAST(sum({c}) AS DOUBLE) AS total, count(*) FILTER (WHERE {c} != 0) AS nonzero, "
+        f"stddev_samp({c}) AS stddev FROM p" for i, c in enumerate(NUMERIC))
+    return f"""
+WITH p AS ({PREPARED_SQL}),
+idx AS ({STRING_INDEX_SQL}),
+k AS (SELECT column_name, count(*) AS k FROM idx GROUP BY column_name),
+off AS (SELECT column_name, k,
+               coalesce(sum(k - 1) OVER (ORDER BY CASE column_name {order} END
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS off
+        FROM k),
+width AS (SELECT CAST(sum(k - 1) AS INTEGER) AS n FROM k),
+total_rows AS (SELECT CAST(count(*) AS DOUBLE) AS n FROM p),
+onehot AS (
+  SELECT CAST(off.off + idx.index AS INTEGER) AS slot, idx.column_name || '=' || idx.value AS feature,
+         CAST(idx.rows AS DOUBLE) AS total, idx.rows AS nonzero,
+         sqrt((idx.rows - idx.rows * idx.rows / (SELECT n FROM total_rows))
+              / ((SELECT n FROM total_rows) - 1)) AS stddev
+  FROM idx JOIN off ON idx.column_name = off.column_name
+  WHERE idx.index < off.k - 1),
+slots AS (SELECT * FROM onehot UNION ALL {numeric})
+"""
+
+
+# Per-slot totals of the assembled vector, and the scale of each slot.
+ASSEMBLED_STATS_SQL = _slots_sql() + """
+SELECT CAST(slot AS INTEGER) AS slot, feature, total, nonzero FROM slots ORDER BY slot
+"""
+
+SCALED_STATS_SQL = _slots_sql() + """
+SELECT CAST(slot AS INTEGER) AS slot, stddev,
+       CASE WHEN stddev > 0 THEN total / stddev ELSE 0.0 END AS scaled_total
+FROM slots ORDER BY slot
+"""
