@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import evaluate, explore, features, models, prepare, records, tuning
+from skylag.operators import (carriers, evaluate, explore, features, models, prepare, records,
+                              tuning)
 from skylag.plans import jobs
 from skylag.session import work_path
 from skylag.sources import feed, tables
@@ -276,3 +277,16 @@ def feed_rejects(spark, base):
 
 def feed_late_by_month(spark, base):
     return feed.feed_late_by_month(feed.parse_feed(tables.flight_feed_lines(spark, base)))
+
+
+# Late shares by carrier code and origin airport -------------------------------------
+
+def late_rate_by_carrier(spark, base):
+    current = records.current_flights(_records(spark, base))
+    return carriers.late_rate_by_carrier(current, tables.read_table(spark, base, tables.CARRIERS))
+
+
+def late_rate_by_origin_airport(spark, base):
+    current = records.current_flights(_records(spark, base))
+    return carriers.late_rate_by_origin_airport(current,
+                                                tables.read_table(spark, base, tables.AIRPORTS))
