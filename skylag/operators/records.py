@@ -47,6 +47,42 @@ def current_flights(records: DataFrame) -> DataFrame:
                            for c in records.columns])
 
 
+def restatement_delta(records: DataFrame) -> DataFrame:
+    """Per restated flight: its arrival delay as first delivered and as last delivered.
+
+    A delivery is one source file (loaded at one time). A flight's first delivery
+    is its earliest (loaded_at, source_file); within a file its last line stands,
+    as in ``current_flights``. The last delivery's row is the current row. A
+    flight is restated when the two come from different files; a flight whose
+    key repeats only inside one file is not. ``arr_delay_change`` is last minus
+    first (null when either is null) and ``late_flag_changed`` says whether
+    arr_del15 differs, nulls compared as values.
+
+    Both ends are a ``min``/``max`` of a struct led by the delivery order (the
+    line negated for the first, so its last line wins), which Spark combines
+    inside each task before the one shuffle on the flight key.
+    """
+    values = [F.col("source_file"), F.col("loaded_at"), F.col("source_line"),
+              F.col("arr_delay_minutes"), F.col("arr_del15")]
+    first = F.min(F.struct(F.col("loaded_at").alias("o1"), F.col("source_file").alias("o2"),
+                           (-F.col("source_line")).alias("o3"), *values)).alias("first")
+    last = F.max(F.struct(F.col("loaded_at").alias("o1"), F.col("source_file").alias("o2"),
+                          F.col("source_line").alias("o3"), *values)).alias("last")
+    ends = records.groupBy(*FLIGHT_KEY).agg(first, last)
+    restated = ends.where((F.col("first.loaded_at") != F.col("last.loaded_at"))
+                          | (F.col("first.source_file") != F.col("last.source_file")))
+    out = [F.col(k) for k in FLIGHT_KEY]
+    for end in ("first", "last"):
+        out += [F.col(f"{end}.{c}").alias(f"{end}_{c}")
+                for c in ("source_file", "loaded_at", "source_line", "arr_delay_minutes",
+                          "arr_del15")]
+    out += [(F.col("last.arr_delay_minutes") - F.col("first.arr_delay_minutes"))
+            .alias("arr_delay_change"),
+            (~F.col("last.arr_del15").eqNullSafe(F.col("first.arr_del15")))
+            .alias("late_flag_changed")]
+    return restated.select(*out)
+
+
 def change_summary(updates: DataFrame) -> DataFrame:
     """Per flight key: whether any delete arrived, and per field the last non-null update.
 
@@ -121,6 +157,26 @@ FROM cur c LEFT JOIN s ON {_KEY_MATCH}
 WHERE NOT coalesce(s.deleted, false)
 """
 
+_END_COLS = ["source_file", "loaded_at", "source_line", "arr_delay_minutes", "arr_del15"]
+
+RESTATEMENT_DELTA_SQL = f"""
+WITH ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY {', '.join(FLIGHT_KEY)}
+                            ORDER BY loaded_at, source_file, source_line DESC) AS first_rank,
+         row_number() OVER (PARTITION BY {', '.join(FLIGHT_KEY)}
+                            ORDER BY loaded_at DESC, source_file DESC, source_line DESC) AS last_rank
+  FROM flight_records)
+SELECT {', '.join(f"c.{k}" for k in FLIGHT_KEY)},
+       {', '.join(f"c.{c} AS first_{c}" for c in _END_COLS)},
+       {', '.join(f"s.{c} AS last_{c}" for c in _END_COLS)},
+       s.arr_delay_minutes - c.arr_delay_minutes AS arr_delay_change,
+       s.arr_del15 IS DISTINCT FROM c.arr_del15 AS late_flag_changed
+FROM ranked c JOIN ranked s ON {_KEY_MATCH}
+WHERE c.first_rank = 1 AND s.last_rank = 1
+  AND (c.source_file <> s.source_file OR c.loaded_at <> s.loaded_at)
+"""
+
 UNMATCHED_UPDATES_SQL = f"""
 SELECT DISTINCT change_id, updated_at, change_type, {', '.join(FLIGHT_KEY)}
 FROM (SELECT DISTINCT * FROM flight_updates) c

@@ -261,6 +261,10 @@ def apply_flight_updates(spark, base):
     return records.apply_flight_updates(current, tables.flight_updates(spark, base))
 
 
+def restatement_delta(spark, base):
+    return records.restatement_delta(_records(spark, base))
+
+
 def unmatched_updates(spark, base):
     return records.unmatched_updates(tables.flight_updates(spark, base), _records(spark, base))
 

@@ -44,6 +44,46 @@ def test_distinct_records_drops_only_exact_copies(spark):
     assert records.distinct_records(_flights(spark)).count() == 5
 
 
+def _restated_flights(spark):
+    return spark.createDataFrame([
+        # first delivery holds the key twice: its last line (3) stands for it
+        (D1, "AA", 1, "XXX", 0.0, 5.0, 0.0, False, False, "a", 2, T(2018, 4, 1)),
+        (D1, "AA", 1, "XXX", 0.0, 9.0, 0.0, False, False, "a", 3, T(2018, 4, 1)),
+        (D1, "AA", 1, "XXX", 0.0, 30.0, 1.0, False, False, "a_r1", 7, T(2018, 6, 1)),
+        (D1, "AA", 1, "XXX", 0.0, 30.0, 1.0, False, False, "a_r1", 7, T(2018, 6, 1)),  # copy
+        # restated from a null delay (cancelled at first) and a null flag
+        (None, "BB", 2, "YYY", None, None, None, True, False, "a", 4, T(2018, 4, 1)),
+        (None, "BB", 2, "YYY", 0.0, 12.0, 0.0, False, False, "b_late", 1, T(2018, 9, 1)),
+        # key repeated inside one file only: not a restatement
+        (D1, "CC", 3, "ZZZ", 0.0, 1.0, 0.0, False, False, "a", 5, T(2018, 4, 1)),
+        (D1, "CC", 3, "ZZZ", 0.0, 40.0, 1.0, False, False, "a", 6, T(2018, 4, 1)),
+        # same value restated: kept, with change 0
+        (D1, "DD", 4, "WWW", 0.0, 3.0, 0.0, False, False, "a", 8, T(2018, 4, 1)),
+        (D1, "DD", 4, "WWW", 0.0, 3.0, 0.0, False, False, "a_r1", 2, T(2018, 6, 1)),
+    ], FLIGHTS)
+
+
+def test_restatement_delta_first_against_last_delivery(spark):
+    out = records.restatement_delta(_restated_flights(spark))
+    rows = {r["marketing_carrier"]: r for r in out.collect()}
+    assert set(rows) == {"AA", "BB", "DD"}
+    aa = rows["AA"]
+    assert (aa["first_source_file"], aa["first_source_line"]) == ("a", 3)
+    assert (aa["last_source_file"], aa["last_source_line"]) == ("a_r1", 7)
+    assert aa["arr_delay_change"] == 21.0 and aa["late_flag_changed"] is True
+    bb = rows["BB"]
+    assert bb["arr_delay_change"] is None and bb["late_flag_changed"] is True
+    assert rows["DD"]["arr_delay_change"] == 0.0 and rows["DD"]["late_flag_changed"] is False
+
+
+def test_restatement_delta_last_end_is_the_current_row(spark):
+    flights = _restated_flights(spark)
+    out = records.restatement_delta(flights)
+    cur = records.current_flights(flights)
+    joined = out.join(cur, records.FLIGHT_KEY[1:])
+    assert joined.where(F.col("last_source_line") != F.col("source_line")).count() == 0
+
+
 def _changes(spark):
     return spark.createDataFrame([
         (1, T(2018, 6, 1), "U", D1, "AA", 1, "XXX", 50.0, None, None, None, None, None),
