@@ -125,19 +125,24 @@ def one_hot_long(prepared: DataFrame, index: DataFrame,
 
 
 def _slot_sums(vectors: DataFrame, col: str, n_slots: int) -> DataFrame:
-    """One aggregate over the vectors: per slot the exact sum and the non-zero count.
-
-    The vector is read once as an array; each slot is a plain ``sum`` (partial per
-    task), so sums of whole numbers stay exact.
+    """Per slot of the vectors: the exact sum and the count of non-zero entries.
+
+    Each vector is read as an array and exploded to (slot, value) pairs inside
+    the scan's stage; only non-zero entries go on, since zeros add to neither
+    figure. The aggregate is then a plain ``sum``/``count`` keyed by slot, partial
+    in each task, so the shuffle carries at most one row per slot per task and
+    sums of whole numbers stay exact. Slots that are zero everywhere come from
+    the slot list (``spark.range`` of the vector size) with total 0.
     """
-    arr = vectors.select(vector_to_array(F.col(col)).alias("a"))
-    aggs = []
-    for i in range(n_slots):
-        aggs += [F.sum(F.col("a")[i]).alias(f"s{i}"), F.count_if(F.col("a")[i] != 0).alias(f"n{i}")]
-    wide = arr.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(i).alias("slot"), F.col(f"s{i}").alias("total"),
-                              F.col(f"n{i}").alias("nonzero")) for i in range(n_slots)])
-    return wide.select(F.inline(rows))
+    spark = vectors.sparkSession
+    pairs = (vectors.select(F.posexplode(vector_to_array(F.col(col))).alias("slot", "x"))
+             .where(F.col("x") != 0))
+    sums = pairs.groupBy("slot").agg(F.sum("x").alias("total"),
+                                     F.count(F.lit(1)).alias("nonzero"))
+    every = spark.range(n_slots).select(F.col("id").cast("int").alias("slot"))
+    return (every.join(sums, "slot", "left")
+            .select("slot", F.coalesce(F.col("total"), F.lit(0.0)).alias("total"),
+                    F.coalesce(F.col("nonzero"), F.lit(0)).alias("nonzero")))
 
 
 def assembled_stats(model: FeatureModel, prepared: DataFrame) -> DataFrame:
