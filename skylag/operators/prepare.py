@@ -118,6 +118,12 @@ def with_fold(train: DataFrame) -> DataFrame:
     return train.withColumn("fold", fold_of())
 
 
+def with_side_and_fold(prepared: DataFrame) -> DataFrame:
+    """Prepared rows with their side ('train' or 'test') and fold, from one digest."""
+    side = F.when(split_bucket() < F.lit(TRAIN_PERCENT), F.lit("train")).otherwise(F.lit("test"))
+    return prepared.withColumn("side", side).withColumn("fold", fold_of())
+
+
 def fold_assign(prepared: DataFrame) -> DataFrame:
     """Each training row with its cross-validation fold."""
     return with_fold(train_rows(prepared)).select(*ROW_ID, "label", "fold")

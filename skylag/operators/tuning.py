@@ -101,23 +101,34 @@ def _fold_frames(train: DataFrame, fold: int):
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...] = ("lr", "svm"),
-                   parallelism: int = 8, lr_points=None, svm_points=None) -> DataFrame:
+                   parallelism: int | None = None, lr_points=None,
+                   svm_points=None) -> DataFrame:
     """Mean held-out AUC of every grid point, one row each, with the chosen point marked.
 
-    ``train`` is the training side of the split. Chosen: highest avg_auc per model,
+    ``train`` is the training side of the split; a ``fold`` column, when present,
+    is used as is (one written with the rows saves hashing on every pass). Chosen: highest avg_auc per model,
     ties to the earlier point in grid order (reg_param, elastic_net_param, max_iter).
+    ``parallelism`` is the number of fits in flight; by default twice the
+    session's default parallelism (its core count): a fit whose data is a few
+    partitions leaves cores idle between its short optimiser steps, and the
+    longest chain of rising max_iter fits sets the wall time.
     """
     points: list[tuple[str, tuple]] = []
     if "lr" in models:
         points += [("lr", p) for p in (lr_points or lr_grid())]
     if "svm" in models:
         points += [("svm", p) for p in (svm_points or svm_grid())]
-    folded = with_fold(train)
-    folds = [_fold_frames(folded, f) for f in range(NUM_FOLDS)]
+    folded = train if "fold" in train.columns else with_fold(train)
     tasks = [(f, run) for run in _runs(points) for f in range(NUM_FOLDS)]
+    if parallelism is None:
+        parallelism = 2 * spark.sparkContext.defaultParallelism
+    parallelism = max(1, min(parallelism, len(tasks)))
     aucs: dict[tuple[int, int], float] = {}
+    folds: list[tuple] = []
     try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            # The folds' feature fits are independent jobs: run them side by side.
+            folds.extend(pool.map(lambda f: _fold_frames(folded, f), range(NUM_FOLDS)))
             for (f, _), result in zip(tasks, pool.map(
                     lambda t: _fold_aucs(folds, t[0], points, t[1]), tasks)):
                 for i, auc in result.items():

@@ -55,17 +55,20 @@ def delay_exploration_job(records: DataFrame, out_dir: str | None = None) -> Job
 
 
 def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir: str,
-                    parallelism: int = 4, lr_points=None, svm_points=None) -> JobResult:
+                    parallelism: int | None = None, lr_points=None, svm_points=None) -> JobResult:
     """Tune, refit, score and report one model kind ('lr' or 'svm').
 
-    Prepared rows are written once to ``out_dir`` and read back, so the many fits
-    of the grid search start from a short lineage that survives lost executors.
+    Prepared rows are written once to ``out_dir`` with their side and fold, split
+    into one folder per side, and read back: the many fits of the grid search
+    start from a short lineage that survives lost executors, a side is read by
+    partition pruning and the fold is a stored column, so no pass hashes again.
     """
     prepared_path = os.path.join(out_dir, "prepared")
-    prepare.prepare(records).write.mode("overwrite").parquet(prepared_path)
+    (prepare.with_side_and_fold(prepare.prepare(records))
+     .write.mode("overwrite").partitionBy("side").parquet(prepared_path))
     prepared = spark.read.parquet(prepared_path)
-    train = prepare.train_rows(prepared)
-    test = prepare.test_rows(prepared)
+    train = prepared.where(F.col("side") == "train").drop("side")
+    test = prepared.where(F.col("side") == "test").drop("side", "fold")
 
     cv = tuning.cross_validate(spark, train, models=(kind,), parallelism=parallelism,
                                lr_points=lr_points, svm_points=svm_points)
@@ -86,7 +89,7 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
     scored = spark.read.parquet(scored_path)
 
     tables = {
-        "class_balance": prepare.class_balance(prepared),
+        "class_balance": prepare.class_balance(prepared.drop("side", "fold")),
         "cv": cv,
         "best_params": tuning.best_params(cv),
         "scored": scored,
