@@ -4,9 +4,10 @@ Airline names vary in spelling across deliveries, so carriers are grouped by
 their two-letter marketing code and named from the carriers table. Both reports
 count each flight once (its current row) among flights with a known arrival
 flag. Counting happens before the join: the aggregate is at most one row per
-code or airport, and the dimension tables are fixed in size (26 carriers, 420
-airports), so the joins never touch the flight rows and a hub airport's share of
-traffic does not matter.
+code or airport, so the joins never touch the flight rows and a hub airport's
+share of traffic does not matter. The join strategy is left to the planner and
+AQE, which broadcast a side only when its measured size is under
+``spark.sql.autoBroadcastJoinThreshold`` and shuffle otherwise.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ def late_rate_by_carrier(current: DataFrame, carriers: DataFrame) -> DataFrame:
     """Per marketing carrier code: flights, late flights, late share and carrier name."""
     counts = _late_counts(current, "marketing_carrier")
     names = carriers.select(F.col("carrier_code").alias("marketing_carrier"), "carrier_name")
-    return (counts.join(F.broadcast(names), "marketing_carrier", "left")
+    return (counts.join(names, "marketing_carrier", "left")
             .select(F.col("marketing_carrier").alias("carrier_code"), "carrier_name",
                     "flights", "late_flights", "late_share"))
 
@@ -38,7 +39,7 @@ def late_rate_by_origin_airport(current: DataFrame, airports: DataFrame) -> Data
     counts = _late_counts(current, "origin_airport_id")
     names = airports.select(F.col("airport_id").alias("origin_airport_id"), "airport_code",
                             "city_name")
-    return (counts.join(F.broadcast(names), "origin_airport_id", "left")
+    return (counts.join(names, "origin_airport_id", "left")
             .select("origin_airport_id", "airport_code", "city_name", "flights",
                     "late_flights", "late_share"))
 

@@ -285,12 +285,24 @@ def feed_late_by_month(spark, base):
 
 # Late shares by carrier code and origin airport -------------------------------------
 
+def _current(spark: SparkSession, base: str, columns: list[str]) -> DataFrame:
+    """Current row per flight carrying only ``columns``.
+
+    Which row is current depends on the flight key and the delivery order alone,
+    so projecting first gives the same rows and lets the scan read only what the
+    report needs (``max`` of a struct is not pruned by the optimizer).
+    """
+    keep = [*records.FLIGHT_KEY, *records.DELIVERY_ORDER,
+            *[c for c in columns if c not in records.FLIGHT_KEY]]
+    return records.current_flights(_records(spark, base).select(*keep))
+
+
 def late_rate_by_carrier(spark, base):
-    current = records.current_flights(_records(spark, base))
+    current = _current(spark, base, ["arr_del15"])
     return carriers.late_rate_by_carrier(current, tables.read_table(spark, base, tables.CARRIERS))
 
 
 def late_rate_by_origin_airport(spark, base):
-    current = records.current_flights(_records(spark, base))
+    current = _current(spark, base, ["origin_airport_id", "arr_del15"])
     return carriers.late_rate_by_origin_airport(current,
                                                 tables.read_table(spark, base, tables.AIRPORTS))
