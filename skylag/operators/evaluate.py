@@ -118,7 +118,11 @@ def auc_exact(scored: DataFrame, score: str = "score") -> DataFrame:
     each bucket is summed on its own task and the bucket totals, one row per
     bucket, give each bucket's offset.
     """
-    counts = score_counts(scored, score)
+    return _auc_from_counts(score_counts(scored, score))
+
+
+def _auc_from_counts(counts: DataFrame) -> DataFrame:
+    """Exact AUC from (score, pos, neg) rows, one per distinct score."""
     n_scores = counts.count()
     if n_scores <= _SCORES_PER_BUCKET:
         w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
@@ -187,17 +191,36 @@ def auc_binned(scored: DataFrame, score: str = "score", num_bins: int = 1000) ->
 
 def metrics_table(scored: DataFrame, score: str = "score",
                   predicted: str = "predicted") -> DataFrame:
-    """The five-row report: AUC, Accuracy, Precision (class 0), Recall (class 0), F1 Score."""
-    cells = confusion_cells(scored, predicted)
+    """The five-row report: AUC, Accuracy, Precision (class 0), Recall (class 0), F1 Score.
+
+    One aggregate reads the scored rows: positives and negatives per (score,
+    predicted). The confusion cells are sums over it and the AUC regroups it by
+    score, so both branches start from the same shuffle, which Spark runs once
+    and reuses.
+    """
+    counts = (scored.groupBy(F.col(score).cast("double").alias("score"),
+                             F.col(predicted).alias("predicted"))
+              .agg(F.count_if(F.col("label") == 1).alias("pos"),
+                   F.count_if(F.col("label") == 0).alias("neg")))
+    pred = F.col("predicted")
+
+    def cell(side: str, value: int):
+        return F.coalesce(F.sum(F.when(pred == value, F.col(side))), F.lit(0)).cast("bigint")
+
+    cells = counts.agg(cell("neg", 0).alias("n00"), cell("neg", 1).alias("n01"),
+                       cell("pos", 0).alias("n10"), cell("pos", 1).alias("n11"))
     per_label = _per_label(cells)
     wf1 = _weighted_f1(per_label).select(F.lit("F1 Score").alias("metric"),
                                          F.col("weighted_f1").alias("value"))
     class0 = per_label.where(F.col("label") == 0)
     prec = class0.select(F.lit("Precision").alias("metric"), F.col("precision").alias("value"))
     rec = class0.select(F.lit("Recall").alias("metric"), F.col("recall").alias("value"))
-    acc = accuracy(scored, predicted).select(F.lit("Accuracy").alias("metric"),
-                                             F.col("accuracy").alias("value"))
-    auc = auc_exact(scored, score).select(F.lit("AUC").alias("metric"), F.col("auc").alias("value"))
+    total = F.col("n00") + F.col("n01") + F.col("n10") + F.col("n11")
+    acc = cells.select(F.lit("Accuracy").alias("metric"),
+                       _ratio(F.col("n00") + F.col("n11"), total).alias("value"))
+    by_score = counts.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    auc = _auc_from_counts(by_score).select(F.lit("AUC").alias("metric"),
+                                            F.col("auc").alias("value"))
     return auc.unionByName(acc).unionByName(prec).unionByName(rec).unionByName(wf1)
 
 
