@@ -83,6 +83,21 @@ def restatement_delta(records: DataFrame) -> DataFrame:
     return restated.select(*out)
 
 
+def restatement_summary(deltas: DataFrame) -> DataFrame:
+    """Per month of the flight: restated flights, late-flag flips, mean and largest change.
+
+    ``deltas`` is the output of ``restatement_delta``. A flight without a date
+    falls in the null month. Means and maxima skip flights whose change is null.
+    The grouping is partial per task, so the shuffle moves at most 13 rows per task.
+    """
+    month = F.month(F.col("flight_date")).cast("int").alias("month")
+    return deltas.groupBy(month).agg(
+        F.count(F.lit(1)).alias("restated_flights"),
+        F.count_if(F.col("late_flag_changed")).alias("late_flag_changes"),
+        F.avg("arr_delay_change").alias("mean_arr_delay_change"),
+        F.max(F.abs(F.col("arr_delay_change"))).alias("max_abs_arr_delay_change"))
+
+
 def change_summary(updates: DataFrame) -> DataFrame:
     """Per flight key: whether any delete arrived, and per field the last non-null update.
 
@@ -177,6 +192,14 @@ WHERE c.first_rank = 1 AND s.last_rank = 1
   AND (c.source_file <> s.source_file OR c.loaded_at <> s.loaded_at)
 """
 
+RESTATEMENT_SUMMARY_SQL = f"""
+SELECT CAST(month(flight_date) AS INTEGER) AS month, count(*) AS restated_flights,
+       count(*) FILTER (WHERE late_flag_changed) AS late_flag_changes,
+       avg(arr_delay_change) AS mean_arr_delay_change,
+       max(abs(arr_delay_change)) AS max_abs_arr_delay_change
+FROM ({RESTATEMENT_DELTA_SQL}) GROUP BY 1
+"""
+
 UNMATCHED_UPDATES_SQL = f"""
 SELECT DISTINCT change_id, updated_at, change_type, {', '.join(FLIGHT_KEY)}
 FROM (SELECT DISTINCT * FROM flight_updates) c

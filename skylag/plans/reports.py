@@ -265,6 +265,10 @@ def restatement_delta(spark, base):
     return records.restatement_delta(_records(spark, base))
 
 
+def restatement_summary(spark, base):
+    return records.restatement_summary(records.restatement_delta(_records(spark, base)))
+
+
 def unmatched_updates(spark, base):
     return records.unmatched_updates(tables.flight_updates(spark, base), _records(spark, base))
 

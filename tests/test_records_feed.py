@@ -84,6 +84,16 @@ def test_restatement_delta_last_end_is_the_current_row(spark):
     assert joined.where(F.col("last_source_line") != F.col("source_line")).count() == 0
 
 
+def test_restatement_summary_counts_by_month(spark):
+    out = records.restatement_summary(records.restatement_delta(_restated_flights(spark)))
+    rows = {r["month"]: r for r in out.collect()}
+    assert set(rows) == {3, None}  # BB has no flight date
+    march = rows[3]
+    assert march["restated_flights"] == 2 and march["late_flag_changes"] == 1
+    assert march["mean_arr_delay_change"] == 10.5 and march["max_abs_arr_delay_change"] == 21.0
+    assert rows[None]["mean_arr_delay_change"] is None
+
+
 def _changes(spark):
     return spark.createDataFrame([
         (1, T(2018, 6, 1), "U", D1, "AA", 1, "XXX", 50.0, None, None, None, None, None),
