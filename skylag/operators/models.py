@@ -48,7 +48,9 @@ def feature_frame(model: FeatureModel, rows: DataFrame, keep: list[str] | None =
     """
     keep = list(keep or [])
     out = model.transform(rows).select(*keep, "label", FEATURES)
-    n_rows = out.count()
+    # The feature stages keep every row (invalid values are kept, not dropped),
+    # so the input's count sizes the output without running the pipeline.
+    n_rows = rows.count()
     current = out.rdd.getNumPartitions()
     wanted = max(1, -(-n_rows // rows_per_partition))
     if wanted < current:
