@@ -54,6 +54,22 @@ def delay_exploration_job(records: DataFrame, out_dir: str | None = None) -> Job
     return result
 
 
+def write_prepared(spark: SparkSession, records: DataFrame,
+                   path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Write prepared rows with side and fold, one folder per side; read them back.
+
+    Returns (all rows, training rows with their fold, test rows). Jobs that pass
+    over the rows many times start from this short lineage, which survives lost
+    executors; a side is read by partition pruning and the fold is a stored column.
+    """
+    (prepare.with_side_and_fold(prepare.prepare(records))
+     .write.mode("overwrite").partitionBy("side").parquet(path))
+    prepared = spark.read.parquet(path)
+    train = prepared.where(F.col("side") == "train").drop("side")
+    test = prepared.where(F.col("side") == "test").drop("side", "fold")
+    return prepared, train, test
+
+
 def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir: str,
                     parallelism: int | None = None, lr_points=None, svm_points=None) -> JobResult:
     """Tune, refit, score and report one model kind ('lr' or 'svm').
@@ -64,11 +80,7 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
     partition pruning and the fold is a stored column, so no pass hashes again.
     """
     prepared_path = os.path.join(out_dir, "prepared")
-    (prepare.with_side_and_fold(prepare.prepare(records))
-     .write.mode("overwrite").partitionBy("side").parquet(prepared_path))
-    prepared = spark.read.parquet(prepared_path)
-    train = prepared.where(F.col("side") == "train").drop("side")
-    test = prepared.where(F.col("side") == "test").drop("side", "fold")
+    prepared, train, test = write_prepared(spark, records, prepared_path)
 
     cv = tuning.cross_validate(spark, train, models=(kind,), parallelism=parallelism,
                                lr_points=lr_points, svm_points=svm_points)

@@ -184,8 +184,15 @@ def airline_late_rate_model(spark, base):
     return models.airline_late_rate_model(_prepared(spark, base))
 
 
+def _written_sides(spark, base, name):
+    """Training and test rows from prepared rows written once below the work folder."""
+    _, train, test = jobs.write_prepared(spark, _records(spark, base),
+                                         work_path(spark, name, "prepared"))
+    return train, test
+
+
 def cv_model_selection(spark, base):
-    train = prepare.train_rows(_prepared(spark, base))
+    train, _ = _written_sides(spark, base, "cv_model_selection")
     return tuning.cross_validate(spark, train)
 
 
@@ -194,12 +201,11 @@ def best_params(spark, base):
 
 
 def _chosen_fit(spark, base, kind):
-    prepared = _prepared(spark, base)
-    train = prepare.train_rows(prepared)
+    train, test = _written_sides(spark, base, f"chosen_{kind}")
     cv = tuning.cross_validate(spark, train, models=(kind,))
     point = tuning.chosen_point(cv, kind)
     fit = models.fit_lr if kind == "lr" else models.fit_svm
-    return fit(train, **point), prepare.test_rows(prepared)
+    return fit(train, **point), test
 
 
 def score_lr(spark, base):
