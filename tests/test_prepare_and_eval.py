@@ -117,3 +117,18 @@ def test_metrics_match_mllib_evaluators(spark):
     assert table["F1 Score"] == pytest.approx(ev("f1"))
     assert table["Accuracy"] == pytest.approx(ev("accuracy"))
     assert list(table) == ["AUC", "Accuracy", "Precision", "Recall", "F1 Score"]
+
+
+def test_metrics_table_equals_the_separate_operators(spark):
+    # tied scores across labels, a score shared by both predictions, a null prediction
+    rows = [(1, 0.9, 1), (0, 0.9, 1), (0, 0.2, 0), (1, 0.2, 0), (0, 0.1, 0),
+            (1, 0.5, 0), (0, 0.5, 1), (1, 0.7, None), (0, 0.0, 0)]
+    scored = spark.createDataFrame(rows, "label int, score double, predicted int")
+    table = {r["metric"]: r["value"] for r in evaluate.metrics_table(scored).collect()}
+    per = {r["label"]: r for r in evaluate.precision_by_label(scored).collect()}
+    rec = {r["label"]: r for r in evaluate.recall_by_label(scored).collect()}
+    assert table["AUC"] == pytest.approx(evaluate.auc_exact(scored).first()["auc"], abs=1e-12)
+    assert table["Accuracy"] == pytest.approx(evaluate.accuracy(scored).first()["accuracy"])
+    assert table["Precision"] == pytest.approx(per[0]["precision"])
+    assert table["Recall"] == pytest.approx(rec[0]["recall"])
+    assert table["F1 Score"] == pytest.approx(evaluate.weighted_f1(scored).first()["weighted_f1"])
