@@ -211,13 +211,14 @@ def groups(docs: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("class"), F.first("signature").alias("signature"), F.first("buckets").alias("buckets")), "classes")
     rows = classes.select("class", F.explode("buckets").alias("bucket"))
     shared = rows.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = rows.join(shared, "bucket").join(classes.select("class", "n_shingles", "signature"), "class")
+    members = rows.join(shared, "bucket").join(
+        classes.select("class", "n_shingles", "signature").hint("merge"), "class")
     candidates = _by_cell(_cells(members, "bucket", "class", F.col("size")), ["class", "n_shingles", "signature"], _alike)
     near = components(candidates)
     near = near.union(near.select("root", "root").distinct())
     sized = near.join(near.groupBy("root").agg(F.count("*").alias("size")), "root")
     texts = docs.select(F.col("doc_id").alias("node"), "text").where("text is not null")
-    full = _cells(sized.join(texts, "node").withColumnRenamed("node", "class"), "root", "class", F.col("size"))
+    full = _cells(sized.join(texts.hint("merge"), "node").withColumnRenamed("node", "class"), "root", "class", F.col("size"))
     roots = components(_by_cell(full, ["class", "text"], _similar))
     placed = classes.select(*whole, "class").join(roots, F.col("class") == F.col("node"), "left").select(
         *whole, F.coalesce("root", "class").alias("component_id"))

@@ -46,7 +46,7 @@ class ShardWriter:
             stream.write_batch(docs)
         parts, ranks, zeros = [squeeze(sink.getvalue().to_pybytes())], [], []
         for plane in reversed(range(planes)):
-            bits = (ids >> ids.dtype.type(plane)) & ids.dtype.type(1) != 0
+            bits = ((ids >> ids.dtype.type(plane)) & ids.dtype.type(1)).astype(bool)
             ones = 0
             for at in range(0, len(ids), BLOCK_BITS):
                 block = bits[at: at + BLOCK_BITS]
@@ -54,7 +54,7 @@ class ShardWriter:
                 ranks.append(ones)
                 ones += int(np.count_nonzero(block))
             zeros.append(len(ids) - ones)
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ids = np.concatenate([np.compress(~bits, ids), np.compress(bits, ids)])
         ends = np.cumsum([len(part) for part in parts], dtype=np.uint64)
         head = _HEAD.pack(_MARK, len(ids), len(parts), planes)
         return b"".join([head, np.array(zeros, np.uint64).tobytes(), ends.tobytes(),
@@ -157,8 +157,8 @@ class Shard:
             packed = [self._unpacked(plane * self._blocks + k) for k in range(self._blocks)]
             bits = np.unpackbits(np.concatenate(packed), count=self.size, bitorder="little").view(bool) if packed else ids > 0
             above, zeros = np.empty_like(ids), int(self.zeros[plane])
-            above[~bits] = ids[:zeros]
-            above[bits] = ids[zeros:] | kind(1 << (self.planes - 1 - plane))
+            above[np.flatnonzero(~bits)] = ids[:zeros]
+            above[np.flatnonzero(bits)] = ids[zeros:] | kind(1 << (self.planes - 1 - plane))
             ids = above
         return ids
 
@@ -166,11 +166,12 @@ class Shard:
 class Encoder:
     """Ids of whole texts by the tokenizers library, remembering recent words.
 
-    A byte-level split never spans the last blank before a word, so words with that blank
-    are encoded alone. A text that holds a special token's string is encoded in one piece.
+    A byte-level split never spans the last blank before a word, nor a letter and the mark
+    after it, so words with that blank are encoded alone. A text that holds a special
+    token's string is encoded in one piece.
     """
 
-    CACHE = 200_000
+    CACHE = 500_000
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -180,7 +181,8 @@ class Encoder:
         self.kind = np.uint16 if self.tool.get_vocab_size() <= 1 << 16 else np.uint32
         special = [re.escape(token.content) for token in self.tool.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special)) if special else None
-        self.words = re.compile(f"[{BLANK}]?[^{BLANK}]+|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
+        letters, marks = r"[A-Za-zÀ-ÖØ-öø-ɏ]", r"[!-&(-/:-@\[-`{-~]"
+        self.words = re.compile(f"[{BLANK}]?(?:{letters}++(?={marks})|[^{BLANK}]+)|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
@@ -190,14 +192,13 @@ class Encoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian numbers."""
         apart = [None if self.special and self.special.search(text) else self.words.findall(text) for text in texts]
-        new = {word for found in apart if found for word in found} - self.known.keys()
+        used = set().union(*filter(None, apart))
+        new = used.difference(self.known)
         if len(self.known) + len(new) > self.CACHE:
-            self.older, self.known = self.known, {}
-            new = {word for found in apart if found for word in found}
-        for word in [word for word in new if word in self.older]:
-            self.known[word] = self.older[word]
-            new.discard(word)
-        unseen = list(new)
+            self.older, self.known, new = self.known, {}, used
+        kept = {word: self.older[word] for word in new.intersection(self.older)}
+        self.known.update(kept)
+        unseen = list(new.difference(kept))
         self.known.update(zip(unseen, self._packed(unseen)))
         known = self.known.__getitem__
         return [b"".join(map(known, found)) if found is not None else self._packed([text])[0]

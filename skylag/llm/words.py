@@ -32,6 +32,9 @@ _LETTERS = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _EXACT = np.where(SPACE, np.uint64(0), _LETTERS)
 _FOLDED = _EXACT.copy()
 _FOLDED[65:91] = _EXACT[97:123]
+#: Bytes outside words of letters and digits; bytes of other scripts count as letters.
+MARKS = ~np.isin(np.arange(256), [*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)])
+_PLAIN = np.where(MARKS, np.uint64(0), _FOLDED)
 
 
 class _Powers:
@@ -127,6 +130,12 @@ def words(block: Block, fold: bool = False) -> Words:
     return Words(starts, hashes, np.searchsorted(starts, block.bounds))
 
 
+def plain_words(block: Block) -> Words:
+    """Runs of letters and digits, A-Z taken as a-z, so that marks never tell words apart."""
+    starts = _starts(~MARKS[block.data], block.bounds)
+    return Words(starts, _hashed(block.data, _PLAIN, starts), np.searchsorted(starts, block.bounds))
+
+
 def lines(block: Block) -> Words:
     """Lines that hold a word, hashed whole with their white space; cut at line feeds."""
     begins = np.zeros(len(block.data) + 1, bool)
