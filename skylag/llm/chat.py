@@ -56,10 +56,9 @@ def tokens(role: Column, text: Column, path: str, learned: str = "assistant") ->
     def assembled(roles: pa.Array, texts: pa.Array) -> pa.Array:
         tool, (turn, begin, end) = encoder(path), reserved(path)
         names = [x or "" for x in roles.to_pylist()]
-        parts = tool.encode([escape(x or "") for x in (*names, *texts.to_pylist())])
+        parts = tool.encode(pa.array([escape(x or "") for x in (*names, *texts.to_pylist())], pa.string()))
         ids, masks = [], []
         for name, first, second in zip(names, parts, parts[len(names):]):
-            first, second = (np.frombuffer(part, tool.kind).astype(np.int32) for part in (first, second))
             row = np.concatenate([[turn], first, [begin], second, [end]]).astype(np.int32)
             steps = np.zeros(len(row) + 1, np.int8)
             if name == learned:

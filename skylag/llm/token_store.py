@@ -14,6 +14,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +24,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from skylag.llm import inputs
-from skylag.llm.bpe import BLANK
+from skylag.llm import inputs, words
 from skylag.session import work_path
 
 BLOCK_BITS = 1 << 18
 SHARD_TOKENS = 8_000_000
 _HEAD = struct.Struct("<4sQQB")
 _MARK = b"WMX1"
+_LETTER = np.isin(np.arange(256), [*range(65, 91), *range(97, 123)])
+_MARK_BYTE = np.isin(np.arange(256), list(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"))
 
 
 class ShardWriter:
@@ -164,14 +166,14 @@ class Shard:
 
 
 class Encoder:
-    """Ids of whole texts by the tokenizers library, remembering recent words.
+    """Ids of whole texts by the tokenizers library, which sees each recent piece once.
 
     A byte-level split never spans the last blank before a word, nor a letter and the mark
-    after it, so words with that blank are encoded alone. A text that holds a special
-    token's string is encoded in one piece.
+    after it. Texts are cut there; pieces are told apart by 64-bit hashes of their bytes.
+    Texts with a special token's string or with blanks beyond ASCII are encoded whole.
     """
 
-    CACHE = 500_000
+    PIECES = 600_000
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -179,30 +181,68 @@ class Encoder:
 
         self.tool = Tokenizer.from_file(path)
         self.kind = np.uint16 if self.tool.get_vocab_size() <= 1 << 16 else np.uint32
-        special = [re.escape(token.content) for token in self.tool.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(special)) if special else None
-        letters, marks = r"[A-Za-zÀ-ÖØ-öø-ɏ]", r"[!-&(-/:-@\[-`{-~]"
-        self.words = re.compile(f"[{BLANK}]?(?:{letters}++(?={marks})|[^{BLANK}]+)|[{BLANK}]+(?![^{BLANK}])|[{BLANK}]+")
-        self.known: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
-
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        return [np.array(x.ids, self.kind).tobytes() for x in self.tool.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian numbers."""
-        apart = [None if self.special and self.special.search(text) else self.words.findall(text) for text in texts]
-        used = set().union(*filter(None, apart))
-        new = used.difference(self.known)
-        if len(self.known) + len(new) > self.CACHE:
-            self.older, self.known, new = self.known, {}, used
-        kept = {word: self.older[word] for word in new.intersection(self.older)}
-        self.known.update(kept)
-        unseen = list(new.difference(kept))
-        self.known.update(zip(unseen, self._packed(unseen)))
-        known = self.known.__getitem__
-        return [b"".join(map(known, found)) if found is not None else self._packed([text])[0]
-                for text, found in zip(texts, apart)]
+        special = [token.content for token in self.tool.get_added_tokens_decoder().values()]
+        wide = [x for x in map(chr, range(128, 0x3001)) if x.isspace()]
+        self.whole = re.compile(b"|".join(re.escape(x.encode()) for x in (*special, *wide)))
+        self._forget()
+
+    def _forget(self) -> None:
+        self.keys, self.place = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.begins, self.flat = np.zeros(1, np.int64), np.zeros(0, self.kind)
+
+    def _packed(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tool.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, keys: np.ndarray, texts: list[str]) -> None:
+        """Remember the ids of new pieces."""
+        found = self._packed(texts)
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), self.kind, int(sizes.sum()))])
+        place = np.arange(len(keys)) + len(self.begins) - 1
+        self.begins = np.concatenate([self.begins, self.begins[-1] + np.cumsum(sizes)])
+        keys = np.concatenate([self.keys, keys])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.place = keys[order], np.concatenate([self.place, place])[order]
+
+    def _known(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(self.keys, keys), max(0, len(self.keys) - 1))
+        return at, self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+
+    def block(self, block: words.Block) -> list[np.ndarray]:
+        """The ids of each row of a block."""
+        data = block.data
+        if not len(data):
+            return [np.zeros(0, self.kind)] * block.rows
+        blank = words.SPACE[data]
+        cut = np.zeros(len(data), bool)
+        cut[:-1] = blank[:-1] & ~blank[1:]
+        cut[1:] |= _LETTER[data[:-1]] & _MARK_BYTE[data[1:]]
+        cut[block.bounds[:-1][block.bounds[:-1] < len(data)]] = True
+        starts = np.flatnonzero(cut)
+        keys, first, inverse = np.unique(words.byte_hashes(data, starts), return_index=True, return_inverse=True)
+        _, hit = self._known(keys)
+        if len(self.keys) + np.count_nonzero(~hit) > self.PIECES:
+            self._forget()
+            hit[:] = False
+        new = np.flatnonzero(~hit)
+        if len(new):
+            text, ends = data.tobytes(), np.append(starts[1:], len(data))
+            self._learn(keys[new], [text[starts[i]: ends[i]].decode() for i in first[new]])
+        place = self.place[self._known(keys)[0]][inverse]
+        sizes = self.begins[place + 1] - self.begins[place]
+        ends = np.cumsum(sizes)
+        ids = self.flat[np.repeat(self.begins[place] - ends + sizes, sizes) + np.arange(int(ends[-1]))]
+        cuts = np.append(0, ends)[np.searchsorted(starts, block.bounds)]
+        found = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        odd = {int(np.searchsorted(block.bounds, x.start(), "right")) - 1 for x in self.whole.finditer(data)}
+        for row in odd:
+            text = data[block.bounds[row]: block.bounds[row + 1]].tobytes().decode()
+            found[row] = np.array(self._packed([text])[0], self.kind)
+        return found
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text; a null is empty."""
+        return [ids for block in words.blocks(texts, 4 * words.BLOCK_BYTES) for ids in self.block(block)]
 
 
 @lru_cache(maxsize=2)
@@ -223,25 +263,25 @@ def shards(docs: DataFrame, path: str, end_id: int = 0, shard_tokens: int = SHAR
 
     def packed(batches):
         tool, task = encoder(path), TaskContext.get().partitionId() << 24
-        end = tool.kind(end_id).tobytes()
-        parts: list[bytes] = []
+        end = np.array([end_id], tool.kind)
+        parts: list[np.ndarray] = []
         names: list[int | None] = []
         held = 0
 
         def close():
-            sizes = np.array([len(part) for part in parts]) // len(end)
-            data = ShardWriter.pack(np.frombuffer(b"".join(parts), tool.kind), names, sizes)
+            sizes = np.array([len(part) + 1 for part in parts])
+            ids = np.concatenate([x for part in parts for x in (part, end)])
+            data = ShardWriter.pack(ids, names, sizes)
             return pa.RecordBatch.from_pydict({
-                "shard": [task], "n_docs": [len(names)], "n_tokens": [int(sizes.sum())], "data": pa.array([data], pa.binary())})
+                "shard": [task], "n_docs": [len(names)], "n_tokens": [len(ids)], "data": pa.array([data], pa.binary())})
 
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                found = tool.encode([x or "" for x in some.column("text").to_pylist()])
-                for name, ids in zip(some.column("doc_id").to_pylist(), found):
-                    parts.append(ids + end)
+            ids_of = batch.column("doc_id").to_pylist()
+            for block in words.blocks(batch.column("text"), 4 * words.BLOCK_BYTES):
+                for name, ids in zip(ids_of[block.first:], tool.block(block)):
+                    parts.append(ids)
                     names.append(name)
-                    held += len(parts[-1]) // len(end)
+                    held += len(ids) + 1
                     if held >= shard_tokens:
                         yield close()
                         parts, names, held, task = [], [], 0, task + 1

@@ -123,6 +123,11 @@ def _hashed(data: np.ndarray, letters: np.ndarray, starts: np.ndarray) -> np.nda
     return mix(sums * down[starts])
 
 
+def byte_hashes(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Hash of the bytes from each start to the next."""
+    return _hashed(data, _LETTERS, starts)
+
+
 def words(block: Block, fold: bool = False) -> Words:
     """Words of each row with their hashes; ``fold`` takes A-Z as a-z."""
     starts = _starts(~SPACE[block.data], block.bounds)
