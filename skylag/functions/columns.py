@@ -17,8 +17,11 @@ ROW_ID = ["source_file", "source_line"]
 
 
 def is_late(arr_del15: str = "arr_del15") -> Column:
-    """True where the arrival-delay flag is 1; a null flag is not late."""
-    return F.coalesce(F.col(arr_del15) == F.lit(1.0), F.lit(False))
+    """True where the arrival-delay flag is 1, null for a null flag; for filters and counts.
+
+    Kept plain so that a filter on it reaches the Parquet scan.
+    """
+    return F.col(arr_del15) == F.lit(1.0)
 
 
 def label(arr_del15: str = "arr_del15") -> Column:

@@ -9,14 +9,16 @@ and its "F1 Score" is the support-weighted mean over both classes.
 
 from __future__ import annotations
 
+import math
+
+from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Distinct scores per bucket aimed at by the exact AUC's prefix sums.
-_SCORES_PER_BUCKET = 200_000
-_MAX_BUCKETS = 4096
+# Ranges of scores that the prefix sums are split into, whatever the number of scores.
+_RANGES = 512
 
 
 def rule_scores(prepared: DataFrame) -> DataFrame:
@@ -100,9 +102,9 @@ def score_counts(scored: DataFrame, score: str = "score") -> DataFrame:
     """Positives and negatives per distinct score (partial aggregate before the shuffle).
 
     A score shared by a third of all rows is one row here, so nothing below
-    depends on how often a score repeats.
+    depends on how often a score repeats. Rows without a score are left out.
     """
-    return (scored.groupBy(F.col(score).cast("double").alias("score"))
+    return (scored.where(F.col(score).isNotNull()).groupBy(F.col(score).cast("double").alias("score"))
             .agg(F.count_if(F.col("label") == 1).alias("pos"),
                  F.count_if(F.col("label") == 0).alias("neg")))
 
@@ -111,49 +113,58 @@ def auc_exact(scored: DataFrame, score: str = "score") -> DataFrame:
     """Exact area under the ROC curve; one row, null when a class is absent.
 
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2) / (P * N).
-    "neg below s" is a prefix sum over scores in order. Up to _SCORES_PER_BUCKET
-    distinct scores it is one window on one task. Beyond that a global window
-    would pull every distinct score into one task, so the scores are cut into
-    range buckets (boundaries from approximate quantiles of the distinct scores);
-    each bucket is summed on its own task and the bucket totals, one row per
-    bucket, give each bucket's offset.
+    "neg below s" is a prefix sum over scores in order (see ``running_counts``). Rows
+    without a score have no rank and are left out.
     """
     return _auc_from_counts(score_counts(scored, score))
 
 
+def running_counts(counts: DataFrame) -> DataFrame:
+    """``pos_below`` and ``neg_below`` each distinct score, from (score, pos, neg) rows.
+
+    Scores are cut into ranges at approximate quantiles; each range is summed on its own
+    task, and the totals of the ranges, one row each, give every range its offset.
+    """
+    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+    probs = [i / _RANGES for i in range(1, _RANGES)]
+    cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"] or []
+    inner = sorted({c for c in cuts if math.isfinite(c)})
+    ranged = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score",
+                        outputCol="range", handleInvalid="keep").transform(counts)
+
+    def before(order: str, *keys: str):
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    totals = ranged.groupBy("range").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    offsets = totals.select("range", *[F.coalesce(F.sum(c).over(before("range")), F.lit(0)).alias(f"{c}_offset")
+                                       for c in ("pos", "neg")])
+    return ranged.join(F.broadcast(offsets), "range").select("score", "pos", "neg", *[
+        (F.coalesce(F.sum(c).over(before("score", "range")), F.lit(0)) + F.col(f"{c}_offset")).alias(f"{c}_below")
+        for c in ("pos", "neg")])
+
+
 def _auc_from_counts(counts: DataFrame) -> DataFrame:
     """Exact AUC from (score, pos, neg) rows, one per distinct score."""
-    n_scores = counts.count()
-    if n_scores <= _SCORES_PER_BUCKET:
-        w = Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.withColumn("neg_before", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    else:
-        buckets = _score_buckets(counts, n_scores)
-        w_in = Window.partitionBy("bucket").orderBy("score").rowsBetween(Window.unboundedPreceding, -1)
-        within = buckets.withColumn("in_bucket", F.coalesce(F.sum("neg").over(w_in), F.lit(0)))
-        totals = buckets.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
-        # One row per bucket (at most _MAX_BUCKETS rows): a single-task window is bounded.
-        w_off = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = totals.select("bucket", F.coalesce(F.sum("bucket_neg").over(w_off), F.lit(0))
-                                .alias("offset"))
-        ranked = (within.join(F.broadcast(offsets), "bucket")
-                  .withColumn("neg_before", F.col("in_bucket") + F.col("offset")))
-    contrib = F.col("pos") * (F.col("neg_before") + F.col("neg") * F.lit(0.5))
-    agg = ranked.agg(F.sum(contrib).alias("num"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    contrib = F.col("pos") * (F.col("neg_below") + F.col("neg") * F.lit(0.5))
+    agg = running_counts(counts).agg(F.sum(contrib).alias("num"), F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     return agg.select(F.when((F.col("p") > 0) & (F.col("n") > 0),
                              F.col("num") / (F.col("p").cast("double") * F.col("n")))
                       .cast("double").alias("auc"))
 
 
-def _score_buckets(counts: DataFrame, n_scores: int) -> DataFrame:
-    """Add a range ``bucket`` to the per-score counts, balanced by number of scores."""
-    n_buckets = max(2, min(_MAX_BUCKETS, -(-n_scores // _SCORES_PER_BUCKET)))
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"]
-    inner = sorted({c for c in cuts if c not in (float("-inf"), float("inf"))})
-    splits = [float("-inf")] + inner + [float("inf")]
-    return Bucketizer(splits=splits, inputCol="score", outputCol="bucket",
-                      handleInvalid="keep").transform(counts)
+def threshold_curve(scored: DataFrame, score: str = "score") -> DataFrame:
+    """What each possible cut-off catches: a row is called late from ``threshold`` upwards.
+
+    One row per distinct score: late_caught, false_alarms, and precision, recall and
+    false_alarm_rate of the late class, null where nothing is divided by.
+    """
+    counts = score_counts(scored, score)
+    total = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    caught, alarms = F.col("p") - F.col("pos_below"), F.col("n") - F.col("neg_below")
+    return running_counts(counts).crossJoin(F.broadcast(total)).select(
+        F.col("score").alias("threshold"), caught.alias("late_caught"), alarms.alias("false_alarms"),
+        F.try_divide(caught, caught + alarms).alias("precision"), F.try_divide(caught, F.col("p")).alias("recall"),
+        F.try_divide(alarms, F.col("n")).alias("false_alarm_rate"))
 
 
 def auc_exact_value(scored: DataFrame, score: str = "score") -> float | None:
@@ -218,7 +229,7 @@ def metrics_table(scored: DataFrame, score: str = "score",
     total = F.col("n00") + F.col("n01") + F.col("n10") + F.col("n11")
     acc = cells.select(F.lit("Accuracy").alias("metric"),
                        _ratio(F.col("n00") + F.col("n11"), total).alias("value"))
-    by_score = counts.groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    by_score = counts.where(F.col("score").isNotNull()).groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
     auc = _auc_from_counts(by_score).select(F.lit("AUC").alias("metric"),
                                             F.col("auc").alias("value"))
     return auc.unionByName(acc).unionByName(prec).unionByName(rec).unionByName(wf1)

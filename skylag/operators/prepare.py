@@ -135,6 +135,22 @@ def fold_counts(prepared: DataFrame) -> DataFrame:
 
 
 # DuckDB statements of what the preparation queries return (view flight_records).
+def incomplete_causes(records: DataFrame) -> DataFrame:
+    """Rows that nulls cost the models, per checked column: rows with a null in it, and rows
+    where it is the only null, which would stay without the check. One pass over the table.
+    """
+    checked = [c for c in ANALYSIS_COLUMNS if c != "arr_del15"]
+    missing = sum(F.col(c).isNull().cast("int") for c in checked)
+    rows = records.select(*checked).withColumn("_missing", missing)
+    counts = rows.agg(*[F.struct(F.count_if(F.col(c).isNull()).alias("null_rows"),
+                                 F.count_if(F.col(c).isNull() & (F.col("_missing") == 1)).alias("only_cause_rows")
+                                 ).alias(c) for c in checked])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.lit(c in CATEGORICAL + NUMERIC).alias("is_feature"),
+                 F.col(c)["null_rows"].alias("null_rows"), F.col(c)["only_cause_rows"].alias("only_cause_rows"))
+        for c in checked])))
+
+
 _CHECKED = [c for c in ANALYSIS_COLUMNS if c != "arr_del15"]
 LABEL_SQL = "CAST(CASE WHEN arr_del15 >= 1 THEN 1 ELSE 0 END AS INTEGER)"
 SPLIT_BUCKET_SQL = ("CAST(('0x' || substr(md5(source_file || '-' || CAST(source_line AS VARCHAR)),"

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -109,20 +110,46 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
         "metrics": evaluate.metrics_table(scored, score=score_col),
     }
     if kind == "svm":
-        tables["coefficients"] = models.ranked_coefficients(fitted, spark)
+        tables["coefficients"] = models.ranked_coefficients(fitted, spark).unionByName(
+            fitted.coefficients(spark).where("feature = 'intercept'"), allowMissingColumns=True)
     else:
         tables["coefficients"] = fitted.coefficients(spark)
-    return JobResult(tables, {"prepared": prepared_path, "model": model_path,
-                              "scored": scored_path})
+    paths = {"prepared": prepared_path, "model": model_path, "scored": scored_path}
+    for name in tables.keys() - paths.keys():
+        paths[name] = os.path.join(out_dir, name)
+        tables[name].write.mode("overwrite").parquet(paths[name])
+        tables[name] = spark.read.parquet(paths[name])
+    cv.unpersist()
+    return JobResult(tables, paths)
 
 
-def train_request_model(spark: SparkSession, records: DataFrame, model_dir: str,
-                        reg_param: float = models.LR_DEFAULTS["reg_param"],
-                        elastic_net_param: float = models.LR_DEFAULTS["elastic_net_param"],
-                        max_iter: int = models.LR_DEFAULTS["max_iter"]) -> str:
-    """Fit the logistic pipeline on all prepared rows and save it to ``model_dir``."""
-    prepared = prepare.prepare(records)
-    fitted = models.fit_lr(prepared, reg_param, elastic_net_param, max_iter)
+def delay_run_report(spark: SparkSession, runs: dict[str, str]) -> DataFrame:
+    """Report of finished ``delay_model_job`` runs, by model kind and output folder.
+
+    One row per model, section (parameter, metric, coefficient) and name. Everything is
+    read from what the runs saved; nothing is fitted.
+    """
+    parts = []
+    for kind, folder in runs.items():
+        for section, table, name in (("parameter", "best_params", "param"), ("metric", "metrics", "metric"),
+                                     ("coefficient", "coefficients", "feature")):
+            value = "coefficient" if section == "coefficient" else "value"
+            parts.append(spark.read.parquet(os.path.join(folder, table)).select(
+                F.lit(kind).alias("model"), F.lit(section).alias("section"), F.col(name).alias("name"),
+                F.col(value).cast("double").alias("value")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def train_request_model(spark: SparkSession, records: DataFrame, out_dir: str, lr_points=None) -> str:
+    """Fit the logistic pipeline on all prepared rows and save it; returns its folder.
+
+    The grid point is chosen as in ``delay_model_job``, by cross-validation on the
+    training side.
+    """
+    prepared, train, _ = write_prepared(spark, records, os.path.join(out_dir, "prepared"))
+    cv = tuning.cross_validate(spark, train, models=("lr",), lr_points=lr_points)
+    fitted = models.fit_lr(prepared.drop("side", "fold"), **tuning.chosen_point(cv, "lr"))
+    model_dir = os.path.join(out_dir, "model")
     fitted.pipeline().write().overwrite().save(model_dir)
     return model_dir
 
@@ -134,9 +161,9 @@ def score_requests(model: PipelineModel, requests: DataFrame) -> DataFrame:
 
 
 def score_requests_job(spark: SparkSession, records: DataFrame, requests: DataFrame,
-                       out_dir: str) -> JobResult:
+                       out_dir: str, lr_points=None) -> JobResult:
     """Train on landed flights, save the model, read it back and score requests to a table."""
-    model_dir = train_request_model(spark, records, os.path.join(out_dir, "model"))
+    model_dir = train_request_model(spark, records, out_dir, lr_points)
     model = PipelineModel.load(model_dir)
     scores_path = os.path.join(out_dir, "scores")
     score_requests(model, requests).write.mode("overwrite").parquet(scores_path)

@@ -245,6 +245,22 @@ def svm_delay(spark, base):
                                 work_path(spark, "svm_delay_job"))["metrics"]
 
 
+def delay_run_report(spark, base):
+    """Run both delay jobs, then report them from what they saved."""
+    runs = {kind: work_path(spark, "delay_runs") for kind in ("lr", "svm")}
+    for kind, folder in runs.items():
+        jobs.delay_model_job(spark, _records(spark, base), kind, folder)
+    return jobs.delay_run_report(spark, runs)
+
+
+def threshold_curve(spark, base):
+    return evaluate.threshold_curve(evaluate.rule_scores(_prepared(spark, base)))
+
+
+def incomplete_causes(spark, base):
+    return prepare.incomplete_causes(_records(spark, base))
+
+
 def score_new_requests(spark, base):
     result = jobs.score_requests_job(spark, _records(spark, base),
                                      tables.score_requests(spark, base),
@@ -282,7 +298,10 @@ def unmatched_updates(spark, base):
 # Delivered CSV feed --------------------------------------------------------------------
 
 def feed_csv_ingest(spark, base):
-    return feed.parse_feed(tables.flight_feed_lines(spark, base))
+    """Write typed rows and quarantined lines of the delivered files; return the rows."""
+    folder = work_path(spark, "feed_csv_ingest")
+    feed.ingest_feed(tables.flight_feed_lines(spark, base), f"{folder}/rows", f"{folder}/rejects")
+    return feed.ingested_rows(spark, f"{folder}/rows")
 
 
 def feed_rejects(spark, base):

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -19,9 +18,6 @@ DEFAULT_CONF = {
 }
 
 
-_LOCAL_ROOTS: dict[str, str] = {}
-
-
 def build_session(master: str | None = None, app_name: str = "skylag",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -39,22 +35,11 @@ def build_session(master: str | None = None, app_name: str = "skylag",
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this setting names shared storage and is read as is. Only when it
-    is unset (local runs and tests) a fresh folder under the system temp dir is
-    created and registered, so checkpoints and written tables have a home.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, which every machine can reach."""
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if root:
-        return root
-    sc = spark.sparkContext
-    key = sc.applicationId
-    if key not in _LOCAL_ROOTS:
-        local = tempfile.mkdtemp(prefix="skylag-")
-        sc.setCheckpointDir(os.path.join(local, "rdd"))
-        _LOCAL_ROOTS[key] = local
-    return _LOCAL_ROOTS[key]
+    if not root:
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
+    return root
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -13,6 +13,7 @@ is a map with no shuffle and no Python, and a broken line never fails the job.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,8 +40,9 @@ FIELD_TYPES = [
 ]
 FEED_COLUMNS = [name for name, _ in FIELD_TYPES]
 
-# One field: a double-quoted run (quotes doubled inside) or a run without commas.
-_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,]*)'
+# One field after its comma (the text gets one in front): a double-quoted run that ends the
+# field (quotes doubled inside), or a run without commas. Possessive repeats need no stack.
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*)'
 _INT = r"^[+-]?[0-9]+$"
 _DOUBLE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -79,7 +81,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     base = ["file_name", "line_no", "line"]
     raw = [f"_raw_{name}" for name in FEED_COLUMNS]
     staged = (lines.select(*base, _clean_text().alias("_text"))
-              .withColumn("_tokens", F.regexp_extract_all(F.col("_text"), F.lit(_FIELD), 1)))
+              .withColumn("_tokens", F.regexp_extract_all(
+                  F.concat(F.lit(","), F.col("_text")), F.lit(_FIELD), 1)))
     staged = staged.select(*base, "_text", F.size("_tokens").alias("_n"),
                            *[_unquote_col(F.get(F.col("_tokens"), i)).alias(r)
                              for i, r in enumerate(raw)])
@@ -141,14 +144,22 @@ def ingest_feed(lines: DataFrame, rows_path: str, rejects_path: str) -> dict[str
     again over the same files replaces their rows instead of adding to them.
     Returns the line counts per kind.
     """
-    classified = classify_lines(lines)
+    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
     (classified.where(F.col("kind") == "row").select("file_name", "line_no", *FEED_COLUMNS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(rows_path))
     (classified.where(F.col("kind") == "reject").select("file_name", "line_no", "line", "reason")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("file_name").parquet(rejects_path))
-    return {r["kind"]: r["lines"] for r in line_kind_counts(lines).collect()}
+    kinds = classified.groupBy("kind").agg(F.count(F.lit(1)).alias("lines")).collect()
+    classified.unpersist()
+    return {r["kind"]: r["lines"] for r in kinds}
+
+
+def ingested_rows(spark: SparkSession, rows_path: str) -> DataFrame:
+    """The typed rows that ``ingest_feed`` wrote."""
+    schema = f"file_name string, line_no int, {feed_schema_ddl()}"
+    return spark.read.schema(schema).parquet(rows_path).select("file_name", "line_no", *FEED_COLUMNS)
 
 
 def read_feed_files(spark: SparkSession, path: str, infer: bool = True) -> DataFrame:

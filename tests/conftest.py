@@ -14,8 +14,9 @@ def data_dir(sf: str) -> str:
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[8]", app_name="skylag-tests", shuffle_partitions=8)
+def spark(tmp_path_factory):
+    session = build_session("local[8]", app_name="skylag-tests", shuffle_partitions=8,
+                            extra={"spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared"))})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
