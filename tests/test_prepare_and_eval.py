@@ -27,7 +27,7 @@ def test_prepare_drops_rows_with_any_null_but_not_for_label(spark, sf0001):
     kept_null_flag = (records.where(" AND ".join(f"{c} IS NOT NULL" for c in checked))
                       .where("arr_del15 IS NULL").count())
     assert prepared.count() == records.where(" AND ".join(f"{c} IS NOT NULL" for c in checked)).count()
-    assert kept_null_flag >= 0
+    assert prepared.where("label = 0").count() >= kept_null_flag > 0
     assert prepared.where("cancelled OR diverted").count() == 0
 
 
@@ -79,14 +79,14 @@ def test_auc_null_when_a_class_is_absent(spark):
     assert evaluate.auc_binned(df).first()["auc"] is None
 
 
-def test_auc_bucketed_prefix_sums_equal_single_window(spark, monkeypatch):
+def test_auc_does_not_depend_on_the_number_of_ranges(spark, monkeypatch):
     df = spark.range(0, 3000).select(
         (F.col("id") % 7 == 0).cast("int").alias("label"),
         ((F.col("id") * 37) % 1001).cast("double").alias("score"),
         F.lit(0).alias("predicted"))
-    single = evaluate.auc_exact(df).first()["auc"]
-    monkeypatch.setattr(evaluate, "_SCORES_PER_BUCKET", 50)
     bucketed = evaluate.auc_exact(df).first()["auc"]
+    monkeypatch.setattr(evaluate, "_RANGES", 1)
+    single = evaluate.auc_exact(df).first()["auc"]
     assert bucketed == pytest.approx(single, abs=1e-12)
     assert evaluate.auc_exact_value(df) == pytest.approx(single, abs=1e-12)
 
