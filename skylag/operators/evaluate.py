@@ -128,7 +128,7 @@ def running_counts(counts: DataFrame) -> DataFrame:
     counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
     probs = [i / _RANGES for i in range(1, _RANGES)]
     cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"] or []
-    inner = sorted({c for c in cuts if math.isfinite(c)})
+    inner = sorted({c for c in cuts if math.isfinite(c)}) or [0.0]  # at least two ranges
     ranged = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score",
                         outputCol="range", handleInvalid="keep").transform(counts)
 

@@ -77,6 +77,7 @@ def test_auc_null_when_a_class_is_absent(spark):
     df = _scored(spark, [(0, 0.3, 0), (0, 0.4, 0)])
     assert evaluate.auc_exact(df).first()["auc"] is None
     assert evaluate.auc_binned(df).first()["auc"] is None
+    assert evaluate.auc_exact(df.limit(0)).first()["auc"] is None
 
 
 def test_auc_does_not_depend_on_the_number_of_ranges(spark, monkeypatch):
