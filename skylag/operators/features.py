@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
-                                VectorAssembler)
+                                StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,6 +47,11 @@ def _vec(c: str) -> str:
     return f"{c}_vec"
 
 
+def _fit_index(train: DataFrame, categorical: list[str]) -> StringIndexerModel:
+    return StringIndexer(inputCols=categorical, outputCols=[f"{c}_raw_index" for c in categorical],
+                         stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
+
+
 def fit_features(train: DataFrame, categorical: list[str] | None = None,
                  numeric: list[str] | None = None, scale: bool = True) -> FeatureModel:
     """Fit indexing, one-hot, assembly and scaling on ``train``.
@@ -61,9 +66,8 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
     names: list[str] = []
     vec_cols: list[str] = []
     if categorical:
-        raw = [f"{c}_raw_index" for c in categorical]
-        indexer = StringIndexer(inputCols=categorical, outputCols=raw,
-                                stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
+        indexer = _fit_index(train, categorical)
+        raw = indexer.getOutputCols()
         labels = indexer.labelsArray
         clip = ", ".join(f"least({r}, {float(max(len(lab) - 1, 0))}) AS {_idx(c)}"
                          for c, r, lab in zip(categorical, raw, labels))
@@ -106,22 +110,20 @@ def category_index(prepared: DataFrame, categorical: list[str] | None = None) ->
     return counts.withColumn("index", (F.row_number().over(w) - 1).cast("int"))
 
 
-def one_hot_long(prepared: DataFrame, index: DataFrame,
-                 categorical: list[str] | None = None) -> DataFrame:
+def one_hot_long(prepared: DataFrame, categorical: list[str] | None = None) -> DataFrame:
     """Long form of the one-hot encoding: one row per (row, column) with a slot.
 
-    The value with the last index (rarest) has no slot and gives no row. The index
-    table has one row per category value; the join is left to the optimizer and
-    AQE, which broadcast it when its measured size is under the threshold.
+    The value with the last index (rarest) has no slot and gives no row. The fitted
+    indexer looks values up inside each row's task, so a value that many rows share
+    is never shuffled.
     """
     categorical = list(CATEGORICAL if categorical is None else categorical)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-                      for c in categorical])
-    long = prepared.select("source_file", "source_line", F.inline(pairs))
-    k = index.groupBy("column_name").agg(F.count(F.lit(1)).alias("k"))
-    slots = index.join(k, "column_name").where(F.col("index") < F.col("k") - 1)
-    return (long.join(slots.select("column_name", "value", "index"), ["column_name", "value"])
-            .select("source_file", "source_line", "column_name", F.col("index").alias("slot")))
+    indexer = _fit_index(prepared, categorical)
+    slots = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(raw).cast("int").alias("slot"),
+                               F.lit(len(values) - 1).alias("rarest"))
+                      for c, raw, values in zip(categorical, indexer.getOutputCols(), indexer.labelsArray)])
+    return (indexer.transform(prepared).select("source_file", "source_line", F.inline(slots))
+            .where(F.col("slot") < F.col("rarest")).drop("rarest"))
 
 
 def _slot_sums(vectors: DataFrame, col: str, n_slots: int) -> DataFrame:

@@ -81,14 +81,14 @@ def class_balance(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("label").agg(F.count(F.lit(1)).alias("rows")).orderBy("label")
 
 
-def split_bucket():
+def split_bucket(identity: list[str] = ROW_ID):
     """Bucket 0-99 of the row identity; below TRAIN_PERCENT is training."""
-    return hash_bucket(ROW_ID, 1, 100)
+    return hash_bucket(identity, 1, 100)
 
 
-def fold_of():
+def fold_of(identity: list[str] = ROW_ID):
     """Fold 0..NUM_FOLDS-1 from other digits of the same digest as the split."""
-    return hash_bucket(ROW_ID, 8, NUM_FOLDS)
+    return hash_bucket(identity, 8, NUM_FOLDS)
 
 
 def with_split(prepared: DataFrame) -> DataFrame:
@@ -118,10 +118,13 @@ def with_fold(train: DataFrame) -> DataFrame:
     return train.withColumn("fold", fold_of())
 
 
-def with_side_and_fold(prepared: DataFrame) -> DataFrame:
-    """Prepared rows with their side ('train' or 'test') and fold, from one digest."""
-    side = F.when(split_bucket() < F.lit(TRAIN_PERCENT), F.lit("train")).otherwise(F.lit("test"))
-    return prepared.withColumn("side", side).withColumn("fold", fold_of())
+def with_side_and_fold(prepared: DataFrame, identity: list[str] = ROW_ID) -> DataFrame:
+    """Prepared rows with their side ('train' or 'test') and fold, from one digest.
+
+    Rows equal in the columns of ``identity`` share both.
+    """
+    side = F.when(split_bucket(identity) < F.lit(TRAIN_PERCENT), F.lit("train")).otherwise(F.lit("test"))
+    return prepared.withColumn("side", side).withColumn("fold", fold_of(identity))
 
 
 def fold_assign(prepared: DataFrame) -> DataFrame:
@@ -134,7 +137,6 @@ def fold_counts(prepared: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows")))
 
 
-# DuckDB statements of what the preparation queries return (view flight_records).
 def incomplete_causes(records: DataFrame) -> DataFrame:
     """Rows that nulls cost the models, per checked column: rows with a null in it, and rows
     where it is the only null, which would stay without the check. One pass over the table.
@@ -151,6 +153,7 @@ def incomplete_causes(records: DataFrame) -> DataFrame:
         for c in checked])))
 
 
+# DuckDB statements of what the preparation queries return (view flight_records).
 _CHECKED = [c for c in ANALYSIS_COLUMNS if c != "arr_del15"]
 LABEL_SQL = "CAST(CASE WHEN arr_del15 >= 1 THEN 1 ELSE 0 END AS INTEGER)"
 SPLIT_BUCKET_SQL = ("CAST(('0x' || substr(md5(source_file || '-' || CAST(source_line AS VARCHAR)),"

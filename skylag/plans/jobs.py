@@ -5,6 +5,8 @@
 - ``delay_model_job``: label and clean, split, tune by 3-fold cross-validated AUC,
   refit the chosen point on all training rows, score held-out rows and report;
   ``kind`` is 'lr' (elastic-net logistic regression) or 'svm' (linear SVM).
+- ``feed_delay_job``: the same for both kinds, straight from delivered CSV lines.
+- ``monthly_backtest_job``: each month tested with a model of all earlier months.
 - ``train_request_model`` / ``score_requests_job``: fit the logistic pipeline on
   all prepared rows, save it, and score new flight requests with the saved model.
 """
@@ -12,6 +14,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -20,7 +23,9 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.operators import evaluate, explore, models, prepare, tuning
+from skylag.functions.columns import FLIGHT_KEY, ROW_ID, label
+from skylag.operators import evaluate, explore, features, history, models, prepare, tuning
+from skylag.sources import feed
 
 
 @dataclass
@@ -55,15 +60,16 @@ def delay_exploration_job(records: DataFrame, out_dir: str | None = None) -> Job
     return result
 
 
-def write_prepared(spark: SparkSession, records: DataFrame,
-                   path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def write_prepared(spark: SparkSession, records: DataFrame, path: str,
+                   identity: list[str] = ROW_ID) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write prepared rows with side and fold, one folder per side; read them back.
 
+    Rows equal in the columns of ``identity`` share a side and a fold.
     Returns (all rows, training rows with their fold, test rows). Jobs that pass
     over the rows many times start from this short lineage, which survives lost
     executors; a side is read by partition pruning and the fold is a stored column.
     """
-    (prepare.with_side_and_fold(prepare.prepare(records))
+    (prepare.with_side_and_fold(prepare.prepare(records), identity)
      .write.mode("overwrite").partitionBy("side").parquet(path))
     prepared = spark.read.parquet(path)
     train = prepared.where(F.col("side") == "train").drop("side")
@@ -81,8 +87,40 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
     partition pruning and the fold is a stored column, so no pass hashes again.
     """
     prepared_path = os.path.join(out_dir, "prepared")
-    prepared, train, test = write_prepared(spark, records, prepared_path)
+    sides = write_prepared(spark, records, prepared_path)
+    result = _fit_and_report(spark, sides, kind, out_dir, parallelism, lr_points, svm_points)
+    result.paths["prepared"] = prepared_path
+    return result
+
 
+def feed_delay_job(spark: SparkSession, lines: DataFrame, out_dir: str, lr_points=None,
+                   svm_points=None) -> JobResult:
+    """From delivered CSV lines to both delay models, tested on the same held-out flights.
+
+    Lines are parsed into a table, bad ones set aside with file and line number. Rows equal
+    in the analysis columns share a side, since a flight may come again in another file.
+    ``metrics`` has one row per model and metric, with the number of prepared and late rows;
+    the folders ``lr`` and ``svm`` hold what ``delay_model_job`` saves.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("rows", "rejects", "prepared")}
+    feed.ingest_feed(lines, paths["rows"], paths["rejects"])
+    flights = feed.ingested_rows(spark, paths["rows"]).withColumnsRenamed(
+        {"file_name": "source_file", "line_no": "source_line"})
+    identity = [c for c in prepare.ANALYSIS_COLUMNS if c != "arr_del15"]
+    sides = write_prepared(spark, flights, paths["prepared"], identity)
+    totals = sides[0].agg(F.count("*").alias("prepared_rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("late_rows")).first()
+    tables = {}
+    for kind in ("lr", "svm"):
+        paths[kind] = os.path.join(out_dir, kind)
+        run = _fit_and_report(spark, sides, kind, paths[kind], None, lr_points, svm_points)
+        tables[kind] = run["metrics"].select(F.lit(kind).alias("model"), "metric", "value")
+    metrics = tables["lr"].union(tables["svm"]).select("*", *[F.lit(v).cast("long").alias(c) for c, v in totals.asDict().items()])
+    return JobResult({"metrics": metrics}, paths)
+
+
+def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, DataFrame], kind: str, out_dir: str,
+                    parallelism: int | None, lr_points, svm_points) -> JobResult:
+    prepared, train, test = sides
     cv = tuning.cross_validate(spark, train, models=(kind,), parallelism=parallelism,
                                lr_points=lr_points, svm_points=svm_points)
     cv = cv.persist(StorageLevel.MEMORY_AND_DISK)
@@ -114,7 +152,7 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
             fitted.coefficients(spark).where("feature = 'intercept'"), allowMissingColumns=True)
     else:
         tables["coefficients"] = fitted.coefficients(spark)
-    paths = {"prepared": prepared_path, "model": model_path, "scored": scored_path}
+    paths = {"model": model_path, "scored": scored_path}
     for name in tables.keys() - paths.keys():
         paths[name] = os.path.join(out_dir, name)
         tables[name].write.mode("overwrite").parquet(paths[name])
@@ -140,6 +178,48 @@ def delay_run_report(spark: SparkSession, runs: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def monthly_backtest_job(spark: SparkSession, current: DataFrame, out_dir: str) -> JobResult:
+    """Test each month with models fitted on all earlier months, as they would have been used.
+
+    ``current`` has one row per flight. Feature set 'departed' has the nine model features,
+    'planned' the late shares of the 30 days before in place of the departure delay. Both use
+    the flights that have a date, an outcome and all twelve features. ``auc`` is null, and
+    scores are too, where the training or the test flights have one label only.
+    """
+    inputs = prepare.CATEGORICAL + prepare.NUMERIC
+    sets = {"departed": prepare.NUMERIC,
+            "planned": [c for c in prepare.NUMERIC if c != "dep_delay_minutes"] + history.LATE_SHARES}
+    flights = history.late_history(current, keep=inputs + ["arr_del15"]).dropna(subset=inputs + ["arr_del15"] + history.LATE_SHARES)
+    rows_path, scored_path = os.path.join(out_dir, "flights"), os.path.join(out_dir, "scored")
+    flights = flights.select(*FLIGHT_KEY, *inputs, *history.LATE_SHARES, label().alias("label"),
+                             F.trunc("flight_date", "month").alias("month_start"))
+    flights.write.partitionBy("month_start").parquet(rows_path)
+    flights = spark.read.schema(flights.schema).parquet(rows_path)
+    months = sorted(flights.groupBy("month_start").agg(F.count("*").alias("rows"), F.sum("label").alias("late")).collect())
+
+    def tested(at: int, name: str) -> tuple:
+        month, rows, late = months[at]
+        seen, seen_late = (sum(m[i] for m in months[:at]) for i in (1, 2))
+        test = flights.where(F.col("month_start") == F.lit(month))
+        path, auc = os.path.join(scored_path, f"month_start={month}", f"feature_set={name}"), None
+        keep = [*FLIGHT_KEY, "label"]
+        if 0 < seen_late < seen:
+            train = flights.where(F.col("month_start") < F.lit(month))
+            fitted = models.fit_lr(train, features=features.fit_features(train, numeric=sets[name]))
+            models.score_lr(fitted, test, keep=keep).select(*keep, "prob_late").write.parquet(path)
+            if 0 < late < rows:
+                auc = evaluate.auc_exact_value(spark.read.parquet(path), "prob_late")
+        else:
+            test.select(*keep, F.lit(None).cast("double").alias("prob_late")).write.parquet(path)
+        return month, name, seen, rows, late, auc
+
+    with ThreadPoolExecutor(spark.sparkContext.defaultParallelism) as pool:
+        found = list(pool.map(lambda test: tested(*test), [(at, name) for at in range(1, len(months)) for name in sets]))
+    report = spark.createDataFrame(found, "month_start date, feature_set string, train_rows long, "
+                                          "test_rows long, late_rows long, auc double")
+    return JobResult({"report": report}, {"flights": rows_path, "scored": scored_path})
+
+
 def train_request_model(spark: SparkSession, records: DataFrame, out_dir: str, lr_points=None) -> str:
     """Fit the logistic pipeline on all prepared rows and save it; returns its folder.
 

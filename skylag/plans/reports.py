@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import (carriers, evaluate, explore, features, models, prepare, records,
-                              tuning)
+from skylag.operators import (carriers, drift, evaluate, explore, features, history, models, prepare,
+                              records, tuning)
 from skylag.plans import jobs
 from skylag.session import work_path
 from skylag.sources import feed, tables
@@ -112,8 +112,7 @@ def string_index(spark, base):
 
 
 def one_hot(spark, base):
-    prepared = _prepared(spark, base)
-    return features.one_hot_long(prepared, features.category_index(prepared))
+    return features.one_hot_long(_prepared(spark, base))
 
 
 def assembled_stats(spark, base):
@@ -253,6 +252,25 @@ def delay_run_report(spark, base):
     return jobs.delay_run_report(spark, runs)
 
 
+def feed_delay(spark, base):
+    """Metrics of both models trained from the delivered CSV lines."""
+    return jobs.feed_delay_job(spark, tables.flight_feed_lines(spark, base), work_path(spark, "feed_delay_job"))["metrics"]
+
+
+def late_history(spark, base):
+    return history.late_history(_current(spark, base, ["dest", "arr_del15"]))
+
+
+def monthly_backtest(spark, base):
+    """Each month's AUC with models of the months before, with and without the departure delay."""
+    columns = ["dest", "arr_del15", *prepare.CATEGORICAL, *prepare.NUMERIC]
+    return jobs.monthly_backtest_job(spark, _current(spark, base, columns), work_path(spark, "monthly_backtest"))["report"]
+
+
+def request_drift(spark, base):
+    return drift.request_drift(_prepared(spark, base), tables.score_requests(spark, base))
+
+
 def threshold_curve(spark, base):
     return evaluate.threshold_curve(evaluate.rule_scores(_prepared(spark, base)))
 

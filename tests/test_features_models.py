@@ -61,8 +61,7 @@ def test_assembled_and_scaled_stats(spark):
 
 def test_one_hot_long_matches_vectors(spark, sf0001):
     prepared = prepare.prepare(tables.flight_records(spark, sf0001))
-    index = features.category_index(prepared)
-    long = features.one_hot_long(prepared, index)
+    long = features.one_hot_long(prepared)
     fm = features.fit_features(prepared, numeric=[], scale=False)
     k = {c: len(v) for c, v in zip(prepare.CATEGORICAL, fm.pipeline.stages[0].labelsArray)}
     n_slots = sum(k.values()) - len(k)
