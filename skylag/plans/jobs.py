@@ -24,8 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import FLIGHT_KEY, ROW_ID, label
-from skylag.operators import evaluate, explore, features, history, models, prepare, tuning
+from skylag.operators import evaluate, explore, features, history, models, prepare, records, tuning
 from skylag.sources import feed
+from skylag.streaming import loaders
 
 
 @dataclass
@@ -55,7 +56,7 @@ def delay_exploration_job(records: DataFrame, out_dir: str | None = None) -> Job
     if out_dir:
         for name, table in result.tables.items():
             path = os.path.join(out_dir, name)
-            table.coalesce(1).write.mode("overwrite").parquet(path)
+            table.coalesce(1).write.parquet(path)
             result.paths[name] = path
     return result
 
@@ -70,7 +71,7 @@ def write_prepared(spark: SparkSession, records: DataFrame, path: str,
     executors; a side is read by partition pruning and the fold is a stored column.
     """
     (prepare.with_side_and_fold(prepare.prepare(records), identity)
-     .write.mode("overwrite").partitionBy("side").parquet(path))
+     .write.partitionBy("side").parquet(path))
     prepared = spark.read.parquet(path)
     train = prepared.where(F.col("side") == "train").drop("side")
     test = prepared.where(F.col("side") == "test").drop("side", "fold")
@@ -134,9 +135,9 @@ def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, Data
         scored = models.score_svm(fitted, test, keep=["source_file", "source_line", "label"])
         score_col = "margin"
     model_path = os.path.join(out_dir, "model")
-    fitted.pipeline().write().overwrite().save(model_path)
+    fitted.pipeline().write().save(model_path)
     scored_path = os.path.join(out_dir, "scored")
-    scored.write.mode("overwrite").parquet(scored_path)
+    scored.write.parquet(scored_path)
     scored = spark.read.parquet(scored_path)
 
     tables = {
@@ -155,7 +156,7 @@ def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, Data
     paths = {"model": model_path, "scored": scored_path}
     for name in tables.keys() - paths.keys():
         paths[name] = os.path.join(out_dir, name)
-        tables[name].write.mode("overwrite").parquet(paths[name])
+        tables[name].write.parquet(paths[name])
         tables[name] = spark.read.parquet(paths[name])
     cv.unpersist()
     return JobResult(tables, paths)
@@ -220,6 +221,17 @@ def monthly_backtest_job(spark: SparkSession, current: DataFrame, out_dir: str)
     return JobResult({"report": report}, {"flights": rows_path, "scored": scored_path})
 
 
+def apply_updates_job(spark: SparkSession, current: DataFrame, updates: DataFrame, out_dir: str) -> JobResult:
+    """Upsert carrier corrections into a flight table and set aside those that name no flight."""
+    paths = {name: os.path.join(out_dir, name) for name in ("flights", "unmatched")}
+    loaders.init_flight_table(current, paths["flights"])
+    kept = loaders.read_flight_table(spark, paths["flights"], current.columns)
+    records.unmatched_updates(updates, kept).write.parquet(paths["unmatched"])
+    loaders.upsert_changes(spark, records.change_summary(updates), paths["flights"], current.columns)
+    return JobResult({"flights": loaders.read_flight_table(spark, paths["flights"], current.columns),
+                      "unmatched": spark.read.parquet(paths["unmatched"])}, paths)
+
+
 def train_request_model(spark: SparkSession, records: DataFrame, out_dir: str, lr_points=None) -> str:
     """Fit the logistic pipeline on all prepared rows and save it; returns its folder.
 
@@ -230,7 +242,7 @@ def train_request_model(spark: SparkSession, records: DataFrame, out_dir: str, l
     cv = tuning.cross_validate(spark, train, models=("lr",), lr_points=lr_points)
     fitted = models.fit_lr(prepared.drop("side", "fold"), **tuning.chosen_point(cv, "lr"))
     model_dir = os.path.join(out_dir, "model")
-    fitted.pipeline().write().overwrite().save(model_dir)
+    fitted.pipeline().write().save(model_dir)
     return model_dir
 
 
@@ -246,6 +258,6 @@ def score_requests_job(spark: SparkSession, records: DataFrame, requests: DataFr
     model_dir = train_request_model(spark, records, out_dir, lr_points)
     model = PipelineModel.load(model_dir)
     scores_path = os.path.join(out_dir, "scores")
-    score_requests(model, requests).write.mode("overwrite").parquet(scores_path)
+    score_requests(model, requests).write.parquet(scores_path)
     return JobResult({"scores": spark.read.parquet(scores_path)},
                      {"model": model_dir, "scores": scores_path})

@@ -298,7 +298,8 @@ def current_flights(spark, base):
 
 def apply_flight_updates(spark, base):
     current = records.current_flights(_records(spark, base))
-    return records.apply_flight_updates(current, tables.flight_updates(spark, base))
+    return jobs.apply_updates_job(spark, current, tables.flight_updates(spark, base),
+                                  work_path(spark, "apply_flight_updates"))["flights"]
 
 
 def restatement_delta(spark, base):

@@ -12,8 +12,8 @@ a restart give the same final table as one run.
   month, so it stays small).
 - ``records_stream_load``: append delivered rows to a table, dropping a row that
   is a copy of one already loaded, however late it comes. The state holds one
-  key (source file, line) per loaded row; on a cluster use the RocksDB state
-  store provider so it lives on disk.
+  key (source file, line) per loaded row; sessions of ``build_session`` keep it on
+  disk, in the RocksDB state store.
 - ``feed_stream_ingest``: parse delivered CSV line files into typed rows and
   quarantined lines; each file's partition is overwritten, so replays add nothing.
 - ``updates_stream_merge``: fold carrier corrections into a flight table.
@@ -22,8 +22,10 @@ a restart give the same final table as one run.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,6 +34,7 @@ from skylag.operators import records as rec
 from skylag.sources import feed
 
 DELETED = "_deleted"
+MONTH = "_month"
 
 
 def _source(spark: SparkSession, path: str, schema: StructType,
@@ -102,52 +105,70 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", *feed.FEED_COLUMNS)
 
 
+def _month() -> Column:
+    return F.trunc("flight_date", "month")
+
+
+def _write_version(rows: DataFrame, table_path: str, number: int) -> None:
+    """Add ``rows`` as a new version of their months; it counts once these are listed.
+
+    The list is one file, so a stop at any point leaves the table as it was or as it will be.
+    """
+    version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
+    folder = f"{table_path}/rows/version={version}"
+    rows = rows.withColumn(MONTH, _month())
+    rows.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    (written.select(MONTH, F.lit(version).alias("version")).distinct().coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/months"))
+
+
 def init_flight_table(current: DataFrame, table_path: str) -> None:
-    """Write the starting flight table (one row per flight key), partitioned by date."""
-    (current.withColumn(DELETED, F.lit(False)).write.mode("overwrite")
-     .partitionBy("flight_date").parquet(table_path))
+    """Write the starting flight table (one row per flight key) to a new folder.
+
+    Rows are kept by version and month. A change adds a version of the months it touches
+    and never rewrites a file; readers take the newest version of each month.
+    """
+    _write_version(current.withColumn(DELETED, F.lit(False)), table_path, 0)
+
+
+def _newest_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    newest = spark.read.parquet(f"{table_path}/months").groupBy(MONTH).agg(F.max("version").alias("version"))
+    rows = spark.read.parquet(f"{table_path}/rows").withColumn(MONTH, F.col(MONTH).cast("date"))
+    return rows.alias("t").join(newest.alias("n"), F.expr(f"t.version = n.version AND t.{MONTH} <=> n.{MONTH}"), "left_semi")
 
 
 def read_flight_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Surviving flights of a table kept by ``updates_stream_merge``."""
-    return spark.read.parquet(table_path).where(~F.col(DELETED)).select(*columns)
+    """Surviving flights of a table kept by ``upsert_changes``."""
+    return _newest_rows(spark, table_path).where(~F.col(DELETED)).select(*columns)
 
 
 def upsert_changes(spark: SparkSession, summary: DataFrame, table_path: str,
                    columns: list[str]) -> None:
-    """Upsert per-flight change summaries into the date-partitioned flight table.
+    """Upsert per-flight change summaries into the flight table.
 
-    Only the date partitions named by the summaries are read and rewritten
-    (dynamic partition overwrite). A deleted flight stays as a row flagged
-    ``_deleted``, so a partition whose flights are all deleted is still rewritten.
-    The summaries are cumulative maxima, so writing one again is a no-op.
+    Only the months named by the summaries are read and written anew. A deleted flight
+    stays as a row flagged ``_deleted``, so that later changes to it find it gone. The
+    summaries are cumulative maxima, so writing one again changes nothing. They are
+    written beside the rows first: a stream then works out each batch once.
     """
-    dates = [r[0] for r in summary.select("flight_date").distinct().collect()]
-    if not dates:
+    changes = f"{table_path}/changes/{uuid.uuid4().hex}"
+    summary.write.parquet(changes)
+    summary = spark.read.schema(summary.schema).parquet(changes)
+    months = [r[0] for r in summary.groupBy(_month()).count().collect()]
+    if not months:
         return
-    known = [d for d in dates if d is not None]
-    in_batch = F.col("flight_date").isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        in_batch = in_batch | F.col("flight_date").isNull()
-    table = spark.read.parquet(table_path)
-    affected = table.where(in_batch)
-    live = affected.where(~F.col(DELETED)).select(*columns)
-    gone = affected.where(F.col(DELETED))
-    s = summary.alias("s")
-    c = live.alias("c")
+    touched = F.col(MONTH).isin([m for m in months if m is not None])
+    if None in months:
+        touched = touched | F.col(MONTH).isNull()
+    c, s = _newest_rows(spark, table_path).where(touched).alias("c"), summary.alias("s")
     joined = c.join(s, rec.null_safe_join_condition(c, s, FLIGHT_KEY), "left")
-    updated = []
-    for col in columns:
-        if col in rec.UPDATABLE:
-            updated.append(F.coalesce(F.col(f"s.last_{col}.v"), F.col(f"c.{col}")).alias(col))
-        else:
-            updated.append(F.col(f"c.{col}").alias(col))
-    updated.append(F.coalesce(F.col("s.deleted"), F.lit(False)).alias(DELETED))
-    merged = joined.select(*updated).unionByName(gone.select(*columns, DELETED))
-    # Cut the lineage from the files about to be replaced.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("flight_date").parquet(table_path))
+    merged = joined.select(
+        *[F.coalesce(F.col(f"s.last_{name}.v"), F.col(f"c.{name}")).alias(name) if name in rec.UPDATABLE
+          else F.col(f"c.{name}").alias(name) for name in columns],
+        (F.col(f"c.{DELETED}") | F.coalesce(F.col("s.deleted"), F.lit(False))).alias(DELETED))
+    last = spark.read.parquet(f"{table_path}/months").agg(F.max("version")).first()[0]
+    _write_version(merged, table_path, int(last.split("-")[0]) + 1)
 
 
 def updates_stream_merge(spark: SparkSession, source_path: str, schema: StructType,

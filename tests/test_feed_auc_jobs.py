@@ -5,12 +5,14 @@ import math
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from skylag.functions.columns import is_late
-from skylag.operators import evaluate, models, prepare, tuning
+from skylag.operators import evaluate, models, prepare, records, tuning
 from skylag.operators.features import fit_features
 from skylag.plans import jobs
 from skylag.sources import feed, tables
+from skylag.streaming import loaders
 
 
 def line(**fields):
@@ -93,3 +95,49 @@ def test_delay_job(spark, sf0001, tmp_path, kind):
     assert told["parameter", "regParam"] == chosen["reg_param"]
     assert told["metric", "AUC"] == result["metrics"].where("metric = 'AUC'").first().value
     assert told["coefficient", "intercept"] == weights["intercept"]
+
+
+def test_feed_job_reports_both_models(spark, sf0001, tmp_path):
+    points = {"lr_points": [(0.1, 0.0, 5)], "svm_points": [(0.1, None, 5)]}
+    lines = tables.flight_feed_lines(spark, sf0001)
+    result = jobs.feed_delay_job(spark, lines, str(tmp_path), **points)
+    rows = result["metrics"].collect()
+    assert {(r.model, r.metric) for r in rows} == {(m, k) for m in ("lr", "svm") for k in (
+        "AUC", "Accuracy", "Precision", "Recall", "F1 Score")}
+    prepared = prepare.prepare(feed.parse_feed(lines), keep=["file_name", "line_no"])
+    assert {(r.prepared_rows, r.late_rows) for r in rows} == {(prepared.count(), prepared.where("label = 1").count())}
+    written = spark.read.parquet(result.paths["prepared"])
+    same = [c for c in prepare.ANALYSIS_COLUMNS if c != "arr_del15"]
+    assert written.groupBy(*same).agg(F.countDistinct("side").alias("n")).where("n > 1").isEmpty()
+
+
+def test_backtest_ignores_later_months(spark, sf0001, tmp_path):
+    current = records.current_flights(tables.flight_records(spark, sf0001)).where("month <= 4")
+    first = jobs.monthly_backtest_job(spark, current, f"{tmp_path}/a")
+    report = {(r.month_start.month, r.feature_set): r for r in first["report"].collect()}
+    earlier = jobs.monthly_backtest_job(spark, current.where("flight_date < '2018-03-01'"), f"{tmp_path}/b")
+    for row in earlier["report"].collect():
+        match = report[row.month_start.month, row.feature_set]
+        assert row[:5] == match[:5] and math.isclose(row.auc, match.auc, abs_tol=1e-6)
+    assert report[4, "departed"].auc > report[4, "planned"].auc
+    assert spark.read.parquet(first.paths["scored"]).count() == sum(r.test_rows for r in report.values())
+
+
+def test_stopped_upsert_leaves_the_flight_table_whole(spark, sf0001, tmp_path, monkeypatch):
+    current = records.current_flights(tables.flight_records(spark, sf0001))
+    updates, table = tables.flight_updates(spark, sf0001), str(tmp_path / "flights")
+    loaders.init_flight_table(current, table)
+    summary = records.change_summary(updates)
+
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(type(current), "coalesce", stop)  # rows are written, their months are not listed
+        loaders.upsert_changes(spark, summary, table, current.columns)
+    assert loaders.read_flight_table(spark, table, current.columns).exceptAll(current.checkpoint()).isEmpty()
+    for _ in range(2):
+        loaders.upsert_changes(spark, summary, table, current.columns)
+        found = loaders.read_flight_table(spark, table, current.columns)
+        wanted = records.apply_flight_updates(current, updates)
+        assert found.count() == wanted.count() and found.exceptAll(wanted.checkpoint()).isEmpty()
