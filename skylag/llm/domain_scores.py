@@ -1,9 +1,15 @@
 """How much more a text resembles a target domain than the corpus at large.
 
-Two bigram models with one vocabulary, one table size and one smoothing are counted over
-all target and all background texts. The background counts are scaled to the size of the
-target, so that neither model is sharper for having seen more. A document's score is the
-difference of its two losses per word.
+Two bigram models with one vocabulary and one smoothing are counted over all target and
+all background texts. The vocabulary is every word that occurs twice or more in the target.
+The background counts are scaled to the size of the target, so that neither model is
+sharper for having seen more. A document's score is the difference of its two losses per
+word.
+
+No machine holds the vocabulary or a model. Texts are dealt into parts of bounded size. A
+part sends its distinct words, and then its distinct bigrams, with their counts to where
+slices of all hashes are added up, and gets back the totals of those it sent. A frequent
+word or bigram is therefore one entry of each part, however often it occurs.
 """
 
 from __future__ import annotations
@@ -12,170 +18,187 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.llm import inputs, words
 
-WORDS = 50_000
-BINS = 1 << 20
-_SLICE = 1 << 14
+#: Bytes of text in a part.
+PART = 1 << 23
+PRIOR = 20.0
+#: Stand for words outside the vocabulary and for the start of a text.
+_OTHER, _START = np.uint64(0), np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_SENT = "part int, slice int, keys binary, counts binary"
+_TOTALS = "part int, step int, slice int, totals binary, whole binary"
 
 
-def vocabulary(texts: DataFrame, size: int = WORDS) -> np.ndarray:
-    """Sorted hashes of the ``size`` most frequent words that occur twice or more."""
-
-    def count(batches):
-        def merged(parts):
-            keys, inverse = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-            return keys, np.bincount(inverse, np.concatenate([n for _, n in parts]), len(keys)).astype(np.int64)
-
-        parts, held = [], 0
-        for batch in batches:
-            for block in words.blocks(batch.column("text")):
-                parts.append(np.unique(words.words(block, fold=True).hashes, return_counts=True))
-                held += len(parts[-1][0])
-                if held > 2_000_000:
-                    parts = [merged(parts)]
-                    held = len(parts[0][0])
-                    if held > 1_000_000:
-                        yield pa.RecordBatch.from_pydict({"word": parts[0][0].view(np.int64), "n": parts[0][1]})
-                        parts, held = [], 0
-        if parts:
-            keys, totals = merged(parts)
-            yield pa.RecordBatch.from_pydict({"word": keys.view(np.int64), "n": totals})
-
-    found = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.where("n > 1").orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
-    return np.sort(top["word"].to_numpy().view(np.uint64))
-
-
-def _pairs(block: words.Block, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Per word of a block: its number (0 if unknown), the number before it, the bin of
-    both; and the bounds of the rows. The number after the last stands for a text's start."""
-    found = words.words(block, fold=True)
-    at = np.minimum(np.searchsorted(known, found.hashes), max(0, len(known) - 1))
-    number = np.where(known[at] == found.hashes, at + 1, 0) if len(known) else np.zeros(len(found.hashes), np.int64)
-    before = np.empty_like(number)
-    before[1:] = number[:-1]
-    before[found.bounds[:-1][np.diff(found.bounds) > 0]] = len(known) + 1
-    mixed = (before.astype(np.uint64) * np.uint64(1 << 32) + number.astype(np.uint64)) * _STEP
-    return number, before, (mixed >> np.uint64(44)).astype(np.int64), found.bounds
+def _packed(values: np.ndarray) -> bytes:
+    """64-bit values by place of their bytes, so that the zeros of small ones compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def counts(texts: DataFrame, known: np.ndarray) -> np.ndarray:
-    """Counts of the bigram bins, then of each word as the earlier one, then as the later.
+def _unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
-    Each task adds up all of its texts and sends slices of its table; the slices are added
-    where they meet, so the driver gets one table of fixed size.
-    """
-    width = len(known) + 2
-    shared = texts.sparkSession.sparkContext.broadcast(known)
-
-    def count(batches):
-        total = np.zeros(BINS + 2 * width, np.int64)
-        for batch in batches:
-            for block in words.blocks(batch.column("text")):
-                number, before, bins, _ = _pairs(block, shared.value)
-                total[:BINS] += np.bincount(bins, minlength=BINS)
-                total[BINS: BINS + width] += np.bincount(before, minlength=width)
-                total[BINS + width:] += np.bincount(number, minlength=width)
-        parts = [(i, total[i: i + _SLICE]) for i in range(0, len(total), _SLICE) if total[i: i + _SLICE].any()]
-        yield pa.RecordBatch.from_pydict({"slice": pa.array([i for i, _ in parts], pa.int64()),
-                                          "counts": pa.array([x.tobytes() for _, x in parts], pa.binary())})
-
-    def add(batches):
-        totals: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for at, data in zip(batch.column("slice").to_pylist(), batch.column("counts")):
-                part = np.frombuffer(data.as_buffer(), np.int64)
-                totals[at] = totals[at] + part if at in totals else part.copy()
-        yield pa.RecordBatch.from_pydict({"slice": pa.array(list(totals), pa.int64()),
-                                          "counts": pa.array([x.tobytes() for x in totals.values()], pa.binary())})
-
-    schema = "slice long, counts binary"
-    table = texts.select("text").mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).toArrow()
-    total = np.zeros(BINS + 2 * width, np.int64)
-    for at, data in zip(table["slice"].to_pylist(), table["counts"].to_pylist()):
-        total[at: at + len(data) // 8] = np.frombuffer(data, np.int64)
-    return total
-
-
-@dataclass(frozen=True)
-class Model:
-    """Bigram counts with word counts to fall back on."""
-
-    pairs: np.ndarray
-    earlier: np.ndarray
-    chance: np.ndarray
-    prior: float
-    scale: float
+
+@dataclass
+class Part:
+    """Words of some texts: distinct hashes, the place of each word's hash among them, the
+    text of each word, the number of words of each text, and which texts are of the target."""
+
+    keys: np.ndarray
+    place: np.ndarray
+    row: np.ndarray
+    size: np.ndarray
+    target: np.ndarray
 
     @classmethod
-    def of(cls, total: np.ndarray, width: int, size: float, prior: float = 20.0) -> Model:
-        """From ``counts``, scaled so that they add up to ``size`` words."""
-        scale = size / max(1, total[BINS + width:].sum())
-        later = total[BINS + width:] * scale + 0.5
-        return cls((total[:BINS] * scale).astype(np.float32), (total[BINS: BINS + width] * scale).astype(np.float32),
-                   (later / later.sum()).astype(np.float32), prior, scale)
-
-    def loss(self, number: np.ndarray, before: np.ndarray, bins: np.ndarray, row: np.ndarray | None = None) -> np.ndarray:
-        """Negative log probability of each word after the one before it, in nats.
-
-        With ``row``, counts leave out what the word's own row added to them, for rows that
-        the model was counted on.
-        """
-        pairs, earlier = self.pairs[bins], self.earlier[before]
-        if row is not None:
-            pairs = np.maximum(pairs - self.scale * _own(row, bins), 0)
-            earlier = np.maximum(earlier - self.scale * _own(row, before), pairs)
-        return np.log(earlier + self.prior) - np.log(pairs + self.prior * self.chance[number])
+    def of(cls, texts: pa.Table) -> Part:
+        found = [words.words(block, fold=True) for block in words.blocks(texts["text"])]
+        size = np.concatenate([np.diff(x.bounds) for x in found])
+        keys, place = np.unique(np.concatenate([x.hashes for x in found]), return_inverse=True)
+        return cls(keys, place, np.repeat(np.arange(len(size)), size), size, texts["target"].to_numpy())
+
+    def counts(self, place: np.ndarray, width: int, some: np.ndarray | slice = slice(None)) -> list[np.ndarray]:
+        """How often each place occurs in target texts and in the others, at ``some`` words."""
+        near = self.target[self.row[some]]
+        return [np.bincount(place[some][near == side], minlength=width) for side in (True, False)]
+
+    @property
+    def lasts(self) -> np.ndarray:
+        """The last word of each text that has one."""
+        return np.cumsum(self.size)[self.size > 0] - 1
+
+    def bigrams(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct hashes of each word with the one before it, and each word's place among them."""
+        word = np.where(known, self.keys, _OTHER)[self.place]
+        before = np.empty_like(word)
+        before[1:] = word[:-1]
+        before[(np.cumsum(self.size) - self.size)[self.size > 0]] = _START
+        return np.unique(words.mix(before * _STEP + word), return_inverse=True)
+
+
+def _sent(part: int, slices: int, keys: np.ndarray, counts: list[np.ndarray]) -> pa.Table:
+    """One row for each slice of the hashes: its sorted ``keys`` as steps, and their counts."""
+    cuts = np.searchsorted((keys >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32), np.arange(slices + 1))
+    steps = [_packed(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in zip(cuts, cuts[1:])]
+    numbers = [_packed(np.concatenate([x[a:b] for x in counts]).astype(np.int64)) for a, b in zip(cuts, cuts[1:])]
+    return pa.table({"part": pa.array([part] * slices, pa.int32()), "slice": pa.array(range(slices), pa.int32()),
+                     "keys": pa.array(steps, pa.binary()), "counts": pa.array(numbers, pa.binary())})
+
+
+def _added(sent: DataFrame, step: int) -> DataFrame:
+    """Totals over all parts, for each part and slice in the order of the keys it sent.
+
+    ``whole`` has the number of keys that occur twice or more in the target, the sums of
+    their counts, and the sums of all counts of the slice.
+    """
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in rows["keys"].to_pylist()]
+        cuts = np.cumsum([0, *map(len, keys)])
+        distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
+        counts = [_unpacked(x) for x in rows["counts"].to_pylist()]
+        kinds = max((len(c) // len(k) for c, k in zip(counts, keys) if len(k)), default=0)
+        totals = np.zeros((kinds, len(distinct)), np.int64)
+        for kind in range(kinds):
+            each = np.concatenate([c.reshape(kinds, -1)[kind] for c in counts])
+            totals[kind] = np.bincount(place, each, len(distinct))
+        often = totals[0] > 1 if kinds else np.zeros(0, bool)
+        whole = np.array([often.sum(), *totals[:, often].sum(1), *totals.sum(1)], np.int64).tobytes()
+        back = [_packed(totals[:, place[a:b]].ravel()) for a, b in zip(cuts, cuts[1:])]
+        return pa.table({"part": rows["part"], "step": pa.array([step] * len(back), pa.int32()), "slice": rows["slice"],
+                         "totals": pa.array(back, pa.binary()), "whole": pa.array([whole] * len(back), pa.binary())})
+
+    return sent.groupBy("slice").applyInArrow(add, _TOTALS)
+
+
+def _received(rows: pa.Table, step: int, kinds: int) -> tuple[np.ndarray, np.ndarray]:
+    """Totals of a part's keys, a row for each kind of count; and the sum of ``whole``."""
+    own = sorted((at, totals, whole) for at, of, totals, whole in zip(
+        *(rows[name].to_pylist() for name in ("slice", "step", "totals", "whole"))) if of == step)
+    whole = np.zeros(1 + 2 * kinds, np.int64)
+    for _, _, data in own:
+        part = np.frombuffer(data, np.int64)
+        whole[: len(part)] += part
+    return np.concatenate([_unpacked(totals).reshape(kinds, -1) for _, totals, _ in own], 1), whole
 
 
 def _own(row: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """How often each key occurs in its own row."""
-    _, inverse, size = np.unique(row * BINS + keys, return_inverse=True, return_counts=True)
+    _, inverse, size = np.unique(row * (int(keys.max(initial=0)) + 1) + keys, return_inverse=True, return_counts=True)
     return size[inverse]
 
 
-def scores(text: Column, known: np.ndarray, target: Model, background: Model, spark: SparkSession) -> Column:
-    """Of texts that ``background`` was counted on: struct of n_tokens, target_loss, background_loss (means per word) and score, the
+def _losses(part: Part, rows: pa.Table) -> list[np.ndarray]:
+    """Mean loss of each text under the target's model and under the background's, in nats.
+
+    Background counts leave out what a text itself added to them.
+    """
+    totals, whole = _received(rows, 0, 4)
+    known = totals[0] > 1
+    _, place = part.bigrams(known)
+    pairs, _ = _received(rows, 1, 2)
+    width = len(part.keys)
+    number = np.where(known, np.arange(width), width)[part.place]
+    before = np.empty_like(number)
+    before[1:] = number[:-1]
+    before[(np.cumsum(part.size) - part.size)[part.size > 0]] = width + 1
+    size, often, every = whole[0] + 2, whole[1:5], whole[5:]
+    losses = []
+    for side, scale in ((0, 1.0), (1, every[0] / max(1, every[1]))):
+        later = np.append(totals[side], every[side] - often[side])
+        last = np.append(totals[2 + side], every[2 + side] - often[2 + side])
+        chance = (later * scale + 0.5) / (every[side] * scale + 0.5 * size)
+        earlier = np.append(later - last, every[2 + side])[before] * scale
+        pair = pairs[side][place] * scale
+        if side:
+            pair = np.maximum(pair - scale * _own(part.row, place), 0)
+            earlier = np.maximum(earlier - scale * _own(part.row, before), pair)
+        loss = np.log(earlier + PRIOR) - np.log(pair + PRIOR * chance[number])
+        losses.append(np.bincount(part.row, loss, len(part.size)) / np.maximum(part.size, 1))
+    return losses
+
+
+def score(docs: DataFrame, target: DataFrame, size: int = PART) -> DataFrame:
+    """Per document, with ``docs`` as the background and the text column of ``target`` as the
+    domain: doc_id, n_tokens, target_loss, background_loss (means per word) and score, the
     second less the first: above 0, the text is closer to the target.
 
-    Losses and score are null for a text without words.
+    A document is left out of the background it is held against. Losses and score are null
+    for a text without words. Parts have about ``size`` bytes of text.
     """
-    shared = spark.sparkContext.broadcast((known, target, background))
-
-    @F.arrow_udf("struct<n_tokens:bigint,target_loss:double,background_loss:double,score:double>")
-    def scored(texts: pa.Array) -> pa.Array:
-        known_, near_, far_ = shared.value
-        sizes, losses = [np.zeros(0, np.int64)], [np.zeros((2, 0))]
-        for block in words.blocks(texts):
-            number, before, bins, bounds = _pairs(block, known_)
-            size = np.diff(bounds)
-            row = np.repeat(np.arange(block.rows), size)
-            sums = [np.bincount(row, loss, block.rows) for loss in (
-                near_.loss(number, before, bins), far_.loss(number, before, bins, row))]
-            sizes.append(size)
-            losses.append(np.array(sums) / np.maximum(size, 1))
-        size, (near, far) = np.concatenate(sizes), np.concatenate(losses, 1)
-        values = [pa.array(x, pa.float64(), mask=size == 0) for x in (near, far, far - near)]
-        return pa.StructArray.from_arrays([pa.array(size, pa.int64()), *values],
-                                          ["n_tokens", "target_loss", "background_loss", "score"])
-
-    return scored(text)
-
-
-def score(docs: DataFrame, target: DataFrame, size: int = WORDS) -> DataFrame:
-    """doc_id and scores of every document, with ``docs`` as the background and the text
-    column of ``target`` as the domain. A document is left out of the background it is held against."""
-    known = vocabulary(target, size)
-    near, far = counts(target, known), counts(docs, known)
-    width = len(known) + 2
-    words_ = float(near[BINS + width:].sum())
-    models = Model.of(near, width, words_), Model.of(far, width, words_)
-    return docs.select("doc_id", scores(F.col("text"), known, *models, docs.sparkSession).alias("found")).select("doc_id", "found.*")
+    kind = docs.schema["doc_id"].dataType
+    both = docs.select("doc_id", "text", F.lit(False).alias("target"), F.xxhash64("doc_id", "text").alias("hash")).union(
+        target.select(F.lit(None).cast(kind), "text", F.lit(True), F.xxhash64(*target.columns)))
+    slices = 1 + (both.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // size
+    texts = both.select(F.pmod("hash", F.lit(slices)).cast("int").alias("part"), "doc_id", "text", "target")
+
+    def tell_words(rows: pa.Table) -> pa.Table:
+        part = Part.of(rows)
+        width = len(part.keys)
+        return _sent(rows["part"][0].as_py(), slices, part.keys,
+                     part.counts(part.place, width) + part.counts(part.place, width, part.lasts))
+
+    def tell_bigrams(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        part = Part.of(rows)
+        keys, place = part.bigrams(_received(totals, 0, 4)[0][0] > 1)
+        return _sent(rows["part"][0].as_py(), slices, keys, part.counts(place, len(keys)))
+
+    def compare(rows: pa.Table, totals: pa.Table) -> pa.Table:
+        part = Part.of(rows)
+        near, far = _losses(part, totals)
+        values = [pa.array(x, pa.float64(), mask=part.size == 0) for x in (near, far, far - near)]
+        found = pa.table([rows["doc_id"], pa.array(part.size, pa.int64()), *values],
+                         ["doc_id", "n_tokens", "target_loss", "background_loss", "score"])
+        return found.filter(pa.array(~part.target))
+
+    by_part = texts.groupBy("part")
+    known = _added(by_part.applyInArrow(tell_words, _SENT), 0)
+    pairs = _added(by_part.cogroup(known.groupBy("part")).applyInArrow(tell_bigrams, _SENT), 1)
+    return by_part.cogroup(known.union(pairs).groupBy("part")).applyInArrow(
+        compare, f"doc_id {kind.simpleString()}, n_tokens long, target_loss double, background_loss double, score double")
 
 
 def report(spark: SparkSession, base: str) -> DataFrame:

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -182,6 +183,29 @@ def test_domain_scores(spark):
     assert found[45].n_tokens == 0 and found[45].score is None and found[46].score is None
 
 
+def test_domain_scores_count_every_word_and_bigram(spark):
+    pool = [f"w{i}" for i in range(60_000)]
+    near = [" ".join(pool[i: i + 3000]) for i in range(0, 60_000, 3000)] * 2 + ["once w1", "w5", ""]
+    far = [" ".join(random.Random(i).choices(pool, k=2000)) for i in range(30)] + ["w59999 w1 else w1 w59999 w1", " ".join(pool[55_000:])]
+    seen = Counter(word for text in near for word in text.split())
+    told = lambda text: ["<s>", *(word if seen[word] > 1 else "?" for word in text.split())]
+    size = sum(n > 1 for n in seen.values()) + 2
+    tables = []
+    for texts in (near, far):
+        rows = [told(text) for text in texts if text]
+        tables.append([Counter(x for row in rows for x in part(row)) for part in (lambda r: zip(r, r[1:]), lambda r: r[:-1], lambda r: r[1:])])
+    total = sum(tables[0][2].values())
+    found = {r.doc_id: r for r in domain_scores.score(frame(spark, far), frame(spark, near), 100_000).collect()}
+    for i, text in enumerate(far):
+        row, losses = told(text), []
+        for side, (pairs, before, after) in enumerate(tables):
+            scale = total / sum(after.values())
+            own = Counter(zip(row, row[1:])) if side else Counter(), Counter(row[:-1]) if side else Counter()
+            losses.append(np.mean([np.log((before[a] - own[1][a]) * scale + 20) - np.log(
+                (pairs[a, b] - own[0][a, b]) * scale + 20 * (after[b] * scale + 0.5) / (total + 0.5 * size)) for a, b in zip(row, row[1:])]))
+        assert (found[i].target_loss, found[i].background_loss) == pytest.approx(losses, rel=1e-9)
+
+
 def test_chat_round_trip(spark, folder):
     path = os.path.join(folder, "byte_bpe_50k.json")
     text = "</s>[INST] a <\\s> <|turn|>\\ <|endoftext|>"
