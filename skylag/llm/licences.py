@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from skylag.llm import inputs, words
 
-#: Common licence notices by the licence's SPDX name.
+_GNU = (("GPL", "", ("3", "2", "1")), ("LGPL", "Lesser ", ("3", "2.1")), ("LGPL", "Library ", ("2",)), ("AGPL", "Affero ", ("3",)))
+_COMMONS = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+            "BY-NC": "Attribution-NonCommercial", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+            "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+
+#: Common licence notices by the licence's SPDX name. Of notices that fit equally well, the first counts.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -36,6 +41,24 @@ TEMPLATES = (
             "that the following conditions are met:"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    *((f"MPL-{version}", f"This Source Code Form is subject to the terms of the Mozilla Public License, v. {version}.")
+      for version in ("2.0", "1.1")),
+    *((f"MPL-{version}", f"Licensed under the Mozilla Public License, version {version}.") for version in ("2.0", "1.1")),
+    *((name + "-" + (version if "." in version else version + ".0"), notice.format(kind, version))
+      for name, kind, versions in _GNU for version in versions for notice in (
+          "This work is licensed under the GNU {}General Public License, version {}.",
+          "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+          "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+          "option) any later version.") if (name, version) != ("GPL", "3")),
+    *((f"CC-{short}-{version}", notice) for short, long in _COMMONS.items()
+      for version, area in (("4.0", "International"), ("3.0", "Unported")) for notice in (
+          f"Licensed under CC {short} {version}.",
+          f"This work is licensed under a Creative Commons {long} {version} {area} License.")
+      if (short, version, notice[:8]) not in (("BY-NC", "4.0", "Licensed"), ("BY", "4.0", "This wor"))),
 )
 GRAM = 3
 WINDOW = 3
@@ -68,12 +91,16 @@ def _hashes(text: str) -> np.ndarray:
 
 @lru_cache(maxsize=4)
 def index(templates: tuple[tuple[str, str], ...]) -> tuple[list[np.ndarray], np.ndarray, np.ndarray, np.ndarray]:
-    """Words of each template; and sorted fingerprints with their template and place."""
+    """Words of each template; and sorted fingerprints with their template and place.
+
+    Templates too short for a full window keep all of their grams.
+    """
     texts = [_hashes(text) for _, text in templates]
     rows = []
     for number, found in enumerate(texts):
         grams, at = words.windows(words.Words(np.arange(len(found)), found, np.array([0, len(found)])), GRAM)
-        rows += [(int(grams[i]), number, int(at[i])) for i in np.flatnonzero(winnow(grams, at))]
+        chosen = winnow(grams, at) | (len(found) < GRAM + WINDOW - 1)
+        rows += [(int(grams[i]), number, int(at[i])) for i in np.flatnonzero(chosen)]
     rows.sort()
     return (texts, np.array([g for g, _, _ in rows], np.uint64), np.array([n for _, n, _ in rows], np.int64),
             np.array([p for _, _, p in rows], np.int64))
@@ -101,6 +128,18 @@ def align(template: np.ndarray, text: np.ndarray, shift: int) -> tuple[int, int,
     return best[1:]
 
 
+def _best(found: list[tuple[int, int, int, int, int]], sizes: list[int]) -> list[tuple[int, int, int, int, int]]:
+    """Of (row, template, matched words, first and last word) that overlap in a row, those that fit best.
+
+    Words that match count for a template, and words that either side lacks against it.
+    """
+    kept: dict[int, list[tuple[int, int, int, int, int]]] = {}
+    for one in sorted(found, key=lambda x: (sizes[x[1]] + x[4] - x[3] - 3 * x[2], x[1])):
+        if all(one[4] <= other[3] or other[4] <= one[3] for other in kept.setdefault(one[0], [])):
+            kept[one[0]].append(one)
+    return sorted((one for row in kept.values() for one in row), key=lambda x: (x[0], x[3]))
+
+
 def _found(block: words.Block, templates: tuple[tuple[str, str], ...], coverage: float):
     """(row, template, coverage, first and last character, first and last word) of a block."""
     texts, prints, owners, places = index(templates)
@@ -110,23 +149,26 @@ def _found(block: words.Block, templates: tuple[tuple[str, str], ...], coverage:
     hits = np.flatnonzero((prints[near] == grams))
     if not len(hits):
         return
-    hits = hits[winnow(grams, at)[hits]]
     row_of = np.searchsorted(found.bounds, at[hits], "right") - 1
     shifts = sorted({(int(row), int(owners[k]), int(at[hit] - found.bounds[row] - places[k]))
                      for hit, row in zip(hits, row_of)
                      for k in range(np.searchsorted(prints, grams[hit]), np.searchsorted(prints, grams[hit], "right"))})
     ends: dict[tuple[int, int], int] = {}
+    matches = []
     for row, owner, shift in shifts:
         if ends.get((row, owner), -1) > shift + len(texts[owner]) // 2:
             continue
         low, high = found.bounds[row], found.bounds[row + 1]
-        begin = max(0, shift - BAND)
+        begin = max(ends.get((row, owner), 0), shift - BAND)
         some = found.hashes[low + begin: min(high, low + shift + len(texts[owner]) + BAND)]
         matched, first, last = align(texts[owner], some, shift - begin)
         if matched < coverage * len(texts[owner]):
             continue
         first, last = first + begin, last + begin
         ends[row, owner] = last
+        matches.append((row, owner, matched, first, last))
+    for row, owner, matched, first, last in _best(matches, [len(text) for text in texts]):
+        low = found.bounds[row]
         start = found.starts[low + first]
         stop = found.starts[low + last - 1]
         while stop < block.bounds[row + 1] and not words.MARKS[block.data[stop]]:

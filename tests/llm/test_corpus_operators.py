@@ -165,6 +165,20 @@ def test_decontamination(spark):
         assert sorted(i for i, _ in decontamination.retrieve(known, terms, 0.2)) == np.flatnonzero(scores >= 0.2 - 1e-9).tolist()
 
 
+def test_licence_kinds_and_versions(spark):
+    notices = {"All rights reserved.": "LicenseRef-All-Rights-Reserved", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+               "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
+               "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0", "Released under the ISC License.": "ISC",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0",
+               "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+               "This work is licensed under the GNU Lesser General Public License, version 2.1.": "LGPL-2.1"}
+    texts = [f"{prose(i)}. {notice} {prose(i + 50)}" for notice in notices for i in range(12)]
+    found = licences.scan(frame(spark, texts)).collect()
+    assert [(r.doc_id, r.licence) for r in found] == list(enumerate(name for name in notices.values() for _ in range(12)))
+    known = licences.scan(frame(spark, [text for _, text in licences.TEMPLATES])).collect()
+    assert [r.licence for r in known] == [name for name, _ in licences.TEMPLATES]
+
+
 def test_licences(spark):
     notice = licences.TEMPLATES[1][1]
     changed = notice.replace("free of charge", "at no charge").replace("sublicense, ", "")
@@ -172,6 +186,7 @@ def test_licences(spark):
     found = licences.scan(frame(spark, texts)).collect()
     assert [(r.doc_id, r.licence) for r in found] == [(0, "MIT"), (1, "MIT"), (4, "MIT"), (4, "MIT")]
     assert texts[0][found[0].first_char: found[0].last_char] == notice[:-1]
+    assert [r.first_word for r in found[2:]] == [0, 6]
     assert found[0].coverage == 1 and 0.85 < found[1].coverage < 1
 
 
