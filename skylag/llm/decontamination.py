@@ -62,6 +62,11 @@ def split_item(text: str, least: int = 5) -> tuple[str, str]:
     return text, ""
 
 
+def folded(text: Column) -> Column:
+    """``text`` in capitals of any script, which a text and its upper-cased copy share."""
+    return F.upper(text)
+
+
 def _hashes(texts: list[str]) -> list[np.ndarray]:
     return [found.hashes[found.bounds[i]: found.bounds[i + 1]]
             for block in words.blocks(pa.array(texts, pa.string())) for found in [words.words(block, fold=True)]
@@ -203,9 +208,9 @@ def known_items(items: DataFrame, most_items: int = 200_000) -> Index:
     and search for each part. Items without an id are left out; null texts are empty.
     """
     if "question" in items.columns:
-        rows = items.select("item_id", F.coalesce("question", F.lit("")), F.coalesce("answer", F.lit("")))
+        rows = items.select("item_id", *(folded(F.coalesce(name, F.lit(""))) for name in ("question", "answer")))
     else:
-        rows = items.select("item_id", F.coalesce("text", F.lit("")))
+        rows = items.select("item_id", folded(F.coalesce("text", F.lit(""))))
     told = [tuple(row) for row in rows.where("item_id is not null").distinct().limit(most_items + 1).collect()]
     if len(told) > most_items:
         raise ValueError(f"more than {most_items} items; split them")
@@ -240,7 +245,7 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD, overl
                  *(pa.array(c, pa.float64()) for c in columns[2:5]), *(pa.array(c, pa.int64()) for c in columns[5:])],
                 ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word", "last_word"])
 
-    return docs.select("doc_id", "text").mapInArrow(search, _SCHEMA)
+    return docs.select("doc_id", folded(F.col("text")).alias("text")).mapInArrow(search, _SCHEMA)
 
 
 def leaked(text: Column, items: DataFrame, threshold: float = THRESHOLD, overlap: float = OVERLAP) -> Column:
@@ -252,7 +257,7 @@ def leaked(text: Column, items: DataFrame, threshold: float = THRESHOLD, overlap
         rows = [row for row, *_ in _search(shared.value, texts, threshold, overlap)]
         return pa.array(np.bincount(np.array(rows, int), minlength=len(texts)), pa.int32())
 
-    return counted(text)
+    return counted(folded(text))
 
 
 def report(spark: SparkSession, base: str) -> DataFrame:

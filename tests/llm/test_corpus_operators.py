@@ -165,6 +165,14 @@ def test_decontamination(spark):
         assert sorted(i for i, _ in decontamination.retrieve(known, terms, 0.2)) == np.flatnonzero(scores >= 0.2 - 1e-9).tolist()
 
 
+def test_decontamination_ignores_case_in_every_script(spark):
+    item = "où était l'élève préféré à l'été dernier? größte straße südöstlich über überall λόγος здесь"
+    docs = frame(spark, [f"{prose(8, 200)} {item.upper()} {prose(9)}", prose(7)])
+    items = spark.createDataFrame([(1, item), (2, prose(5, 20))], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.score) for r in decontamination.leaks(docs, items).collect()] == [(0, 1, pytest.approx(1))]
+    assert [r[0] for r in docs.select(decontamination.leaked(F.col("text"), items)).collect()] == [1, 0]
+
+
 def test_licence_kinds_and_versions(spark):
     notices = {"All rights reserved.": "LicenseRef-All-Rights-Reserved", "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
                "Licensed under CC BY-NC 4.0.": "CC-BY-NC-4.0", "Licensed under CC BY 4.0.": "CC-BY-4.0",
