@@ -35,15 +35,21 @@ class Model:
 
 
 def _trigrams(block: words.Block) -> np.ndarray:
-    """Bin of the trigram at each byte; 0 where it is blank or runs over the row's end."""
+    """Bin of the trigram at each byte; 0 where it is blank or runs over the row's end.
+
+    A row of one or two bytes has one trigram, filled up with blanks.
+    """
     data = np.full(len(block.data) + 2, 32, np.uint32)
     data[:-2] = _PLAIN[block.data]
     code = (data[:-2] << 16) | (data[1:-1] << 8) | data[2:]
+    size = np.diff(block.bounds)
+    for length, blanks in ((1, 0x2020), (2, 0x20)):
+        first = block.bounds[:-1][size == length]
+        code[first] = code[first] >> (8 * (3 - length)) << (8 * (3 - length)) | blanks
     bins = ((code * np.uint32(0x9E3779B1)) >> np.uint32(16)) % np.uint32(BINS - 1) + 1
     bins[code == 0x202020] = 0
-    ends = block.bounds[1:][np.diff(block.bounds) > 0]
-    bins[ends - 1] = 0
-    bins[np.maximum(ends - 2, 0)] = 0
+    bins[block.bounds[1:][size > 1] - 1] = 0
+    bins[block.bounds[1:][size > 2] - 2] = 0
     return bins
 
 

@@ -97,6 +97,14 @@ def test_language_mixtures(spark):
     assert language.fit(docs.limit(0)).languages == ()
 
 
+def test_language_of_one_letter(spark):
+    rows = [(i, letters * 20, lang) for i, (lang, letters) in enumerate([("aa", "a b. "), ("bb", "n o. ")] * 12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    short = spark.createDataFrame([("A.",), ("n",), ("o",), ("b",), ("",), ("1",), ("?!",)], "text string").coalesce(1)
+    found = [r[0] for r in short.select(language.identify(F.col("text"), language.learned(docs)).lang).collect()]
+    assert "und" not in found[:4] and found[4:] == ["und"] * 3
+
+
 def test_quality_counts_and_rules(spark):
     text = "a b c d e x a b c d e\nsame line\n#$ same\nsame line\n\né"
     row = spark.createDataFrame([(text,), (None,)], "text string").select(quality.statistics(F.col("text")).alias("s")).select("s.*").collect()
