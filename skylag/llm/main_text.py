@@ -24,6 +24,8 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head script style template noscript title svg math iframe object select textarea button canvas".split())
+#: Elements that may stand in a page's head; anything else ends a head that has no end tag.
+IN_HEAD = frozenset("html head base link meta noscript script style template title".split())
 #: Tags and words of class, id and role attributes that speak against content, and for it.
 AGAINST = frozenset("""ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
     comments consent cookie cookies copyright dialog discussion disqus feedback footer form gdpr header login masthead menu
@@ -70,7 +72,12 @@ class _Page(HTMLParser):
         against, favour = bool(told & AGAINST), bool(told & FOR)
         return above if against == favour else -1 if against or above < 0 else 1
 
+    def _in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
+        if tag == "body" or self._in_head() and tag not in IN_HEAD:
+            self.handle_endtag("head")
         if tag in BLOCKS:
             self._close_block()
             if self.open and self.open[-1][0] == "p" or tag == "li" and self.open and self.open[-1][0] == "li":
@@ -96,6 +103,8 @@ class _Page(HTMLParser):
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._in_head() and data.strip():
+            self.handle_endtag("head")
         if not self.hidden:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0

@@ -262,6 +262,13 @@ def test_main_text():
     assert main_text.main_text(plain).count("\n") == 2
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "<span>", ""])
+def test_main_text_after_open_head(start):
+    said = "A long sentence with many words in it. " * 5
+    page = f"<html><head><meta charset=utf-8><title>Name</title><style>p {{}}</style>\n{start}{said}"
+    assert main_text.main_text(page) == said.strip()
+
+
 def test_pipeline_on_odd_rows(spark, folder, tmp_path):
     texts = [*ODD, None, *[prose(i).capitalize() for i in range(20)], prose(3).capitalize()]
     frame(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
