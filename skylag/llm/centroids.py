@@ -89,7 +89,8 @@ def _nearest(batches: Iterator[pa.RecordBatch], centroids: Centroids) -> Iterato
     centres = np.array(centroids, np.int64)
     for batch in batches:
         for ids, known, codes in zip(batch.column("ids"), batch.column("known"), batch.column("codes")):
-            known = [np.frombuffer(x.as_py(), "<i4").reshape(-1, min(BLOCK, centres.shape[1])).astype(np.int64) for x in known]
+            known = [np.frombuffer(x.as_py(), "<i4").reshape(-1, min(BLOCK, centres.shape[1] - BLOCK * b)).astype(np.int64)
+                     for b, x in enumerate(known)]
             codes = [np.frombuffer(x.as_py(), "<u2") for x in codes]
             tables = [sum((part[:, j, None] - centres[:, BLOCK * b + j]) ** 2 for j in range(part.shape[1]))
                       for b, part in enumerate(known)]
