@@ -2,8 +2,8 @@
 
 A merge can change earlier tokens only through a chain of merges of rising rank. The
 longest such chain gives the lookahead after which a token can no longer change: the
-encoder keeps the last token of each recent prefix, emits tokens once they are that far
-behind, and forgets them. Decoding is a state machine from token ids to text.
+encoder emits tokens once they are that far behind, and forgets them. Decoding is a state
+machine from token ids to text.
 """
 
 from __future__ import annotations
@@ -12,22 +12,28 @@ import codecs
 import hashlib
 import json
 import unicodedata
+from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from skylag.llm import inputs
+from skylag.llm import inputs, words
 
 #: White space as the split patterns of tokenizer files understand it.
 BLANK = "\t-\r \x85\xa0  -     　"
 #: The split pattern of byte-level files that name none.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = float("inf")
+#: Symbols or chunks handled at a time, and the longest chunk whose ids are remembered.
+PART, REMEMBERED = 1024, 64
 
 
 def byte_symbols() -> list[str]:
@@ -50,7 +56,7 @@ class Merges:
         self.parts = {a + b: (a, b) for a, b in merges}
         self.lookahead = self._lookahead(merges)
         self.longest = max([1, *(self._size(a + b) for a, b in merges)])
-        self._fits: dict[tuple[str, str], bool] = {}
+        self.known_fits: dict[tuple[str, str], bool] = {}
         self._edges: tuple[dict, dict] = {}, {}
         self._whole: dict[str, bool] = {}
         #: Tokens that the merges build, and the longest of them by their first three symbols.
@@ -93,11 +99,11 @@ class Merges:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether no merge joins the two tokens while they are built side by side."""
-        known = self._fits.get((left, right))
+        known = self.known_fits.get((left, right))
         if known is None:
-            if len(self._fits) > 400_000:
-                self._fits.clear()
-            known = self._fits[left, right] = self._apart(left, right)
+            if len(self.known_fits) > 100_000:
+                self.known_fits.clear()
+            known = self.known_fits[left, right] = self._apart(left, right)
         return known
 
     def _apart(self, left: str, right: str) -> bool:
@@ -140,81 +146,58 @@ class Merges:
         return True
 
 
-    def short(self, text: str) -> list[str]:
-        """Tokens of a run that is known whole, by forward search.
+class Run:
+    """Encodes one run of symbols that arrives in parts.
 
-        Only one sequence of tokens fits pairwise, so the longest fitting token is taken
-        and given up if the search ends; a place given up once never fits again.
-        """
-        tokens, upto, known, total = self.tokens, self.upto, self._fits, len(text)
-        path: list[tuple[int, str, int]] = []
-        dead: set[int] = set()
-        at, before, size = 0, "", min(upto.get(text[:3]) or 2, total)
-        while at < total:
+    Only one sequence of tokens covers a text so that all neighbours fit, so the longest
+    fitting token is taken and given up if the search ends; a place given up once never fits
+    again. What is taken so far is the encoding of the text up to there, so tokens that lie
+    the lookahead or more behind are final: they are passed on and forgotten.
+    """
+
+    def __init__(self, merges: Merges) -> None:
+        self.merges = merges
+        self.text = ""
+        #: The tokens taken: where each begins, the token before it, and its size.
+        self.path: list[tuple[int, str, int]] = []
+        self.dead: set[int] = set()
+        self.at, self.before = 0, ""
+
+    def add(self, symbols: str, end: bool = False) -> list[str]:
+        """Tokens that no later symbol can change; with ``end``, all that remain."""
+        merges, path, dead = self.merges, self.path, self.dead
+        tokens, upto, known = merges.tokens, merges.upto.get, merges.known_fits.get
+        text = self.text = self.text + symbols if self.text else symbols
+        at, before, total = self.at, self.before, len(text)
+        stop = total if end else total - merges.longest
+        size = min(upto(text[at: at + 3], 2), total - at)
+        while at < stop:
             while size:
-                end = at + size
-                token = text[at:end] if end < total else text[at:] + self.suffix
-                if token in tokens and end not in dead:
-                    fit = known.get((before, token)) if before else True
-                    if fit or fit is None and self.fits(before, token):
+                after = at + size
+                token = text[at:after] if after < total or not end else text[at:] + merges.suffix
+                if token in tokens and after not in dead:
+                    fit = known((before, token)) if before else True
+                    if fit or fit is None and merges.fits(before, token):
                         path.append((at, before, size))
-                        at, before = end, token
-                        size = min(upto.get(text[at: at + 3]) or 2, total - at)
+                        at, before = after, token
+                        size = min(upto(text[at: at + 3], 2), total - at)
                         break
                 size -= 1
             else:
                 dead.add(at)
                 at, before, size = path.pop()
                 size -= 1
-        return [token for _, token, _ in path[1:]] + [before]
-
-
-class Run:
-    """Encodes one run of symbols that arrives in parts."""
-
-    def __init__(self, merges: Merges) -> None:
-        self.merges = merges
-        self.text = ""
-        self.last: list[str | None] = [None]
-
-    def add(self, symbols: str, end: bool = False) -> list[str]:
-        """Tokens that no later symbol can change; with ``end``, all that remain."""
-        merges, last = self.merges, self.last
-        room = 2 * merges.lookahead + merges.longest
-        out: list[str] = []
-        done = 0
-        while done < len(symbols):
-            part = symbols[done: done + 1024]
-            done += len(part)
-            text = self.text = self.text + part
-            final = len(text) if end and done == len(symbols) else -1
-            for j in range(len(last), len(text) + 1):
-                suffix = merges.suffix if j == final else ""
-                for start in range(max(0, j - merges.longest), j):
-                    token = text[start:j] + suffix
-                    if token in merges.tokens:
-                        before = last[start]
-                        if before is None and not start or before is not None and merges.fits(before, token):
-                            last.append(token)
-                            break
-                else:
-                    last.append(None)
-            if final < 0 and len(text) > room:
-                out += self._emit(len(text) - merges.lookahead - merges.longest)
-                last = self.last
-        return out + self._emit(len(self.text)) if end else out
-
-    def _emit(self, upto: int) -> list[str]:
-        """Take out the tokens that end at ``upto`` or before."""
-        at, path = len(self.text), []
-        while at > 0 and (token := self.last[at]) is not None:
-            if at <= upto:
-                path.append((at, token))
-            at -= self.merges._size(token)
-        if path:
-            cut = path[0][0]
-            self.text, self.last = self.text[cut:], self.last[cut:]
-        return [token for _, token in reversed(path)]
+        if end:
+            return [token for _, token, _ in path[1:]] + [before] if path else []
+        final = bisect_right(path, at - merges.lookahead, key=itemgetter(0)) - 1
+        if final > 0:
+            cut = path[final][0]
+            found = [token for _, token, _ in path[1: final + 1]]
+            self.path = [(start - cut, token, size) for start, token, size in path[final:]]
+            self.dead = {place - cut for place in dead if place >= cut}
+            self.text, at = text[cut:], at - cut
+        self.at, self.before = at, before
+        return found if final > 0 else []
 
 
 class Codec:
@@ -224,7 +207,7 @@ class Codec:
     without lower case, NFC, word-end suffixes and a byte-level decoder.
     """
 
-    CACHE = 200_000
+    CACHE = 100_000
 
     def __init__(self, path: str) -> None:
         with open(path, encoding="utf-8") as file:
@@ -253,78 +236,105 @@ class Codec:
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
 
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        return self._keep(chunk, self.older.get(chunk) or self._encode(chunk))
+    def _transduced(self, piece: str) -> Iterator[list[int]]:
+        """Ids of one piece, each part as soon as nothing to its right can change it."""
+        run = Run(self.merges)
+        for at in range(0, len(piece), PART):
+            symbols = piece[at: at + PART].encode().decode("latin-1").translate(self.shown)
+            yield [self.vocabulary[token] for token in run.add(symbols, end=at + PART >= len(piece))]
 
-    def _keep(self, chunk: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        if len(chunk) <= 64:
-            if len(self.known) >= self.CACHE:
-                self.older, self.known = self.known, {}
-            self.known[chunk] = ids
-        return ids
+    def _pieces(self, chunk: str) -> Iterator[str]:
+        return iter((chunk,)) if chunk.isalpha() else (found[0] for found in self.split.finditer(chunk))
 
-    def _encode(self, chunk: str) -> tuple[int, ...]:
-        ids: list[int] = []
-        pieces = [chunk] if chunk.isalpha() else self.split.findall(chunk)
-        for piece in pieces:
-            if len(pieces) > 1:
-                ids += self.known.get(piece) or self._chunk(piece)
-                continue
-            symbols = piece.encode().decode("latin-1").translate(self.shown)
-            tokens = self.merges.short(symbols) if len(symbols) <= 64 else Run(self.merges).add(symbols, end=True)
-            ids += [self.vocabulary[token] for token in tokens]
-        return tuple(ids)
+    def _chunk(self, chunk: str) -> tuple[int, ...]:
+        """Ids of a chunk short enough to be remembered."""
+        ids = self.known.get(chunk) or self.older.get(chunk)
+        if not ids:
+            ids = tuple(chain.from_iterable(
+                chain.from_iterable(self._transduced(piece)) if piece == chunk else self._chunk(piece) for piece in self._pieces(chunk)))
+        if len(self.known) >= self.CACHE:
+            self.older, self.known = self.known, {}
+        self.known[chunk] = ids
+        return ids
 
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a whole text; strings of special tokens give their ids."""
-        ids: list[int] = []
+    def ids(self, text: str) -> Iterator[list[int]]:
+        """Token ids of a text, some at a time; strings of special tokens give their ids."""
         for part in self.cut.split(text) if self.cut and self.cut.search(text) else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                yield [self.special[part]]
                 continue
             if self.compose and not part.isascii():
                 part = unicodedata.normalize("NFC", part)
             if self.lower:
                 part = part.replace("Σ", "σ").lower()
-            known = self.known.get
-            ids += chain.from_iterable([known(x) or self._chunk(x) for x in self.chunks.findall(part)])
-        return ids
+            matches = self.chunks.finditer(part)
+            while chunks := [found[0] for found in islice(matches, PART)]:
+                known = self.known.get
+                if max(map(len, chunks)) <= REMEMBERED:
+                    yield list(chain.from_iterable([known(x) or self._chunk(x) for x in chunks]))
+                    continue
+                for chunk in chunks:
+                    if len(chunk) <= REMEMBERED:
+                        yield list(self._chunk(chunk))
+                    else:
+                        for piece in self._pieces(chunk):
+                            yield from self._transduced(piece)
 
-    def decode(self, ids: Iterable[int]) -> str:
-        return "".join(self.stream(ids))
+    def encode(self, text: str) -> list[int]:
+        """All token ids of a text."""
+        return list(chain.from_iterable(self.ids(text)))
 
-    def stream(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text of token ids as they come.
+    def text(self, parts: Iterable[list[int]]) -> Iterator[str]:
+        """Text of token ids that come some at a time.
 
         With a byte-level decoder the state is the unfinished character; without a decoder
         tokens keep their own spelling and stand one space apart.
         """
-        pieces = self.pieces
+        pieces, space = self.pieces, ""
         if not self.byte_level:
-            yield " ".join([pieces[i] for i in ids])
+            for ids in parts:
+                if ids:
+                    yield space + " ".join([pieces[i] for i in ids])
+                    space = " "
             return
         number = {symbol: byte for byte, symbol in enumerate(self.bytes)}
         state = codecs.getincrementaldecoder("utf-8")("replace")
         names = {i: name for name, i in self.special.items()}
-        for i in ids:
+        for i in chain.from_iterable(parts):
             yield state.decode(names[i].encode() if i in names else bytes([number[x] for x in pieces[i]]))
         yield state.decode(b"", True)
 
+    def decode(self, ids: list[int]) -> str:
+        return "".join(self.text([ids]))
+
 
 @lru_cache(maxsize=2)
 def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode(text: Column, path: str) -> Column:
-    """Token ids of each text by the tokenizer file ``path``; a null counts as empty."""
+def encoded(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with their ``text`` replaced by n_tokens and ids, its token ids by the tokenizer
+    file ``path``; a null counts as empty. Columns of those names are replaced.
+
+    Rows leave in small batches, so a task holds the ids of about a megabyte of text.
+    """
+    others = [name for name in docs.columns if name not in ("text", "n_tokens", "ids")]
+    kept = docs.select("text", *others)
 
-    @F.arrow_udf("array<int>")
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encode(batches):
         tool = codec(path)
-        return pa.array([tool.encode(x.as_py() or "") for x in texts], pa.list_(pa.int32()))
+        for batch in batches:
+            for block in words.blocks(batch.column("text")):
+                rows = batch.slice(block.first, block.rows)
+                ids = [np.fromiter(chain.from_iterable(tool.ids(x.as_py() or "")), np.int32) for x in rows.column("text")]
+                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns[1:], pa.array(np.diff(ends)), pa.ListArray.from_arrays(ends, np.concatenate(ids))],
+                    [*others, "n_tokens", "ids"])
 
-    return encoded(text)
+    schema = StructType([kept.schema[name] for name in others]).add("n_tokens", IntegerType()).add("ids", ArrayType(IntegerType()))
+    return kept.mapInArrow(encode, schema)
 
 
 def decode(ids: Column, path: str) -> Column:
@@ -340,7 +350,7 @@ def decode(ids: Column, path: str) -> Column:
 
 def round_trip(text: Column, path: str, digest: Callable = hashlib.sha256) -> Column:
     """Number of tokens, digest of the ids as decimals one space apart, and digest of the
-    text decoded from them, without keeping the ids."""
+    text decoded from them. Ids pass on to both as they come and are not kept."""
 
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def checked(texts: pa.Array) -> pa.Array:
@@ -348,10 +358,21 @@ def round_trip(text: Column, path: str, digest: Callable = hashlib.sha256) -> Co
         decimals = [str(i) for i in range(len(tool.pieces))]
         sizes, first, second = [], [], []
         for x in texts:
-            ids = tool.encode(x.as_py() or "")
-            sizes.append(len(ids))
-            first.append(digest(" ".join([decimals[i] for i in ids]).encode()).hexdigest())
-            second.append(digest(tool.decode(ids).encode()).hexdigest())
+            size, told, spelled = 0, digest(), digest()
+
+            def passed(parts: Iterator[list[int]]) -> Iterator[list[int]]:
+                nonlocal size
+                for ids in parts:
+                    if ids:
+                        told.update((" " if size else "").encode() + " ".join([decimals[i] for i in ids]).encode())
+                        size += len(ids)
+                        yield ids
+
+            for part in tool.text(passed(tool.ids(x.as_py() or ""))):
+                spelled.update(part.encode())
+            sizes.append(size)
+            first.append(told.hexdigest())
+            second.append(spelled.hexdigest())
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(first, pa.string()), pa.array(second, pa.string())],
             ["n_tokens", "ids_sha256", "decoded_sha256"])

@@ -36,7 +36,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def bounded_sample(frame: DataFrame, key: str, limit: int) -> DataFrame:
-    """About ``limit`` rows and never more, chosen by a hash of ``key`` alone."""
-    share = min(1.0, limit / max(1, frame.count()))
-    bucket = F.pmod(F.xxhash64(key), F.lit(1 << 30))
-    return frame.where(bucket < int(share * (1 << 30)) + 1).limit(limit)
+    """About ``limit`` rows and never more: those whose hash of ``key`` is least, wherever
+    they are stored. Rows with equal keys are taken or left together."""
+    rank = F.xxhash64(key)
+    share = min(1.0, (limit + 6 * limit ** 0.5) / max(1, frame.count()))
+    near = frame.where(rank <= min((1 << 63) - 1, int(share * (1 << 64)) - (1 << 63)))
+    least = near.select(rank.alias("rank")).orderBy("rank").limit(limit + 1)
+    found, last = least.agg(F.count("*"), F.max("rank")).first()
+    return near.where(rank < last) if found > limit else near

@@ -53,15 +53,14 @@ def _trigrams(block: words.Block) -> np.ndarray:
     return bins
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", limit: int = 20_000) -> Model:
-    """Trigram models of the languages named in ``labelled``.
+def fit(labelled: DataFrame, limit: int = 20_000) -> Model:
+    """Trigram models of the languages named in ``labelled`` (doc_id, text, lang).
 
-    At most about ``limit`` rows are used, chosen by a hash of the text; rows without a
-    text or language are left out. Counts are summed on the executors; the driver gets
+    At most ``limit`` rows are used, chosen by a hash of the id; rows without an id, a text or
+    a language are left out. Counts are summed on the executors; the driver gets
     one number per bin and language.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    rows = inputs.bounded_sample(rows, "text", limit)
+    rows = inputs.bounded_sample(labelled.select("doc_id", "text", "lang").dropna(), "doc_id", limit)
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}

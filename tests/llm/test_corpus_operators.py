@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from skylag.llm import (bpe, chat, components, decontamination, domain_scores, language, licences, main_text,
+from skylag.llm import (bpe, chat, components, decontamination, domain_scores, inputs, language, licences, main_text,
                         near_duplicates, quality, token_store, words)
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, extra int"
@@ -58,8 +58,8 @@ def test_run_in_parts_keeps_little(folder):
     for at in range(0, len(text), 100):
         found += run.add(text[at: at + 100], end=at + 100 >= len(text))
         most = max(most, len(run.text))
-    assert found == merges.short(text)
-    assert most <= 2 * merges.lookahead + merges.longest + 1124
+    assert found == bpe.Run(merges).add(text, end=True) and "".join(found) == text + merges.suffix
+    assert most <= merges.lookahead + 2 * merges.longest + 100
 
 
 def test_token_store(spark, folder, tmp_path):
@@ -277,3 +277,23 @@ def test_pipeline_on_odd_rows(spark, folder, tmp_path):
     kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     first = len(ODD) + 1
     assert kept == {first + i for i in range(20)} - {first + 7}
+
+
+def test_filtering_stages_pass_rows_unharmed(spark, folder, tmp_path):
+    """Rows without an id or with a shared one stay, and so do extra columns of any name."""
+    texts = [prose(i).capitalize() for i in range(12)]
+    ids = [None, None, 3, 3, *range(4, 12)]
+    rows = [(i, text, "en", "row", f"found {k}", k) for k, (i, text) in enumerate(zip(ids, texts))]
+    docs = spark.createDataFrame(rows + [rows[5]], "doc_id long, text string, lang string, row string, found string, number long")
+    spark.createDataFrame([(i, 1) for i in range(5)], "doc_id long, quality long").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(70, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, docs.collect()), key=lambda row: row[5]) == rows
+
+
+def test_bounded_sample_ignores_placement(spark):
+    frame = spark.range(5000).selectExpr("id % 4900 AS key", "id")
+    first, second = ({row.id for row in inputs.bounded_sample(part, "key", 300).collect()} for part in (frame.repartition(7), frame.coalesce(1)))
+    assert first == second and 290 <= len(first) <= 300
+    assert inputs.bounded_sample(frame, "key", 6000).count() == 5000
