@@ -14,23 +14,25 @@ from skylag.llm import bpe, decontamination, inputs, language, near_duplicates,
 
 def identify_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents in which one language has at least half of the text."""
-    found = language.identify(F.col("text"), language.learned(docs))
-    return docs.withColumn("_found", found).where(f"_found.lang != '{language.UNKNOWN}' and _found.score >= 0.5").select(docs.columns)
+    found = docs.select(F.struct("*").alias("row"), language.identify(F.col("text"), language.learned(docs)).alias("found"))
+    return found.where((F.col("found.lang") != language.UNKNOWN) & (F.col("found.score") >= 0.5)).select("row.*")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep documents that no quality rule rejects; rules are learned from ``labels``."""
     rules = quality.learn(docs, inputs.read(spark, base, "labels"))
-    return quality.judged(docs, rules, "_quality").where("_quality.rule = 0").select(docs.columns)
+    return quality.judged(docs.select(F.struct("*").alias("row"), "text"), rules).where("quality.rule = 0").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies.
+    """Keep one document of each group of near copies.
 
-    Of rows with the same id one stays; rows without an id cannot be told apart and go.
+    Rows are told apart by a number of their own, so those without an id, or with the id of
+    another text, are kept as well.
     """
-    kept = near_duplicates.groups(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    rows = inputs.stored(docs.select(F.monotonically_increasing_id().alias("number"), F.struct("*").alias("row")), "numbered")
+    kept = near_duplicates.groups(rows.select(F.col("number").alias("doc_id"), "row.text")).where("kept")
+    return rows.join(kept.select(F.col("doc_id").alias("number")), "number", "left_semi").select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -41,9 +43,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def encode_text(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Token ids of each document: doc_id, lang, source, n_tokens, ids."""
-    ids = bpe.encode(F.col("text"), inputs.tokenizer_file("word_bpe_49k.json"))
-    return docs.select("doc_id", "lang", "source", ids.alias("ids")).select(
-        "doc_id", "lang", "source", F.size("ids").alias("n_tokens"), "ids")
+    return bpe.encoded(docs.select("doc_id", "lang", "source", "text"), inputs.tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
