@@ -15,7 +15,7 @@ import unicodedata
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
@@ -32,8 +32,9 @@ BLANK = "\t-\r \x85\xa0  -     　"
 #: The split pattern of byte-level files that name none.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = float("inf")
-#: Symbols or chunks handled at a time, and the longest chunk whose ids are remembered.
-PART, REMEMBERED = 1024, 64
+#: Characters split into pieces at a time, symbols encoded at a time, and the longest piece
+#: whose ids are remembered.
+SLICE, PART, REMEMBERED = 1 << 14, 1024, 64
 
 
 def byte_symbols() -> list[str]:
@@ -214,13 +215,13 @@ class Codec:
             told = json.load(file)
         model, splitter = told["model"], told["pre_tokenizer"]
         steps = {step["type"] for step in (told["normalizer"] or {}).get("normalizers", [])}
-        self.lower, self.compose, self.blanks = "Lowercase" in steps, "NFC" in steps, "Replace" in steps
+        self.lower, self.compose = "Lowercase" in steps, "NFC" in steps
         patterns = [step["pattern"]["Regex"] for step in splitter.get("pretokenizers", []) if step["type"] == "Split"]
-        self.drops_blanks = bool(patterns)
         blank, other = f"[{BLANK}]", f"[^{BLANK}]"
         pattern = (patterns or [BYTE_LEVEL])[0]
         self.split = regex.compile(pattern.replace(r"[^\s", other[:-1]).replace(r"\s", blank).replace(r"\S", other))
-        self.chunks = regex.compile(f"{other}+" if patterns else f"{blank}?{other}+|{blank}+(?!{other})|{blank}+")
+        #: A place where one piece ends and the next begins, whatever follows.
+        self.edge = regex.compile(f"{other}(?={blank})")
         self.bytes = byte_symbols()
         self.shown = dict(enumerate(self.bytes))
         self.special = {token["content"]: token["id"] for token in told["added_tokens"]}
@@ -232,7 +233,7 @@ class Codec:
         self.pieces = [""] * (max([*self.vocabulary.values(), *self.special.values()]) + 1)
         for token, number in (*self.vocabulary.items(), *self.special.items()):
             self.pieces[number] = token
-        #: Ids of recent chunks; the older half is dropped when the newer one is full.
+        #: Ids of recent pieces; the older half is dropped when the newer one is full.
         self.known: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
 
@@ -243,18 +244,12 @@ class Codec:
             symbols = piece[at: at + PART].encode().decode("latin-1").translate(self.shown)
             yield [self.vocabulary[token] for token in run.add(symbols, end=at + PART >= len(piece))]
 
-    def _pieces(self, chunk: str) -> Iterator[str]:
-        return iter((chunk,)) if chunk.isalpha() else (found[0] for found in self.split.finditer(chunk))
-
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        """Ids of a chunk short enough to be remembered."""
-        ids = self.known.get(chunk) or self.older.get(chunk)
-        if not ids:
-            ids = tuple(chain.from_iterable(
-                chain.from_iterable(self._transduced(piece)) if piece == chunk else self._chunk(piece) for piece in self._pieces(chunk)))
+    def _learn(self, piece: str) -> tuple[int, ...]:
+        """Ids of a piece short enough to be remembered."""
+        ids = self.older.get(piece) or tuple(chain.from_iterable(self._transduced(piece)))
         if len(self.known) >= self.CACHE:
             self.older, self.known = self.known, {}
-        self.known[chunk] = ids
+        self.known[piece] = ids
         return ids
 
     def ids(self, text: str) -> Iterator[list[int]]:
@@ -267,18 +262,20 @@ class Codec:
                 part = unicodedata.normalize("NFC", part)
             if self.lower:
                 part = part.replace("Σ", "σ").lower()
-            matches = self.chunks.finditer(part)
-            while chunks := [found[0] for found in islice(matches, PART)]:
-                known = self.known.get
-                if max(map(len, chunks)) <= REMEMBERED:
-                    yield list(chain.from_iterable([known(x) or self._chunk(x) for x in chunks]))
+            at = 0
+            while at < len(part):
+                edge = self.edge.search(part, at + SLICE)
+                end = edge.end() if edge else len(part)
+                pieces, at = self.split.findall(part[at:end] if end - at < len(part) else part), end
+                if max(map(len, pieces), default=0) <= REMEMBERED:
+                    known = self.known.get
+                    yield list(chain.from_iterable([known(x) or self._learn(x) for x in pieces]))
                     continue
-                for chunk in chunks:
-                    if len(chunk) <= REMEMBERED:
-                        yield list(self._chunk(chunk))
+                for piece in pieces:
+                    if len(piece) <= REMEMBERED:
+                        yield list(self.known.get(piece) or self._learn(piece))
                     else:
-                        for piece in self._pieces(chunk):
-                            yield from self._transduced(piece)
+                        yield from self._transduced(piece)
 
     def encode(self, text: str) -> list[int]:
         """All token ids of a text."""
