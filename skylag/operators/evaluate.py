@@ -10,15 +10,31 @@ and its "F1 Score" is the support-weighted mean over both classes.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Ranges of scores that the prefix sums are split into, whatever the number of scores.
-_RANGES = 512
+from skylag.session import work_path
+
+
+@contextmanager
+def _held(frame: DataFrame) -> Iterator[DataFrame]:
+    """``frame`` kept for the jobs of one figure and released after them."""
+    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _computed(figures: DataFrame) -> DataFrame:
+    """A few rows of figures, computed now, so that they depend on nothing any more."""
+    return figures.sparkSession.createDataFrame(figures.collect(), figures.schema)
 
 
 def rule_scores(prepared: DataFrame) -> DataFrame:
@@ -31,6 +47,11 @@ def rule_scores(prepared: DataFrame) -> DataFrame:
         predicted.cast("double").alias("predicted_double"))
 
 
+def scored_preview(scored: DataFrame, n: int = 10) -> DataFrame:
+    """The first ``n`` scored rows by file and line."""
+    return scored.orderBy("source_file", "source_line").limit(n)
+
+
 def confusion_cells(scored: DataFrame, predicted: str = "predicted") -> DataFrame:
     """One row with the four cells n_<label><predicted> as bigint."""
     lab, pred = F.col("label"), F.col(predicted)
@@ -114,19 +135,23 @@ def auc_exact(scored: DataFrame, score: str = "score") -> DataFrame:
 
     AUC = sum over distinct scores s of pos(s) * (neg below s + neg(s) / 2) / (P * N).
     "neg below s" is a prefix sum over scores in order (see ``running_counts``). Rows
-    without a score have no rank and are left out.
+    without a score have no rank and are left out. ``scored`` is read once, and nothing
+    stays persisted.
     """
-    return _auc_from_counts(score_counts(scored, score))
+    with _held(score_counts(scored, score)) as counts:
+        return _computed(_auc_from_counts(counts))
 
 
 def running_counts(counts: DataFrame) -> DataFrame:
     """``pos_below`` and ``neg_below`` each distinct score, from (score, pos, neg) rows.
 
-    Scores are cut into ranges at approximate quantiles; each range is summed on its own
-    task, and the totals of the ranges, one row each, give every range its offset.
+    Scores are cut at approximate quantiles into as many ranges as the session has shuffle
+    partitions; each range is summed on its own task, and the totals of the ranges, one row
+    each, give every range its offset. ``counts`` is read more than once, so it should be
+    persisted or stored.
     """
-    counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-    probs = [i / _RANGES for i in range(1, _RANGES)]
+    ranges = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probs = [i / ranges for i in range(1, ranges)] or [0.5]
     cuts = counts.agg(F.percentile_approx("score", probs, 10000).alias("q")).first()["q"] or []
     inner = sorted({c for c in cuts if math.isfinite(c)}) or [0.0]  # at least two ranges
     ranged = Bucketizer(splits=[float("-inf"), *inner, float("inf")], inputCol="score",
@@ -156,9 +181,13 @@ def threshold_curve(scored: DataFrame, score: str = "score") -> DataFrame:
     """What each possible cut-off catches: a row is called late from ``threshold`` upwards.
 
     One row per distinct score: late_caught, false_alarms, and precision, recall and
-    false_alarm_rate of the late class, null where nothing is divided by.
+    false_alarm_rate of the late class, null where nothing is divided by. The counts per
+    score are written to the shared work folder first.
     """
-    counts = score_counts(scored, score)
+    spark = scored.sparkSession
+    path = work_path(spark, "score_counts")
+    score_counts(scored, score).write.parquet(path)
+    counts = spark.read.parquet(path)
     total = counts.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"))
     caught, alarms = F.col("p") - F.col("pos_below"), F.col("n") - F.col("neg_below")
     return running_counts(counts).crossJoin(F.broadcast(total)).select(
@@ -204,35 +233,38 @@ def metrics_table(scored: DataFrame, score: str = "score",
                   predicted: str = "predicted") -> DataFrame:
     """The five-row report: AUC, Accuracy, Precision (class 0), Recall (class 0), F1 Score.
 
-    One aggregate reads the scored rows: positives and negatives per (score,
-    predicted). The confusion cells are sums over it and the AUC regroups it by
-    score, so both branches start from the same shuffle, which Spark runs once
-    and reuses.
+    One aggregate reads the scored rows: positives and negatives per (score, predicted).
+    The confusion cells are sums over it and the AUC regroups it by score. The figures are
+    computed at once, so nothing stays persisted.
     """
-    counts = (scored.groupBy(F.col(score).cast("double").alias("score"),
-                             F.col(predicted).alias("predicted"))
-              .agg(F.count_if(F.col("label") == 1).alias("pos"),
-                   F.count_if(F.col("label") == 0).alias("neg")))
+    counts = (scored.groupBy(F.col(score).cast("double").alias("score"), F.col(predicted).alias("predicted"))
+              .agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg")))
+    with _held(counts):
+        return _computed(_metrics(counts))
+
+
+def _metrics(counts: DataFrame) -> DataFrame:
+    """The report from (score, predicted, pos, neg) rows."""
     pred = F.col("predicted")
 
     def cell(side: str, value: int):
         return F.coalesce(F.sum(F.when(pred == value, F.col(side))), F.lit(0)).cast("bigint")
 
+    def named(name: str, value: Column) -> Column:
+        return F.struct(F.lit(name).alias("metric"), value.alias("value"))
+
     cells = counts.agg(cell("neg", 0).alias("n00"), cell("neg", 1).alias("n01"),
                        cell("pos", 0).alias("n10"), cell("pos", 1).alias("n11"))
-    per_label = _per_label(cells)
-    wf1 = _weighted_f1(per_label).select(F.lit("F1 Score").alias("metric"),
-                                         F.col("weighted_f1").alias("value"))
-    class0 = per_label.where(F.col("label") == 0)
-    prec = class0.select(F.lit("Precision").alias("metric"), F.col("precision").alias("value"))
-    rec = class0.select(F.lit("Recall").alias("metric"), F.col("recall").alias("value"))
-    total = F.col("n00") + F.col("n01") + F.col("n10") + F.col("n11")
-    acc = cells.select(F.lit("Accuracy").alias("metric"),
-                       _ratio(F.col("n00") + F.col("n11"), total).alias("value"))
+    both = _per_label(cells)
+    on_time = F.col("label") == 0
+    figures = both.agg(
+        _ratio(F.sum("tp"), F.max("total")).alias("accuracy"), F.max(F.when(on_time, F.col("precision"))).alias("precision"),
+        F.max(F.when(on_time, F.col("recall"))).alias("recall"),
+        F.sum(_ratio(F.col("actual"), F.col("total")) * F.col("f1")).alias("f1"))
+    rows = figures.select(F.inline(F.array(named("Accuracy", F.col("accuracy")), named("Precision", F.col("precision")),
+                                           named("Recall", F.col("recall")), named("F1 Score", F.col("f1")))))
     by_score = counts.where(F.col("score").isNotNull()).groupBy("score").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    auc = _auc_from_counts(by_score).select(F.lit("AUC").alias("metric"),
-                                            F.col("auc").alias("value"))
-    return auc.unionByName(acc).unionByName(prec).unionByName(rec).unionByName(wf1)
+    return _auc_from_counts(by_score).select(F.lit("AUC").alias("metric"), F.col("auc").alias("value")).union(rows)
 
 
 def compare_models(lr_metrics: DataFrame, svm_metrics: DataFrame) -> DataFrame:

@@ -129,16 +129,17 @@ def one_hot_long(prepared: DataFrame, categorical: list[str] | None = None) -> D
 def _slot_sums(vectors: DataFrame, col: str, n_slots: int) -> DataFrame:
     """Per slot of the vectors: the exact sum and the count of non-zero entries.
 
-    Each vector is read as an array and exploded to (slot, value) pairs inside
-    the scan's stage; only non-zero entries go on, since zeros add to neither
-    figure. The aggregate is then a plain ``sum``/``count`` keyed by slot, partial
-    in each task, so the shuffle carries at most one row per slot per task and
-    sums of whole numbers stay exact. Slots that are zero everywhere come from
-    the slot list (``spark.range`` of the vector size) with total 0.
+    Only the entries that a vector stores are exploded to (slot, value) pairs, inside the
+    scan's stage; zeros add to neither figure. The aggregate is then a plain ``sum``/``count``
+    keyed by slot, partial in each task, so the shuffle carries at most one row per slot per
+    task and sums of whole numbers stay exact. Slots that are zero everywhere come from the
+    slot list (``spark.range`` of the vector size) with total 0.
     """
     spark = vectors.sparkSession
-    pairs = (vectors.select(F.posexplode(vector_to_array(F.col(col))).alias("slot", "x"))
-             .where(F.col("x") != 0))
+    stored = F.unwrap_udt(col)
+    dense = F.transform(stored["values"], lambda x, slot: F.struct(slot.alias("indices"), x.alias("values")))
+    entries = F.coalesce(F.arrays_zip(stored["indices"], stored["values"]), dense)
+    pairs = vectors.select(F.inline(entries).alias("slot", "x")).where(F.col("x") != 0)
     sums = pairs.groupBy("slot").agg(F.sum("x").alias("total"),
                                      F.count(F.lit(1)).alias("nonzero"))
     every = spark.range(n_slots).select(F.col("id").cast("int").alias("slot"))

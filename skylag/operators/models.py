@@ -37,25 +37,19 @@ def linear_svm(reg_param: float, max_iter: int) -> LinearSVC:
     return LinearSVC(featuresCol=FEATURES, labelCol="label", regParam=reg_param, maxIter=max_iter)
 
 
-def feature_frame(model: FeatureModel, rows: DataFrame, keep: list[str] | None = None,
-                  rows_per_partition: int = 500_000) -> DataFrame:
-    """Vectors and label of ``rows``, persisted for iterative fitting.
-
-    Every optimiser step is one job over these partitions, so they are sized to
-    the data (about ``rows_per_partition`` rows each): a handful of rows per task
-    would make each step pure scheduling overhead, and large data keeps as many
-    partitions as it needs.
+def training_columns(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Label and features of ``rows``, persisted: every step of a fit reads them from here.
+
+    Partitions are sized by bytes as the session advises, since each optimiser step is one
+    job over them. The caller unpersists them.
     """
-    keep = list(keep or [])
-    out = model.transform(rows).select(*keep, "label", FEATURES)
-    # The feature stages keep every row (invalid values are kept, not dropped),
-    # so the input's count sizes the output without running the pipeline.
-    n_rows = rows.count()
-    current = out.rdd.getNumPartitions()
-    wanted = max(1, -(-n_rows // rows_per_partition))
-    if wanted < current:
-        out = out.coalesce(wanted)
-    out = out.persist(StorageLevel.MEMORY_AND_DISK)
+    columns = rows.select(*(keep or []), "label", *CATEGORICAL, *NUMERIC)
+    return columns.hint("rebalance").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def feature_frame(model: FeatureModel, rows: DataFrame) -> DataFrame:
+    """Vectors and label of ``rows``, persisted for iterative fitting."""
+    out = model.transform(rows).select("label", FEATURES).persist(StorageLevel.MEMORY_AND_DISK)
     out.count()
     return out
 
@@ -77,26 +71,28 @@ class FittedModel:
         return spark.createDataFrame(rows, "feature string, coefficient double")
 
 
-def fit_lr(train: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.0,
-           max_iter: int = 100, features: FeatureModel | None = None) -> FittedModel:
-    features = features or fit_features(train)
-    data = feature_frame(features, train)
+def _fit(kind: str, estimator, train: DataFrame, features: FeatureModel | None) -> FittedModel:
+    """Fit the feature stages, unless given, and the estimator; ``train`` is read once."""
+    columns = training_columns(train)
+    try:
+        features = features or fit_features(columns)
+        data = feature_frame(features, columns)
+    finally:
+        columns.unpersist()
     try:
-        model = logistic(reg_param, elastic_net_param, max_iter).fit(data)
+        return FittedModel(kind, features, estimator.fit(data))
     finally:
         data.unpersist()
-    return FittedModel("lr", features, model)
+
+
+def fit_lr(train: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.0,
+           max_iter: int = 100, features: FeatureModel | None = None) -> FittedModel:
+    return _fit("lr", logistic(reg_param, elastic_net_param, max_iter), train, features)
 
 
 def fit_svm(train: DataFrame, reg_param: float = 0.01, max_iter: int = 100,
             features: FeatureModel | None = None) -> FittedModel:
-    features = features or fit_features(train)
-    data = feature_frame(features, train)
-    try:
-        model = linear_svm(reg_param, max_iter).fit(data)
-    finally:
-        data.unpersist()
-    return FittedModel("svm", features, model)
+    return _fit("svm", linear_svm(reg_param, max_iter), train, features)
 
 
 def _any_null(cols: list[str]):
@@ -157,7 +153,7 @@ def airline_late_rate_model(prepared: DataFrame, max_iter: int = 1000,
     counts as instance weights, on a table the size of the airline list. The fitted
     probability per airline must equal that airline's late share. Airlines whose
     rows are all one label have no finite optimum, so they are left out of the
-    fit and the output; the rarest remaining airline has no slot.
+    fit and the output. Weights are equal, so the last remaining airline by name has no slot.
     """
     from pyspark.ml.feature import OneHotEncoder, StringIndexer
     grouped = prepared.groupBy("airline", "label").agg(F.count(F.lit(1)).cast("double").alias("w"))

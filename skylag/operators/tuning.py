@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skylag.operators.evaluate import auc_exact_value
 from skylag.operators.features import fit_features
-from skylag.operators.models import feature_frame, linear_svm, logistic
+from skylag.operators.models import feature_frame, linear_svm, logistic, training_columns
 from skylag.operators.prepare import NUM_FOLDS, with_fold
 
 # Grids of the original tuning, in listed order.
@@ -118,7 +118,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
         points += [("lr", p) for p in (lr_points or lr_grid())]
     if "svm" in models:
         points += [("svm", p) for p in (svm_points or svm_grid())]
-    folded = train if "fold" in train.columns else with_fold(train)
+    folded = training_columns(train if "fold" in train.columns else with_fold(train), ["fold"])
     tasks = [(f, run) for run in _runs(points) for f in range(NUM_FOLDS)]
     if parallelism is None:
         parallelism = 2 * spark.sparkContext.defaultParallelism
@@ -129,11 +129,13 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
             # The folds' feature fits are independent jobs: run them side by side.
             folds.extend(pool.map(lambda f: _fold_frames(folded, f), range(NUM_FOLDS)))
+            folded.unpersist()
             for (f, _), result in zip(tasks, pool.map(
                     lambda t: _fold_aucs(folds, t[0], points, t[1]), tasks)):
                 for i, auc in result.items():
                     aucs[(f, i)] = auc
     finally:
+        folded.unpersist()
         for fit_data, val_data in folds:
             fit_data.unpersist()
             val_data.unpersist()

@@ -2,6 +2,8 @@
 
 - ``delay_exploration_job``: late-flight count, late flights per month, top late
   November airlines and the table's shape, from one pass over the raw table.
+- ``feed_exploration_job``: late flights per month straight from delivered CSV lines, with
+  the number of headers, rows and bad lines.
 - ``delay_model_job``: label and clean, split, tune by 3-fold cross-validated AUC,
   refit the chosen point on all training rows, score held-out rows and report;
   ``kind`` is 'lr' (elastic-net logistic regression) or 'svm' (linear SVM).
@@ -23,7 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.functions.columns import FLIGHT_KEY, ROW_ID, label
+from skylag.functions.columns import FLIGHT_KEY, ROW_ID, is_late, label, month_of
 from skylag.operators import evaluate, explore, features, history, models, prepare, records, tuning
 from skylag.sources import feed
 from skylag.streaming import loaders
@@ -61,6 +63,22 @@ def delay_exploration_job(records: DataFrame, out_dir: str | None = None) -> Job
     return result
 
 
+def feed_exploration_job(lines: DataFrame) -> JobResult:
+    """Late flights per month of delivered CSV lines, and what the lines were.
+
+    ``late_by_month`` has month and late_flights; ``line_kinds`` has kind (header, row, reject)
+    and lines, so that bad lines are counted instead of stopping the job. Both come from one
+    pass over the lines, summed to at most a row per kind and month.
+    """
+    spark = lines.sparkSession
+    late_month = F.when((F.col("kind") == "row") & is_late(), month_of())
+    found = feed.classify_lines(lines).groupBy("kind", late_month.alias("month")).agg(F.count("*").alias("lines")).collect()
+    kinds = {kind: sum(row.lines for row in found if row.kind == kind) for kind in ("header", "row", "reject")}
+    months = sorted((row.month, row.lines) for row in found if row.month is not None)
+    return JobResult({"late_by_month": spark.createDataFrame(months, "month int, late_flights bigint").orderBy("month"),
+                      "line_kinds": spark.createDataFrame(list(kinds.items()), "kind string, lines bigint")})
+
+
 def write_prepared(spark: SparkSession, records: DataFrame, path: str,
                    identity: list[str] = ROW_ID) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Write prepared rows with side and fold, one folder per side; read them back.

@@ -219,8 +219,7 @@ def score_svm(spark, base):
 
 def scored_preview(spark, base):
     fitted, test = _chosen_fit(spark, base, "lr")
-    scored = models.score_lr(fitted, test, keep=["source_file", "source_line", "airline", "label"])
-    return scored.orderBy("source_file", "source_line").limit(10)
+    return evaluate.scored_preview(models.score_lr(fitted, test, keep=["source_file", "source_line", "airline", "label"]))
 
 
 def svm_coefficients(spark, base):
@@ -328,7 +327,7 @@ def feed_rejects(spark, base):
 
 
 def feed_late_by_month(spark, base):
-    return feed.feed_late_by_month(feed.parse_feed(tables.flight_feed_lines(spark, base)))
+    return jobs.feed_exploration_job(tables.flight_feed_lines(spark, base))["late_by_month"]
 
 
 # Late shares by carrier code and origin airport -------------------------------------

@@ -107,9 +107,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def _unquote_col(raw: Column) -> Column:
     """A double-quoted field without its quotes, doubled quotes made single."""
-    quoted = raw.rlike(r'^"(.*)"$')
-    return F.when(quoted, F.regexp_replace(F.regexp_extract(raw, r'^"(.*)"$', 1), '""', '"')
-                  ).otherwise(raw)
+    whole = r'(?s)^"(.*)"\z'  # a field may hold any character, line ends included
+    return F.when(raw.rlike(whole), F.regexp_replace(F.regexp_extract(raw, whole, 1), '""', '"')).otherwise(raw)
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -124,14 +123,6 @@ def feed_rejects(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", "line", "reason"))
 
 
-def feed_late_by_month(rows: DataFrame) -> DataFrame:
-    """Late rows (ArrDel15 = 1) per month of FlightDate from parsed feed rows."""
-    return (rows.where((F.col("arr_del15") == F.lit(1.0)) & F.col("flight_date").isNotNull())
-            .groupBy(F.month("flight_date").cast("int").alias("month"))
-            .agg(F.count(F.lit(1)).alias("late_flights"))
-            .orderBy("month"))
-
-
 def line_kind_counts(lines: DataFrame) -> DataFrame:
     """Lines per kind (header, row, reject): the ingest's accounting."""
     return classify_lines(lines).groupBy("kind").agg(F.count(F.lit(1)).alias("lines"))

@@ -80,14 +80,16 @@ def test_auc_null_when_a_class_is_absent(spark):
     assert evaluate.auc_exact(df.limit(0)).first()["auc"] is None
 
 
-def test_auc_does_not_depend_on_the_number_of_ranges(spark, monkeypatch):
+def test_auc_does_not_depend_on_the_number_of_ranges(spark):
     df = spark.range(0, 3000).select(
         (F.col("id") % 7 == 0).cast("int").alias("label"),
         ((F.col("id") * 37) % 1001).cast("double").alias("score"),
         F.lit(0).alias("predicted"))
     bucketed = evaluate.auc_exact(df).first()["auc"]
-    monkeypatch.setattr(evaluate, "_RANGES", 1)
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
     single = evaluate.auc_exact(df).first()["auc"]
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     assert bucketed == pytest.approx(single, abs=1e-12)
     assert evaluate.auc_exact_value(df) == pytest.approx(single, abs=1e-12)
 

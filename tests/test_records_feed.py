@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from skylag.operators import records
+from skylag.plans import jobs
 from skylag.sources import feed
 
 FLIGHTS = ("flight_date date, marketing_carrier string, flight_number int, origin string, "
@@ -175,8 +176,25 @@ def test_feed_quoted_quotes_and_types(spark):
 
 def test_feed_late_by_month(spark):
     late = GOOD.replace(",0.0,0.0,-1,", ",20.0,1.0,1,")
-    rows = feed.feed_late_by_month(feed.parse_feed(_lines(spark, [GOOD, late, late]))).collect()
-    assert [tuple(r) for r in rows] == [(1, 2)]
+    june = late.replace("2018-01-31", "2018-06-01")
+    result = jobs.feed_exploration_job(_lines(spark, [HEADER, GOOD, late, june, late, late.replace("2018-01-31", ""), "", "x,y"]))
+    assert [tuple(r) for r in result["late_by_month"].collect()] == [(1, 2), (6, 1)]
+    assert dict(map(tuple, result["line_kinds"].collect())) == {"header": 1, "row": 5, "reject": 2}
+
+
+def test_quotes_go_whatever_a_field_holds(spark):
+    for city in ("Bel\rarjas", "Bel\u2028arjas, CX", "Bel\u0085"):
+        row = feed.parse_feed(_lines(spark, [GOOD.replace("Belarjas, CX", city)])).first()
+        assert row["origin_city_name"] == city
+
+
+def test_inferred_types_of_delivered_files(spark, tmp_path):
+    (tmp_path / "f.csv").write_text(f"{HEADER}\n{GOOD}\n{GOOD}\n")
+    types = dict(feed.read_feed_files(spark, str(tmp_path)).dtypes)
+    assert [types[x] for x in ("FlightDate", "Tail_Number", "CRSDepTime", "ArrDel15", "Cancelled")] == [
+        "date", "string", "int", "double", "boolean"]
+    declared = feed.read_feed_files(spark, str(tmp_path), infer=False)
+    assert dict(declared.dtypes)["CRSDepTime"] == "int" and declared.first()["OriginCityName"] == "Belarjas, CX"
 
 
 def test_ingest_rerun_adds_nothing(spark, tmp_path):
