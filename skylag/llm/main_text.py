@@ -1,9 +1,10 @@
 """The main text of web pages by a minimum cut.
 
-A page is a row of text blocks. What speaks for and against a block being content (its
-place in the markup, length, links, sentences) becomes its capacity to the two terminals;
-neighbouring blocks and blocks of one parent are tied by edges. The cheapest cut through
-the graph tells content from boilerplate.
+A page is a row of text blocks. What speaks for and against a block being content (the
+elements around it, their names, length, links, sentences) becomes its capacity to the two
+terminals; neighbouring blocks and blocks of one parent are tied by edges. The cheapest cut
+through the graph tells content from boilerplate. A name that only contains a word of menus
+or adverts, such as ``related-work``, is weak evidence, which the text around it can outweigh.
 """
 
 from __future__ import annotations
@@ -33,44 +34,54 @@ AGAINST = frozenset("""ad ads advert advertisement advertising adverts alert asi
     replies reply respond search share sharing sidebar signup skip social sponsor sponsored subscribe tags toolbar
     widget""".split())
 FOR = frozenset("article articlebody body content entry main maincontent post story text".split())
+#: Words of such names that say nothing by themselves.
+PLAIN = frozenset("""area bar block bottom box btn button buttons center column container group inner item items layout left link
+    links list module outer page panel region right row section site sticky title top unit wrap wrapper""".split())
 
-HINT, TIE, WEAK_TIE = 4.0, 1.0, 0.15
+#: What an element's certain and uncertain evidence weighs, and ties between blocks.
+HINT, WEAK_HINT, TIE, WEAK_TIE = 4.0, 1.0, 1.0, 0.15
 
 
 class _Page(HTMLParser):
-    """Splits a page into blocks: text, linked characters, hint (-1, 0, 1), heading, parent."""
+    """Splits a page into blocks: text, linked characters, hint, heading, parent."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, int]] = []
+        self.open: list[tuple[str, float, int]] = []
         self.hidden = 0
         self.links = 0
         self.seen = 0
-        self.blocks: list[tuple[str, int, int, bool, int]] = []
+        self.blocks: list[tuple[str, int, float, bool, int]] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def _close_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            place = next(((hint, number) for tag, hint, number in reversed(self.open) if tag in BLOCKS and tag != "p"), (0, 0))
+            place = next(((hint, number) for tag, hint, number in reversed(self.open) if tag in BLOCKS and tag != "p"), (0.0, 0))
             heading = any(tag[0] == "h" and tag[1:].isdigit() for tag, _, _ in self.open[-3:])
             self.blocks.append((text, self.linked, place[0], heading, place[1]))
         self.parts, self.linked = [], 0
 
-    def _hint(self, tag: str, attributes: list[tuple[str, str | None]]) -> int:
-        """What the element says of its content; without an opinion, what its parent says."""
-        above = self.open[-1][1] if self.open else 0
+    def _hint(self, tag: str, attributes: list[tuple[str, str | None]]) -> float:
+        """What the element says of its content, added to weak evidence from around it.
+
+        Certain evidence is the tag itself, or a name made of telling and plain words only;
+        it holds for all that is inside, unless something inside is certain boilerplate.
+        """
+        above = self.open[-1][1] if self.open else 0.0
         if tag in ("html", "body"):
-            return 0
-        if tag == "header" and above > 0:
+            return 0.0
+        if tag == "header" and above >= HINT - WEAK_HINT:
             return above
-        told = {tag} if tag in AGAINST or tag in ("article", "main") else set()
+        certain, weak = {tag} & AGAINST or {tag} & {"article", "main"}, set()
         for name, value in attributes:
-            if value and name in ("class", "id", "role"):
-                told.update(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", value).lower()))
-        against, favour = bool(told & AGAINST), bool(told & FOR)
-        return above if against == favour else -1 if against or above < 0 else 1
+            for label in (value or "").split() if name in ("class", "id", "role") else ():
+                told = set(re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", label).lower()))
+                (certain if told <= AGAINST | FOR | PLAIN else weak).update(told & (AGAINST | FOR))
+        if bool(certain & AGAINST) != bool(certain & FOR):
+            return -HINT if certain & AGAINST or above <= WEAK_HINT - HINT else HINT
+        return above + WEAK_HINT * (bool(weak & FOR) - bool(weak & AGAINST))
 
     def _in_head(self) -> bool:
         return bool(self.open) and self.open[-1][0] == "head"
@@ -110,10 +121,10 @@ class _Page(HTMLParser):
             self.linked += len(data) if self.links else 0
 
 
-def opinion(text: str, linked: int, hint: int, heading: bool) -> float:
+def opinion(text: str, linked: int, hint: float, heading: bool) -> float:
     """Cost of calling a block boilerplate, less the cost of calling it content."""
     length = len(text)
-    value = HINT * hint - 0.6 + min(length, 400) / 200 - 3.0 * min(1.0, linked / length)
+    value = hint + 0.1 + min(length, 400) / 200 - 3.0 * min(1.0, linked / length)
     return value + (0.6 if text[-1] in ".!?:…\"”" else 0.0) + (0.5 if heading else 0.0)
 
 
@@ -121,42 +132,56 @@ def content_side(opinions: list[float], ties: list[tuple[int, int, float]]) -> l
     """Nodes on the content side of a minimum cut, by maximum flow along shortest paths.
 
     A node's opinion is its capacity from the content terminal if positive, else to the
-    other one. A tie has its capacity both ways.
+    other one. A tie has its capacity both ways. Each node short of flow looks for it around
+    itself, so a long page costs little more per block than a short one.
     """
     left = list(opinions)
     near: list[dict[int, float]] = [{} for _ in left]
     for a, b, weight in ties:
         near[a][b] = near[a].get(b, 0.0) + weight
         near[b][a] = near[b].get(a, 0.0) + weight
-    while True:
-        came: dict[int, int] = {i: i for i, value in enumerate(left) if value > 1e-9}
-        queue, target = deque(came), None
-        while queue and target is None:
-            node = queue.popleft()
-            for other, room in near[node].items():
-                if room > 1e-9 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-9:
-                        target = other
-                        break
-                    queue.append(other)
-        if target is None:
-            return [i in came for i in range(len(left))]
-        path = [target]
-        while came[path[-1]] != path[-1]:
-            path.append(came[path[-1]])
-        flow = min(-left[target], left[path[-1]], *(near[b][a] for a, b in zip(path, path[1:])))
-        left[target] += flow
-        left[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            near[b][a] -= flow
-            near[a][b] += flow
+    closed: set[int] = set()  # nodes that flow can never reach again
+    for target in [i for i, value in enumerate(left) if value < 0]:
+        while left[target] < -1e-9 and target not in closed:
+            toward, queue, source = {target: target}, deque([target]), None
+            while queue and source is None:
+                node = queue.popleft()
+                for other in near[node]:
+                    if near[other][node] > 1e-9 and other not in toward and other not in closed:
+                        toward[other] = node
+                        if left[other] > 1e-9:
+                            source = other
+                            break
+                        queue.append(other)
+            if source is None:
+                closed.update(toward)
+                break
+            path = [source]
+            while path[-1] != target:
+                path.append(toward[path[-1]])
+            flow = min(-left[target], left[source], *(near[a][b] for a, b in zip(path, path[1:])))
+            left[target] += flow
+            left[source] -= flow
+            for a, b in zip(path, path[1:]):
+                near[a][b] -= flow
+                near[b][a] += flow
+    content = {i for i, value in enumerate(left) if value > 1e-9}
+    queue = deque(content)
+    while queue:
+        for other, room in near[queue.popleft()].items():
+            if room > 1e-9 and other not in content:
+                content.add(other)
+                queue.append(other)
+    return [i in content for i in range(len(left))]
 
 
 def main_text(html: str) -> str:
-    """Content blocks of a page in order, one on a line; empty if it has none."""
+    """Content blocks of a page in order, one on a line; empty if it has none.
+
+    A tag that the page's end cuts off is no text.
+    """
     page = _Page()
-    page.feed(html)
+    page.feed(re.sub(r"<[a-zA-Z/!][^<>]*\Z", "", html))
     page.close()
     page._close_block()
     blocks = page.blocks

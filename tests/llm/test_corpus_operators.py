@@ -195,6 +195,18 @@ def test_licence_kinds_and_versions(spark):
     assert [r.licence for r in known] == [name for name, _ in licences.TEMPLATES]
 
 
+def test_licence_names_are_not_guessed(spark):
+    texts = {
+        "Released under the BSD License.": "BSD", "Licensed under CC BY 2.0.": "CC-BY-2.0",
+        "This work is licensed under the GNU Free Documentation License, version 1.3.": "GFDL-1.3",
+        "Released under the Zlib License.": licences.UNKNOWN, "Licensed under CC BY 9.0.": licences.UNKNOWN,
+        "This work is licensed under the GNU General Public License, version 7.": licences.UNKNOWN,
+        "This work was licensed under the GNU General Public License, version 2.": "GPL-2.0",
+    }
+    found = licences.scan(frame(spark, [f"{prose(i)} {text} {prose(i + 50)}" for i, text in enumerate(texts)])).collect()
+    assert [(r.doc_id, r.licence) for r in found] == list(enumerate(texts.values()))
+
+
 def test_licences(spark):
     notice = licences.TEMPLATES[1][1]
     changed = notice.replace("free of charge", "at no charge").replace("sublicense, ", "")
