@@ -31,7 +31,8 @@ _SCHEMA = "doc_id long, item_id long, score double, question_overlap double, ans
 
 @dataclass
 class Index:
-    """Inverted index of the items: postings by term, and bounds by term and block.
+    """Inverted index of the items: postings by term, and the largest weight of each term in
+    each block that holds it (``bounds``: first place by term, blocks, weights).
 
     Weights are shares of an item's own score, so a passage that holds the whole item
     scores 1 and one threshold serves items of any length. ``rare`` has postings of each
@@ -43,7 +44,7 @@ class Index:
     terms: np.ndarray
     items: list[np.ndarray]
     weights: list[np.ndarray]
-    bounds: np.ndarray
+    bounds: tuple[np.ndarray, np.ndarray, np.ndarray]
     rare: tuple[np.ndarray, np.ndarray, np.ndarray]
     rest: np.ndarray
     runs: list[tuple[np.ndarray, np.ndarray]]
@@ -94,11 +95,9 @@ def index(items: list[tuple[int, str, str]]) -> Index:
     weights: list[list[float]] = [[] for _ in terms]
     rare: list[tuple[int, int, float]] = []
     rest = np.zeros(len(full))
-    bounds = np.zeros((len(terms), -(-len(full) // BLOCK)))
     for item, (found, (at, count)) in enumerate(zip(full, places)):
         weight = rarity[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * len(found) / mean))
         weight /= weight.sum()
-        np.maximum.at(bounds, (at, item // BLOCK), weight)
         order = np.argsort(rarity[at], kind="stable")
         common = int(np.searchsorted(np.cumsum(weight[order]), COMMON, "right"))
         rest[item] = weight[order[:common]].sum()
@@ -107,6 +106,12 @@ def index(items: list[tuple[int, str, str]]) -> Index:
             holders[term].append(item)
             weights[term].append(share)
     rare.sort()
+    tops: list[dict[int, float]] = [{} for _ in terms]
+    for top, own, shares in zip(tops, holders, weights):
+        for item, share in zip(own, shares):
+            top[item // BLOCK] = max(share, top.get(item // BLOCK, 0.0))
+    bounds = (np.cumsum([0, *map(len, tops)]), np.array([block for top in tops for block in top], np.int64),
+              np.array([share for top in tops for share in top.values()]))
     postings = (np.searchsorted([term for term, _, _ in rare], np.arange(len(terms) + 1)),
                 np.array([item for _, item, _ in rare], np.int64), np.array([share for _, _, share in rare]))
     return Index(np.array([items[i][0] for i in kept]), terms, [np.array(x) for x in holders], [np.array(x) for x in weights],
@@ -121,9 +126,14 @@ def retrieve(known: Index, terms: np.ndarray, threshold: float) -> list[tuple[in
     in a term past the point where the bounds before it could not reach the threshold.
     """
     found = []
-    bounds = known.bounds[terms]
-    for block in np.flatnonzero(bounds.sum(0) >= threshold - 1e-9):
-        upper = bounds[:, block]
+    begins, blocks, most = known.bounds
+    size = begins[terms + 1] - begins[terms]
+    place = np.repeat(begins[terms] - np.cumsum(size) + size, size) + np.arange(size.sum())
+    near, inverse = np.unique(blocks[place], return_inverse=True)
+    for number in np.flatnonzero(np.bincount(inverse, most[place], len(near)) >= threshold - 1e-9):
+        block, here = near[number], np.flatnonzero(inverse == number)
+        upper = np.zeros(len(terms))
+        upper[np.searchsorted(np.cumsum(size), here, "right")] = most[place[here]]
         order = np.argsort(upper)
         pivot = int(np.searchsorted(np.cumsum(upper[order]), threshold - 1e-9))
         low, high = block * BLOCK, (block + 1) * BLOCK

@@ -169,11 +169,12 @@ class Encoder:
     """Ids of whole texts by the tokenizers library, which sees each recent piece once.
 
     A byte-level split never spans the last blank before a word, nor a letter and the mark
-    after it. Texts are cut there; pieces are told apart by 64-bit hashes of their bytes.
-    Texts with a special token's string or with blanks beyond ASCII are encoded whole.
+    after it. Texts are cut there; pieces are told apart by 64-bit hashes of their bytes, which
+    only long pieces could be built to share. Texts with a longer piece, a special token's
+    string or blanks beyond ASCII are encoded whole.
     """
 
-    PIECES = 600_000
+    PIECES, LONGEST = 600_000, 256
 
     def __init__(self, path: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -234,7 +235,8 @@ class Encoder:
         ids = self.flat[np.repeat(self.begins[place] - ends + sizes, sizes) + np.arange(int(ends[-1]))]
         cuts = np.append(0, ends)[np.searchsorted(starts, block.bounds)]
         found = [ids[a:b] for a, b in zip(cuts, cuts[1:])]
-        odd = {int(np.searchsorted(block.bounds, x.start(), "right")) - 1 for x in self.whole.finditer(data)}
+        long = starts[np.diff(starts, append=len(data)) > self.LONGEST]
+        odd = {int(row) for row in np.searchsorted(block.bounds, long, "right") - 1} | {int(np.searchsorted(block.bounds, x.start(), "right")) - 1 for x in self.whole.finditer(data)}
         for row in odd:
             text = data[block.bounds[row]: block.bounds[row + 1]].tobytes().decode()
             found[row] = np.array(self._packed([text])[0], self.kind)

@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -72,6 +73,7 @@ def test_token_store(spark, folder, tmp_path):
     for i, text in enumerate(texts):
         ids = [*library.encode(text or "", add_special_tokens=False).ids, 0]
         assert (found[i].start, found[i].n_tokens) == (start, len(ids))
+        assert found[i].ids_crc32 == zlib.crc32(np.array(ids, "<u4"))
         start += len(ids)
     ids = np.random.default_rng(0).integers(0, 300, 600_000).astype(np.uint16)
     shard = token_store.Shard(token_store.ShardWriter.pack(ids, [1], np.array([len(ids)])))
@@ -309,3 +311,31 @@ def test_bounded_sample_ignores_placement(spark):
     first, second = ({row.id for row in inputs.bounded_sample(part, "key", 300).collect()} for part in (frame.repartition(7), frame.coalesce(1)))
     assert first == second and 290 <= len(first) <= 300
     assert inputs.bounded_sample(frame, "key", 6000).count() == 5000
+
+
+def test_texts_built_to_share_a_hash_keep_their_ids(folder):
+    """Words of 1,024 and more letters can share a polynomial hash by design (Thue-Morse)."""
+    path = os.path.join(folder, "byte_bpe_50k.json")
+    first = "".join("ab"[bin(i).count("1") % 2] for i in range(2048))
+    second = first.translate(str.maketrans("ab", "ba"))
+    library = Tokenizer.from_file(path)
+    for text, ids in zip((first, second), token_store.Encoder(path).encode(pa.array([first, second]))):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_rules_judge_texts_in_order(spark):
+    """The first rule that holds decides; the base test comes before all."""
+    condition = quality.Condition
+    rules = [(condition("symbol_share", True, 0.2), condition("word_length", False, 9.0)), (condition("upper_share", True, 0.5),)]
+    calm, loud = prose(1), prose(2).upper()
+    texts = [calm, loud, " ".join("a#$" for _ in range(3)), " ".join(f"{word[:3]}##" for word in calm.split()), None, " ".join(["same words again"] * 30)]
+    found = quality.judged(frame(spark, texts), rules).select("doc_id", "quality.rule").collect()
+    assert dict(map(tuple, found)) == {0: 0, 1: 3, 2: 1, 3: 2, 4: 1, 5: 1}
+
+
+def test_learned_rules_reject_what_they_learned(spark):
+    poor = [" ".join(f"{word}{'#' * (1 + i % 3)}" for word in prose(i).split()) for i in range(60)]
+    docs = frame(spark, [prose(100 + i) for i in range(60)] + poor)
+    labels = docs.selectExpr("doc_id", "int(doc_id < 60) AS quality").where("doc_id % 3 > 0")
+    judged = quality.judged(docs, quality.learn(docs, labels)).where("doc_id % 3 = 0")
+    assert {row.doc_id for row in judged.where("quality.rule = 0").collect()} == set(range(0, 60, 3))
