@@ -73,12 +73,15 @@ class FittedModel:
 
 def _fit(kind: str, estimator, train: DataFrame, features: FeatureModel | None) -> FittedModel:
     """Fit the feature stages, unless given, and the estimator; ``train`` is read once."""
-    columns = training_columns(train)
-    try:
-        features = features or fit_features(columns)
-        data = feature_frame(features, columns)
-    finally:
-        columns.unpersist()
+    if features:
+        data = feature_frame(features, train.hint("rebalance"))
+    else:
+        columns = training_columns(train)
+        try:
+            features = fit_features(columns)
+            data = feature_frame(features, columns)
+        finally:
+            columns.unpersist()
     try:
         return FittedModel(kind, features, estimator.fit(data))
     finally:
