@@ -23,13 +23,14 @@ from skylag.operators.prepare import CATEGORICAL, NUMERIC
 
 LR_DEFAULTS = {"reg_param": 0.01, "elastic_net_param": 0.0, "max_iter": 100}
 SVM_DEFAULTS = {"reg_param": 0.01, "max_iter": 100}
+TO_CONVERGENCE = {"max_iter": 1000, "tol": 1e-9}
 THRESHOLD_PROB = 0.5
 
 
-def logistic(reg_param: float, elastic_net_param: float, max_iter: int) -> LogisticRegression:
+def logistic(reg_param: float, elastic_net_param: float, max_iter: int, tol: float = 1e-6) -> LogisticRegression:
     """Mean log-loss + reg_param * (a L1 + (1 - a)/2 L2), intercept unpenalised."""
     return LogisticRegression(featuresCol=FEATURES, labelCol="label", regParam=reg_param,
-                              elasticNetParam=elastic_net_param, maxIter=max_iter)
+                              elasticNetParam=elastic_net_param, maxIter=max_iter, tol=tol)
 
 
 def linear_svm(reg_param: float, max_iter: int) -> LinearSVC:
@@ -89,8 +90,8 @@ def _fit(kind: str, estimator, train: DataFrame, features: FeatureModel | None)
 
 
 def fit_lr(train: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.0,
-           max_iter: int = 100, features: FeatureModel | None = None) -> FittedModel:
-    return _fit("lr", logistic(reg_param, elastic_net_param, max_iter), train, features)
+           max_iter: int = 100, features: FeatureModel | None = None, tol: float = 1e-6) -> FittedModel:
+    return _fit("lr", logistic(reg_param, elastic_net_param, max_iter, tol), train, features)
 
 
 def fit_svm(train: DataFrame, reg_param: float = 0.01, max_iter: int = 100,
@@ -105,15 +106,15 @@ def _any_null(cols: list[str]):
     return cond
 
 
-def score_lr(fitted: FittedModel | PipelineModel, rows: DataFrame,
-             keep: list[str] | None = None) -> DataFrame:
+def score_lr(fitted: FittedModel | PipelineModel, rows: DataFrame, keep: list[str] | None = None,
+             inputs: list[str] = CATEGORICAL + NUMERIC) -> DataFrame:
     """prob_late = P(label 1); predicted = 1 when prob_late > 0.5.
 
-    A row with a null feature gets null prob_late and predicted.
+    A row with a null in one of ``inputs`` gets null prob_late and predicted.
     """
     keep = list(keep or [])
     pipeline = fitted.pipeline() if isinstance(fitted, FittedModel) else fitted
-    missing = _any_null(CATEGORICAL + NUMERIC)
+    missing = _any_null(inputs)
     scored = pipeline.transform(rows.withColumn("_missing", missing))
     prob = F.when(~F.col("_missing"), vector_to_array(F.col("probability")).getItem(1))
     predicted = (prob > F.lit(THRESHOLD_PROB)).cast("int")

@@ -9,6 +9,9 @@
   ``kind`` is 'lr' (elastic-net logistic regression) or 'svm' (linear SVM).
 - ``feed_delay_job``: the same for both kinds, straight from delivered CSV lines.
 - ``monthly_backtest_job``: each month tested with a model of all earlier months.
+- ``repair_records_job``: landed flights with determined gaps filled, ready for the delay jobs.
+- ``advance_scores_job``: requests scored before departure, from schedule and known history.
+- ``calibrated_requests_job``: requests scored with probabilities that hold.
 - ``train_request_model`` / ``score_requests_job``: fit the logistic pipeline on
   all prepared rows, save it, and score new flight requests with the saved model.
 """
@@ -26,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylag.functions.columns import FLIGHT_KEY, ROW_ID, is_late, label, month_of
-from skylag.operators import evaluate, explore, features, history, models, prepare, records, tuning
+from skylag.operators import (calibration, evaluate, explore, features, history, models, prepare, records, repair,
+                              tuning)
 from skylag.sources import feed
 from skylag.streaming import loaders
 
@@ -279,3 +283,76 @@ def score_requests_job(spark: SparkSession, records: DataFrame, requests: DataFr
     score_requests(model, requests).write.parquet(scores_path)
     return JobResult({"scores": spark.read.parquet(scores_path)},
                      {"model": model_dir, "scores": scores_path})
+
+
+def repair_records_job(spark: SparkSession, records: DataFrame, carriers: DataFrame, airports: DataFrame,
+                       out_dir: str) -> JobResult:
+    """Write landed flights with their determined gaps filled; the delay jobs take the table as it is.
+
+    ``complete`` reports the rows that are fit for training, before and after.
+    """
+    path = os.path.join(out_dir, "records")
+    repair.repair_records(records, carriers, airports).write.parquet(path)
+    repaired = spark.read.parquet(path)
+    counts = [("before", prepare.drop_incomplete(records).count()), ("after", prepare.drop_incomplete(repaired).count())]
+    return JobResult({"records": repaired, "complete": spark.createDataFrame(counts, "stage string, complete_rows bigint")},
+                     {"records": path})
+
+
+# What is known of a flight ahead of its departure.
+ADVANCE_NUMERIC = [c for c in prepare.NUMERIC if c != "dep_delay_minutes"] + history.LATE_SHARES
+
+
+def _with_known_shares(landed: DataFrame, asked: DataFrame, at: str) -> DataFrame:
+    """``asked`` with the late shares known at ``at``; a group without flights has the share of all."""
+    known = history.known_late_history(landed, asked, at, overall=True)
+    return known.withColumns({c: F.coalesce(c, "all_late_share") for c in history.LATE_SHARES})
+
+
+def advance_scores_job(spark: SparkSession, landed: DataFrame, requests: DataFrame, out_dir: str) -> JobResult:
+    """Chance of a late arrival per request, from the schedule and what was delivered by then.
+
+    The departure delay is not used, so scores can be had before the flight leaves. The model
+    learns from every current flight with a date, an outcome and all features, its late shares
+    being those known at the start of its day. ``scores`` has request_id and prob_late, null
+    where a feature is null or no flight at all was known.
+    """
+    planned = [c for c in prepare.NUMERIC if c != "dep_delay_minutes"]
+    columns = dict.fromkeys([*FLIGHT_KEY, *records.DELIVERY_ORDER, "dest", "arr_del15", *prepare.CATEGORICAL, *planned])
+    flights = records.current_flights(landed.select(*columns)).dropna(
+        subset=["flight_date", "arr_del15", *prepare.CATEGORICAL, *planned])
+    moment = landed.schema["loaded_at"].dataType
+    flights = _with_known_shares(landed, flights.withColumn("day_start", F.col("flight_date").cast(moment)), "day_start")
+    paths = {name: os.path.join(out_dir, name) for name in ("flights", "model", "scores")}
+    (flights.dropna(subset=history.LATE_SHARES)
+     .select(*FLIGHT_KEY, *prepare.CATEGORICAL, *ADVANCE_NUMERIC, label().alias("label")).write.parquet(paths["flights"]))
+    train = spark.read.parquet(paths["flights"])
+    fitted = models.fit_lr(train, features=features.fit_features(train, numeric=ADVANCE_NUMERIC), **models.TO_CONVERGENCE)
+    fitted.pipeline().write().save(paths["model"])
+    asked = _with_known_shares(landed, requests, "requested_at")
+    (models.score_lr(PipelineModel.load(paths["model"]), asked, ["request_id"], prepare.CATEGORICAL + ADVANCE_NUMERIC)
+     .select("request_id", "prob_late").write.parquet(paths["scores"]))
+    return JobResult({"scores": spark.read.parquet(paths["scores"])}, paths)
+
+
+def calibrated_requests_job(spark: SparkSession, landed: DataFrame, requests: DataFrame, out_dir: str,
+                            lr_points=None) -> JobResult:
+    """Requests with the logistic model's probability and the calibrated one.
+
+    The calibration is learned on training rows, each scored by the model of the folds without
+    it. ``reliability`` shows on the test rows, scored by the model of the training rows, how
+    well both probabilities hold. ``model`` and ``calibration`` are saved side by side.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("prepared", "fold_scores", "model", "calibration", "scores", "reliability")}
+    prepared, train, test = write_prepared(spark, landed, paths["prepared"])
+    point = tuning.chosen_point(tuning.cross_validate(spark, train, models=("lr",), lr_points=lr_points), "lr")
+    calibration.fold_scores(train, point).write.parquet(paths["fold_scores"])
+    curve = calibration.fit_calibration(spark.read.parquet(paths["fold_scores"]))
+    curve.write().save(paths["calibration"])
+
+    tested = models.score_lr(models.fit_lr(train, **point), test, keep=["label"])
+    calibration.reliability(calibration.calibrate(curve, tested)).coalesce(1).write.parquet(paths["reliability"])
+    models.fit_lr(prepared.drop("side", "fold"), **point).pipeline().write().save(paths["model"])
+    scores = score_requests(PipelineModel.load(paths["model"]), requests).select("request_id", "prob_late")
+    calibration.calibrate(curve, scores).write.parquet(paths["scores"])
+    return JobResult({name: spark.read.parquet(paths[name]) for name in ("scores", "reliability")}, paths)

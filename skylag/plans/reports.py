@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skylag.operators import (carriers, drift, evaluate, explore, features, history, models, prepare,
-                              records, tuning)
+from skylag.operators import (carriers, comparison, drift, effects, evaluate, explore, features, history,
+                              models, prepare, records, tuning)
 from skylag.plans import jobs
 from skylag.session import work_path
 from skylag.sources import feed, tables
@@ -285,6 +285,44 @@ def score_new_requests(spark, base):
     return result["scores"]
 
 
+def calibrated_requests(spark, base):
+    """Requests with their raw and calibrated late probability."""
+    return jobs.calibrated_requests_job(spark, _records(spark, base), tables.score_requests(spark, base),
+                                        work_path(spark, "calibrated_requests"))["scores"]
+
+
+def advance_scores(spark, base):
+    """Late probability of each request ahead of departure."""
+    return jobs.advance_scores_job(spark, _records(spark, base), tables.score_requests(spark, base),
+                                   work_path(spark, "advance_scores"))["scores"]
+
+
+def known_late_history(spark, base):
+    """Late shares of each request's route, origin and carrier, as known when it was made."""
+    known = history.known_late_history(_records(spark, base), tables.score_requests(spark, base), "requested_at")
+    return known.select("request_id", *[f"{name}_{figure}" for name in history.GROUPS for figure in ("flights", "late_share")])
+
+
+def feature_ablation(spark, base):
+    return comparison.feature_ablation(*_written_sides(spark, base, "feature_ablation"))
+
+
+def model_lead_test(spark, base):
+    """Both chosen models on the same test rows, and whether the lead of one may be chance."""
+    train, test = _written_sides(spark, base, "model_lead_test")
+    cv = tuning.cross_validate(spark, train)
+    lr = models.fit_lr(train, **tuning.chosen_point(cv, "lr"))
+    svm = models.fit_svm(train, **tuning.chosen_point(cv, "svm"))
+    scored = models.score_lr(lr, test, keep=["label", *prepare.CATEGORICAL, *prepare.NUMERIC])
+    path = work_path(spark, "model_lead_test", "scored")
+    models.score_svm(svm, scored, keep=["label", "prob_late"]).write.parquet(path)
+    return comparison.model_lead_test(spark.read.parquet(path))
+
+
+def adjusted_delay_effects(spark, base):
+    return effects.adjusted_delay_effects(_current(spark, base, ["operating_carrier", "dest", "crs_dep_time", "arr_delay"]))
+
+
 # Record maintenance ----------------------------------------------------------------
 
 def distinct_records(spark, base):
@@ -301,6 +339,12 @@ def apply_flight_updates(spark, base):
                                   work_path(spark, "apply_flight_updates"))["flights"]
 
 
+def repair_records(spark, base):
+    """Landed flights with the gaps filled that their other columns determine."""
+    return jobs.repair_records_job(spark, _records(spark, base), tables.read_table(spark, base, tables.CARRIERS),
+                                   tables.read_table(spark, base, tables.AIRPORTS), work_path(spark, "repair_records"))["records"]
+
+
 def restatement_delta(spark, base):
     return records.restatement_delta(_records(spark, base))
 

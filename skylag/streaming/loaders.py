@@ -16,6 +16,8 @@ a restart give the same final table as one run.
   disk, in the RocksDB state store.
 - ``feed_stream_ingest``: parse delivered CSV line files into typed rows and
   quarantined lines; each file's partition is overwritten, so replays add nothing.
+- ``delay_ranges_stream``: arrival delays that half, 80 and 95 percent of a route's flights
+  do not exceed. The state is one sketch of bounded size per route.
 - ``updates_stream_merge``: fold carrier corrections into a flight table.
 - ``requests_stream_scoring``: score flight requests with a saved model.
 """
@@ -105,6 +107,42 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", *feed.FEED_COLUMNS)
 
 
+DELAY_SHARES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
+SKETCH_SIZE = 1600  # a quantile's rank is then off by about 0.2 percent
+
+
+def delay_ranges_stream(spark: SparkSession, source_path: str, schema: StructType, table_path: str,
+                        checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
+    """Keep each route's arrival-delay quantiles up to date as delivered rows land.
+
+    Every delivered row with an arrival delay counts. Earlier files are not read again: their
+    delays live on in the route's quantile sketch, which grows with the logarithm of its rows.
+    Each batch adds new rows for the routes it touched; it counts once its version is listed,
+    so a batch cut short and run again leaves no trace. Read with ``read_delay_ranges``.
+    """
+    rows = _source(spark, source_path, schema, max_files_per_trigger)
+    sketches = (rows.where(F.col("arr_delay").isNotNull()).groupBy("origin", "dest")
+                .agg(F.count("*").alias("flights"), F.kll_sketch_agg_double("arr_delay", SKETCH_SIZE).alias("sketch")))
+    ranges = sketches.select("origin", "dest", "flights", *[
+        F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in DELAY_SHARES.items()])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        version = f"{batch_id:010d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(f"{table_path}/ranges/version={version}")
+        (batch.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+         .write.mode("append").parquet(f"{table_path}/finished"))
+
+    _run(ranges.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path))
+
+
+def read_delay_ranges(spark: SparkSession, table_path: str) -> DataFrame:
+    """Newest row per route of a table kept by ``delay_ranges_stream``."""
+    figures = ["flights", *DELAY_SHARES]
+    finished = spark.read.parquet(f"{table_path}/finished")
+    return (spark.read.parquet(f"{table_path}/ranges").join(finished, "version", "left_semi").groupBy("origin", "dest")
+            .agg(F.max_by(F.struct(*figures), "version").alias("newest")).select("origin", "dest", "newest.*"))
+
+
 def _month() -> Column:
     return F.trunc("flight_date", "month")
 
