@@ -27,7 +27,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,9 +35,6 @@ from skylag.functions.columns import FLIGHT_KEY, ROW_ID, is_late, month_of
 from skylag.operators import records as rec
 from skylag.sources import feed
 
-DELETED = "_deleted"
-MONTH = "_month"
-
 
 def _source(spark: SparkSession, path: str, schema: StructType,
             max_files_per_trigger: int | None) -> DataFrame:
@@ -107,6 +104,13 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("file_name", "line_no", *feed.FEED_COLUMNS)
 
 
+def _add_version(rows: DataFrame, table_path: str, part: str, version: str) -> None:
+    """Write ``rows`` below ``part`` of a table, then list their version as finished."""
+    rows.write.parquet(f"{table_path}/{part}/version={version}")
+    (rows.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/finished"))
+
+
 DELAY_SHARES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
 SKETCH_SIZE = 1600  # a quantile's rank is then off by about 0.2 percent
 
@@ -127,10 +131,7 @@ def delay_ranges_stream(spark: SparkSession, source_path: str, schema: StructTyp
         F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in DELAY_SHARES.items()])
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        version = f"{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(f"{table_path}/ranges/version={version}")
-        (batch.sparkSession.createDataFrame([(version,)], "version string").coalesce(1)
-         .write.mode("append").parquet(f"{table_path}/finished"))
+        _add_version(batch, table_path, "ranges", f"{batch_id:010d}-{uuid.uuid4().hex[:8]}")
 
     _run(ranges.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint_path))
 
@@ -143,70 +144,38 @@ def read_delay_ranges(spark: SparkSession, table_path: str) -> DataFrame:
             .agg(F.max_by(F.struct(*figures), "version").alias("newest")).select("origin", "dest", "newest.*"))
 
 
-def _month() -> Column:
-    return F.trunc("flight_date", "month")
-
-
-def _write_version(rows: DataFrame, table_path: str, number: int) -> None:
-    """Add ``rows`` as a new version of their months; it counts once these are listed.
-
-    The list is one file, so a stop at any point leaves the table as it was or as it will be.
-    """
-    version = f"{number:010d}-{uuid.uuid4().hex[:8]}"
-    folder = f"{table_path}/rows/version={version}"
-    rows = rows.withColumn(MONTH, _month())
-    rows.hint("rebalance", F.col(MONTH)).write.partitionBy(MONTH).parquet(folder)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    (written.select(MONTH, F.lit(version).alias("version")).distinct().coalesce(1)
-     .write.mode("append").parquet(f"{table_path}/months"))
-
-
 def init_flight_table(current: DataFrame, table_path: str) -> None:
     """Write the starting flight table (one row per flight key) to a new folder.
 
-    Rows are kept by version and month. A change adds a version of the months it touches
-    and never rewrites a file; readers take the newest version of each month.
+    Its rows are written once. A change adds only itself, and readers merge the changes in,
+    so the cost of a change does not depend on how many flights its months hold.
     """
-    _write_version(current.withColumn(DELETED, F.lit(False)), table_path, 0)
-
-
-def _newest_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    newest = spark.read.parquet(f"{table_path}/months").groupBy(MONTH).agg(F.max("version").alias("version"))
-    rows = spark.read.parquet(f"{table_path}/rows").withColumn(MONTH, F.col(MONTH).cast("date"))
-    return rows.alias("t").join(newest.alias("n"), F.expr(f"t.version = n.version AND t.{MONTH} <=> n.{MONTH}"), "left_semi")
+    current.write.parquet(f"{table_path}/rows")
+    current.sparkSession.createDataFrame([], "version string").write.parquet(f"{table_path}/finished")
 
 
 def read_flight_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
     """Surviving flights of a table kept by ``upsert_changes``."""
-    return _newest_rows(spark, table_path).where(~F.col(DELETED)).select(*columns)
+    flights = spark.read.parquet(f"{table_path}/rows")
+    finished = [r.version for r in spark.read.parquet(f"{table_path}/finished").collect()]
+    if finished:
+        changes = spark.read.parquet(*[f"{table_path}/changes/version={version}" for version in finished])
+        # Summaries are maxima in the order of the changes, and so is what several of them add up to.
+        latest = changes.groupBy(*FLIGHT_KEY).agg(*[F.max(c).alias(c) for c in changes.columns if c not in FLIGHT_KEY])
+        flights = rec.apply_change_summary(flights, latest)
+    return flights.select(*columns)
 
 
 def upsert_changes(spark: SparkSession, summary: DataFrame, table_path: str,
                    columns: list[str]) -> None:
-    """Upsert per-flight change summaries into the flight table.
+    """Upsert per-flight change summaries into the flight table with these ``columns``.
 
-    Only the months named by the summaries are read and written anew. A deleted flight
-    stays as a row flagged ``_deleted``, so that later changes to it find it gone. The
-    summaries are cumulative maxima, so writing one again changes nothing. They are
-    written beside the rows first: a stream then works out each batch once.
+    The summaries are added as a new version, which counts once it is listed: a stop at any
+    point leaves the table as it was or as it will be. A deleted flight stays deleted,
+    whatever changes follow, and adding a summary again changes nothing.
     """
-    changes = f"{table_path}/changes/{uuid.uuid4().hex}"
-    summary.write.parquet(changes)
-    summary = spark.read.schema(summary.schema).parquet(changes)
-    months = [r[0] for r in summary.groupBy(_month()).count().collect()]
-    if not months:
-        return
-    touched = F.col(MONTH).isin([m for m in months if m is not None])
-    if None in months:
-        touched = touched | F.col(MONTH).isNull()
-    c, s = _newest_rows(spark, table_path).where(touched).alias("c"), summary.alias("s")
-    joined = c.join(s, rec.null_safe_join_condition(c, s, FLIGHT_KEY), "left")
-    merged = joined.select(
-        *[F.coalesce(F.col(f"s.last_{name}.v"), F.col(f"c.{name}")).alias(name) if name in rec.UPDATABLE
-          else F.col(f"c.{name}").alias(name) for name in columns],
-        (F.col(f"c.{DELETED}") | F.coalesce(F.col("s.deleted"), F.lit(False))).alias(DELETED))
-    last = spark.read.parquet(f"{table_path}/months").agg(F.max("version")).first()[0]
-    _write_version(merged, table_path, int(last.split("-")[0]) + 1)
+    fields = [f"last_{name}" for name in rec.UPDATABLE if name in columns]
+    _add_version(summary.select(*FLIGHT_KEY, "deleted", *fields), table_path, "changes", uuid.uuid4().hex)
 
 
 def updates_stream_merge(spark: SparkSession, source_path: str, schema: StructType,

@@ -141,3 +141,14 @@ def test_stopped_upsert_leaves_the_flight_table_whole(spark, sf0001, tmp_path, m
         found = loaders.read_flight_table(spark, table, current.columns)
         wanted = records.apply_flight_updates(current, updates)
         assert found.count() == wanted.count() and found.exceptAll(wanted.checkpoint()).isEmpty()
+
+
+def test_corrections_do_not_write_the_flights_again(spark, sf0001, tmp_path):
+    current = records.current_flights(tables.flight_records(spark, sf0001))
+    changes = tables.flight_updates(spark, sf0001).limit(20).checkpoint()
+    result = jobs.apply_updates_job(spark, current, changes, str(tmp_path))
+    flights = result.paths["flights"]
+    written = sum(spark.read.parquet(str(path)).count() for path in (tmp_path / "flights").rglob("*.parquet"))
+    assert written <= current.count() + changes.count() + 1  # the flights, the changes and the list of versions
+    assert result["flights"].count() == records.apply_flight_updates(current, changes).count()
+    assert spark.read.parquet(f"{flights}/rows").count() == current.count()
