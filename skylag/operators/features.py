@@ -9,7 +9,7 @@ dep_delay_minutes, month, day_of_week, distance, crs_arr_time) and each slot is
 divided by its sample standard deviation without centring (0 where it is 0).
 
 Fitting reads the data twice: one job counts the categories (distinct values per
-column, small), one computes the per-slot moments. Everything else is a map.
+column, small), whose number sizes the encoder; one computes the per-slot moments. Everything else is a map.
 """
 
 from __future__ import annotations
@@ -72,10 +72,12 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
         clip = ", ".join(f"least({r}, {float(max(len(lab) - 1, 0))}) AS {_idx(c)}"
                          for c, r, lab in zip(categorical, raw, labels))
         clipper = SQLTransformer(statement=f"SELECT *, {clip} FROM __THIS__")
-        indexed = clipper.transform(indexer.transform(train))
+        # The encoder learns only how many indexes there are, which the labels tell.
+        highest = train.sparkSession.range(1).select(
+            *[F.lit(float(max(len(lab) - 1, 0))).alias(_idx(c)) for c, lab in zip(categorical, labels)])
         encoder = OneHotEncoder(inputCols=[_idx(c) for c in categorical],
                                 outputCols=[_vec(c) for c in categorical],
-                                dropLast=True).fit(indexed)
+                                dropLast=True).fit(highest)
         stages += [indexer, clipper, encoder]
         for c, lab in zip(categorical, labels):
             names += [f"{c}={v}" for v in lab[:-1]]

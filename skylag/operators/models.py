@@ -8,6 +8,7 @@ class-1 probability or margin and the 0/1 decision, so no Python runs per row.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,6 +26,7 @@ LR_DEFAULTS = {"reg_param": 0.01, "elastic_net_param": 0.0, "max_iter": 100}
 SVM_DEFAULTS = {"reg_param": 0.01, "max_iter": 100}
 TO_CONVERGENCE = {"max_iter": 1000, "tol": 1e-9}
 THRESHOLD_PROB = 0.5
+ROWS_PER_TASK = 400_000  # an optimiser step over so many rows takes about 0.1 s
 
 
 def logistic(reg_param: float, elastic_net_param: float, max_iter: int, tol: float = 1e-6) -> LogisticRegression:
@@ -55,6 +57,15 @@ def feature_frame(model: FeatureModel, rows: DataFrame) -> DataFrame:
     return out
 
 
+def step_frame(data: DataFrame) -> DataFrame:
+    """Persisted ``data`` in as many partitions as its rows keep busy for one optimiser step.
+
+    Each step is a job of its own. Over a few full partitions it is one stage; over many
+    small ones it takes three, which cost more than the sums themselves.
+    """
+    return data.coalesce(max(1, math.ceil(data.count() / ROWS_PER_TASK)))
+
+
 @dataclass
 class FittedModel:
     kind: str  # 'lr' or 'svm'
@@ -84,7 +95,7 @@ def _fit(kind: str, estimator, train: DataFrame, features: FeatureModel | None)
         finally:
             columns.unpersist()
     try:
-        return FittedModel(kind, features, estimator.fit(data))
+        return FittedModel(kind, features, estimator.fit(step_frame(data)))
     finally:
         data.unpersist()
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from skylag.operators.evaluate import auc_exact_value
 from skylag.operators.features import fit_features
-from skylag.operators.models import feature_frame, linear_svm, logistic, training_columns
+from skylag.operators.models import feature_frame, linear_svm, logistic, step_frame, training_columns
 from skylag.operators.prepare import NUM_FOLDS, with_fold
 
 # Grids of the original tuning, in listed order.
@@ -108,10 +108,9 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
     ``train`` is the training side of the split; a ``fold`` column, when present,
     is used as is (one written with the rows saves hashing on every pass). Chosen: highest avg_auc per model,
     ties to the earlier point in grid order (reg_param, elastic_net_param, max_iter).
-    ``parallelism`` is the number of fits in flight; by default twice the
-    session's default parallelism (its core count): a fit whose data is a few
-    partitions leaves cores idle between its short optimiser steps, and the
-    longest chain of rising max_iter fits sets the wall time.
+    ``parallelism`` is the number of fits in flight; by default as many as give each core of
+    the session four partitions, at least two. Every fit holds its own copy of its rows, so
+    the larger the data, the fewer run at a time.
     """
     points: list[tuple[str, tuple]] = []
     if "lr" in models:
@@ -119,19 +118,21 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
     if "svm" in models:
         points += [("svm", p) for p in (svm_points or svm_grid())]
     folded = training_columns(train if "fold" in train.columns else with_fold(train), ["fold"])
-    tasks = [(f, run) for run in _runs(points) for f in range(NUM_FOLDS)]
-    if parallelism is None:
-        parallelism = 2 * spark.sparkContext.defaultParallelism
-    parallelism = max(1, min(parallelism, len(tasks)))
+    tasks = [(f, run) for f in range(NUM_FOLDS) for run in _runs(points)]
     aucs: dict[tuple[int, int], float] = {}
     folds: list[tuple] = []
     try:
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            # The folds' feature fits are independent jobs: run them side by side.
+        # The folds' feature fits are independent jobs: run them side by side.
+        with ThreadPoolExecutor(max_workers=NUM_FOLDS) as pool:
             folds.extend(pool.map(lambda f: _fold_frames(folded, f), range(NUM_FOLDS)))
-            folded.unpersist()
+        folded.unpersist()
+        steps = [tuple(map(step_frame, parts)) for parts in folds]
+        if parallelism is None:
+            partitions = max(fit_data.rdd.getNumPartitions() for fit_data, _ in steps)
+            parallelism = max(2, 4 * spark.sparkContext.defaultParallelism // partitions)
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             for (f, _), result in zip(tasks, pool.map(
-                    lambda t: _fold_aucs(folds, t[0], points, t[1]), tasks)):
+                    lambda t: _fold_aucs(steps, t[0], points, t[1]), tasks)):
                 for i, auc in result.items():
                     aucs[(f, i)] = auc
     finally:

@@ -126,3 +126,11 @@ def test_grid_choice_ties_go_to_the_earlier_point(spark, sf0001):
 def test_grids_have_27_and_9_points():
     assert len(tuning.lr_grid()) == 27
     assert len(tuning.svm_grid()) == 9
+
+
+def test_optimiser_steps_run_over_full_partitions(spark, monkeypatch):
+    rows = spark.range(0, 35, 1, 12)
+    assert models.step_frame(rows).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 10)
+    assert models.step_frame(rows).rdd.getNumPartitions() == 4
+    assert models.step_frame(rows.where("id < 0")).count() == 0
