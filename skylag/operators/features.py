@@ -47,7 +47,7 @@ def _vec(c: str) -> str:
     return f"{c}_vec"
 
 
-def _fit_index(train: DataFrame, categorical: list[str]) -> StringIndexerModel:
+def fit_index(train: DataFrame, categorical: list[str]) -> StringIndexerModel:
     return StringIndexer(inputCols=categorical, outputCols=[f"{c}_raw_index" for c in categorical],
                          stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
 
@@ -66,7 +66,7 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
     names: list[str] = []
     vec_cols: list[str] = []
     if categorical:
-        indexer = _fit_index(train, categorical)
+        indexer = fit_index(train, categorical)
         raw = indexer.getOutputCols()
         labels = indexer.labelsArray
         clip = ", ".join(f"least({r}, {float(max(len(lab) - 1, 0))}) AS {_idx(c)}"
@@ -120,7 +120,7 @@ def one_hot_long(prepared: DataFrame, categorical: list[str] | None = None) -> D
     is never shuffled.
     """
     categorical = list(CATEGORICAL if categorical is None else categorical)
-    indexer = _fit_index(prepared, categorical)
+    indexer = fit_index(prepared, categorical)
     slots = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(raw).cast("int").alias("slot"),
                                F.lit(len(values) - 1).alias("rarest"))
                       for c, raw, values in zip(categorical, indexer.getOutputCols(), indexer.labelsArray)])

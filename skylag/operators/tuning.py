@@ -1,25 +1,23 @@
 """Cross-validated grid search for both delay models.
 
 Three folds of the training rows come from ``prepare.fold_of`` (a hash of the row
-identity, so copies share a fold). For each fold the feature pipeline is fitted
-once on the other two folds and shared by every grid point; the result equals
-refitting it per point, at a third of the fits. Each point is scored on the held
-out fold by exact AUC (MLlib's un-binned ROC), and the grid points of a fold are fitted concurrently
-(``parallelism`` threads submitting Spark jobs), which keeps a cluster busy when
-one fit's steps are short.
+identity, so copies share a fold). For each fold the features are scaled on
+the other two folds, once for all grid points. All points of all folds are fitted side
+by side (``joint_fits``), so a pass over the rows serves a step of each, and points that
+differ only in max_iter are one fit, read off on its way. Each point is scored on the held
+out fold by exact AUC.
 """
 
 from __future__ import annotations
 
 import itertools
-from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skylag.operators.evaluate import auc_exact_value
-from skylag.operators.features import fit_features
-from skylag.operators.models import feature_frame, linear_svm, logistic, step_frame, training_columns
+from skylag.operators import joint_fits
+from skylag.operators.models import training_columns
 from skylag.operators.prepare import NUM_FOLDS, with_fold
 
 # Grids of the original tuning, in listed order.
@@ -39,19 +37,6 @@ def svm_grid() -> list[tuple[float, None, int]]:
     return [(r, None, m) for r, m in itertools.product(REG_PARAMS, MAX_ITERS)]
 
 
-def _estimator(model: str, point):
-    reg, en, iters = point
-    if model == "lr":
-        return logistic(reg, en, iters)
-    return linear_svm(reg, iters)
-
-
-def _score_col(model: str):
-    from pyspark.ml.functions import vector_to_array
-    col = "probability" if model == "lr" else "rawPrediction"
-    return vector_to_array(F.col(col)).getItem(1)
-
-
 def _runs(points: list[tuple[str, tuple]]) -> list[list[int]]:
     """Group grid indexes that differ only in max_iter, in ascending max_iter."""
     groups: dict[tuple, list[int]] = {}
@@ -60,57 +45,37 @@ def _runs(points: list[tuple[str, tuple]]) -> list[list[int]]:
     return [sorted(ix, key=lambda i: points[i][1][2]) for ix in groups.values()]
 
 
-def _iterations(fitted) -> int | None:
-    """Optimiser steps taken (LinearSVC exposes its summary as a method)."""
-    summary = fitted.summary
-    summary = summary() if callable(summary) else summary
-    return int(summary.totalIterations)
-
-
-def _fold_aucs(folds: list[tuple], fold: int, points: list[tuple[str, tuple]],
-               run: list[int]) -> dict[int, float]:
-    """Held-out AUC of the points of one run (same model and penalty, rising max_iter).
-
-    The optimiser is deterministic from the same start, so once a fit stops by
-    convergence before its max_iter cap, every larger cap gives the same model:
-    its AUC is reused instead of refitting.
-    """
-    fit_data, val_data = folds[fold]
-    out: dict[int, float] = {}
-    last_auc = None
-    converged = False
-    for i in run:
-        model, point = points[i]
-        if converged:
-            out[i] = last_auc
-            continue
-        fitted = _estimator(model, point).fit(fit_data)
-        scored = fitted.transform(val_data).select("label", _score_col(model).alias("score"))
-        last_auc = auc_exact_value(scored)
-        out[i] = last_auc
-        iters = _iterations(fitted)
-        converged = iters is not None and iters < point[2]
-    return out
-
-
-def _fold_frames(train: DataFrame, fold: int):
-    fit_part = train.where(F.col("fold") != fold)
-    held_out = train.where(F.col("fold") == fold)
-    features = fit_features(fit_part)
-    return feature_frame(features, fit_part), feature_frame(features, held_out)
+def _fold_aucs(train: DataFrame, points: list[tuple[str, tuple]]) -> dict[tuple[int, int], float | None]:
+    """Held-out AUC per fold and point."""
+    fits, runs = [], []
+    for fold, run in itertools.product(range(NUM_FOLDS), _runs(points)):
+        model, (reg, share, _) = points[run[0]]
+        l1 = reg * (share or 0.0)
+        fits.append(joint_fits.Fit(model, fold, l1, reg - l1, [points[i][1][2] for i in run]))
+        runs.append(run)
+    blocks = joint_fits.pack(train)
+    try:
+        at, found = {}, []
+        for fit, run, reached in zip(fits, runs, joint_fits.fit_all(blocks, fits)):
+            for i in run:
+                weights = reached[points[i][1][2]]
+                # A fit that has converged gives one model for every larger max_iter.
+                if not found or found[-1][1] != fit.without or not np.array_equal(found[-1][2], weights):
+                    found.append((fit.kind, fit.without, weights))
+                at[(fit.without, i)] = len(found) - 1
+        aucs = joint_fits.held_out_aucs(blocks, found)
+    finally:
+        blocks.rows.unpersist()
+    return {key: aucs[i] for key, i in at.items()}
 
 
 def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...] = ("lr", "svm"),
-                   parallelism: int | None = None, lr_points=None,
-                   svm_points=None) -> DataFrame:
+                   lr_points=None, svm_points=None) -> DataFrame:
     """Mean held-out AUC of every grid point, one row each, with the chosen point marked.
 
     ``train`` is the training side of the split; a ``fold`` column, when present,
     is used as is (one written with the rows saves hashing on every pass). Chosen: highest avg_auc per model,
     ties to the earlier point in grid order (reg_param, elastic_net_param, max_iter).
-    ``parallelism`` is the number of fits in flight; by default as many as give each core of
-    the session four partitions, at least two. Every fit holds its own copy of its rows, so
-    the larger the data, the fewer run at a time.
     """
     points: list[tuple[str, tuple]] = []
     if "lr" in models:
@@ -118,28 +83,10 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
     if "svm" in models:
         points += [("svm", p) for p in (svm_points or svm_grid())]
     folded = training_columns(train if "fold" in train.columns else with_fold(train), ["fold"])
-    tasks = [(f, run) for f in range(NUM_FOLDS) for run in _runs(points)]
-    aucs: dict[tuple[int, int], float] = {}
-    folds: list[tuple] = []
     try:
-        # The folds' feature fits are independent jobs: run them side by side.
-        with ThreadPoolExecutor(max_workers=NUM_FOLDS) as pool:
-            folds.extend(pool.map(lambda f: _fold_frames(folded, f), range(NUM_FOLDS)))
-        folded.unpersist()
-        steps = [tuple(map(step_frame, parts)) for parts in folds]
-        if parallelism is None:
-            partitions = max(fit_data.rdd.getNumPartitions() for fit_data, _ in steps)
-            parallelism = max(2, 4 * spark.sparkContext.defaultParallelism // partitions)
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            for (f, _), result in zip(tasks, pool.map(
-                    lambda t: _fold_aucs(steps, t[0], points, t[1]), tasks)):
-                for i, auc in result.items():
-                    aucs[(f, i)] = auc
+        aucs = _fold_aucs(folded, points)
     finally:
         folded.unpersist()
-        for fit_data, val_data in folds:
-            fit_data.unpersist()
-            val_data.unpersist()
     rows = []
     for i, (model, (reg, en, iters)) in enumerate(points):
         fold_aucs = [aucs[(f, i)] for f in range(NUM_FOLDS)]

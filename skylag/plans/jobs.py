@@ -101,7 +101,7 @@ def write_prepared(spark: SparkSession, records: DataFrame, path: str,
 
 
 def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir: str,
-                    parallelism: int | None = None, lr_points=None, svm_points=None) -> JobResult:
+                    lr_points=None, svm_points=None) -> JobResult:
     """Tune, refit, score and report one model kind ('lr' or 'svm').
 
     Prepared rows are written once to ``out_dir`` with their side and fold, split
@@ -111,7 +111,7 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
     """
     prepared_path = os.path.join(out_dir, "prepared")
     sides = write_prepared(spark, records, prepared_path)
-    result = _fit_and_report(spark, sides, kind, out_dir, parallelism, lr_points, svm_points)
+    result = _fit_and_report(spark, sides, kind, out_dir, lr_points, svm_points)
     result.paths["prepared"] = prepared_path
     return result
 
@@ -135,17 +135,16 @@ def feed_delay_job(spark: SparkSession, lines: DataFrame, out_dir: str, lr_point
     tables = {}
     for kind in ("lr", "svm"):
         paths[kind] = os.path.join(out_dir, kind)
-        run = _fit_and_report(spark, sides, kind, paths[kind], None, lr_points, svm_points)
+        run = _fit_and_report(spark, sides, kind, paths[kind], lr_points, svm_points)
         tables[kind] = run["metrics"].select(F.lit(kind).alias("model"), "metric", "value")
     metrics = tables["lr"].union(tables["svm"]).select("*", *[F.lit(v).cast("long").alias(c) for c, v in totals.asDict().items()])
     return JobResult({"metrics": metrics}, paths)
 
 
 def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, DataFrame], kind: str, out_dir: str,
-                    parallelism: int | None, lr_points, svm_points) -> JobResult:
+                    lr_points, svm_points) -> JobResult:
     prepared, train, test = sides
-    cv = tuning.cross_validate(spark, train, models=(kind,), parallelism=parallelism,
-                               lr_points=lr_points, svm_points=svm_points)
+    cv = tuning.cross_validate(spark, train, models=(kind,), lr_points=lr_points, svm_points=svm_points)
     cv = cv.persist(StorageLevel.MEMORY_AND_DISK)
     point = tuning.chosen_point(cv, kind)
     if kind == "lr":
