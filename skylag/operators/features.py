@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 StringIndexerModel, VectorAssembler)
@@ -88,14 +89,28 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
     stages.append(assembler)
     if scale:
         assembled = PipelineModel(stages=list(stages)).transform(train)
-        scaler = StandardScaler(inputCol=ASSEMBLED, outputCol=FEATURES,
-                                withStd=True, withMean=False).fit(assembled)
-        stages.append(scaler)
+        stages.append(_scaler().fit(assembled))
     else:
         stages.append(SQLTransformer(statement=f"SELECT *, {ASSEMBLED} AS {FEATURES} FROM __THIS__"))
     return FeatureModel(PipelineModel(stages=stages), names)
 
 
+def _scaler() -> StandardScaler:
+    return StandardScaler(inputCol=ASSEMBLED, outputCol=FEATURES, withStd=True, withMean=False)
+
+
+def fit_vectors(train: DataFrame) -> tuple[FeatureModel, DataFrame]:
+    """The stages of ``fit_features``, and label and assembled vector of each row of ``train``, persisted.
+
+    Rows are encoded once: the scale is learned from the stored vectors, and whoever needs them
+    scaled applies the last stage to them.
+    """
+    model = fit_features(train, scale=False)
+    stages = model.pipeline.stages[:-1]
+    vectors = PipelineModel(stages=stages).transform(train).select("label", ASSEMBLED).persist(StorageLevel.MEMORY_AND_DISK)
+    return FeatureModel(PipelineModel(stages=[*stages, _scaler().fit(vectors)]), model.slot_names), vectors
+
+
 def category_index(prepared: DataFrame, categorical: list[str] | None = None) -> DataFrame:
     """Frequency index of each categorical value: (column_name, value, rows, index).
 

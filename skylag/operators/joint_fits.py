@@ -14,7 +14,8 @@ from collections.abc import Generator, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,23 +52,32 @@ class Fit:
 
 
 def pack(train: DataFrame) -> Blocks:
-    """Blocks of the rows of ``train`` (label, fold and the nine features), persisted."""
+    """Blocks of the rows of ``train`` (label, fold and the nine features), persisted.
+
+    ``train`` is read three times, best from a written table. Rows are packed where they are
+    read; only blocks are dealt out evenly, so no single row is shuffled.
+    """
     counts = {(r.fold, r.label): r["count"] for r in train.groupBy("fold", "label").count().collect()}
     cores = train.sparkSession.sparkContext.defaultParallelism
     partitions = cores * math.ceil(max(1, sum(counts.values())) / (cores * ROWS_PER_PARTITION))
-    indexer = fit_index(train, CATEGORICAL)
-    codes = indexer.getOutputCols()
+    values = [list(v) for v in fit_index(train, CATEGORICAL).labelsArray]
 
-    def packed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = [pa.array(v, pa.string()) for v in values]
         for batch in batches:
-            for fold, rows in batch.groupby("fold"):
-                yield pd.DataFrame({"fold": [fold], "labels": [rows["label"].to_numpy(np.int8).tobytes()],
-                                    "codes": [rows[codes].to_numpy(np.int32).T.tobytes()],
-                                    "numbers": [rows[NUMERIC].to_numpy(np.float64).T.tobytes()]})
+            folds, labels = (batch[c].to_numpy(zero_copy_only=False) for c in ("fold", "label"))
+            codes = np.stack([pc.index_in(batch[c].cast(pa.string()), v).to_numpy(zero_copy_only=False)
+                              for c, v in zip(CATEGORICAL, known)]).astype(np.int32)
+            numbers = np.stack([batch[c].to_numpy(zero_copy_only=False) for c in NUMERIC]).astype(np.float64)
+            for fold in np.unique(folds):
+                at = np.flatnonzero(folds == fold)
+                yield pa.RecordBatch.from_pydict({
+                    "fold": pa.array([fold], pa.int32()), "labels": [labels[at].astype(np.int8).tobytes()],
+                    "codes": [codes[:, at].tobytes()], "numbers": [numbers[:, at].tobytes()]})
 
-    rows = (indexer.transform(train.repartition(partitions)).select("fold", "label", *codes, *NUMERIC)
-            .mapInPandas(packed, "fold int, labels binary, codes binary, numbers binary"))
-    return Blocks(rows.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK), [list(v) for v in indexer.labelsArray], counts)
+    rows = (train.select("fold", "label", *CATEGORICAL, *NUMERIC)
+            .mapInArrow(packed, "fold int, labels binary, codes binary, numbers binary").repartition(partitions))
+    return Blocks(rows.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK), values, counts)
 
 
 def _opened(block: tuple) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -131,7 +141,11 @@ def _hinge(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _log_loss(margins: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     small = np.exp(-np.abs(margins))
     losses = np.maximum(margins, 0).sum(axis=1) - margins @ labels + np.log1p(small).sum(axis=1)
-    return losses, np.where(margins > 0, 1.0, small) / (1 + small) - labels
+    chances = np.maximum(small, margins > 0)  # 1 above a margin of 0, without a branch per row
+    small += 1
+    chances /= small
+    chances -= labels
+    return losses, chances
 
 
 LOSSES = {"lr": _log_loss, "svm": _hinge}

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skylag.operators.features import FEATURES, FeatureModel, fit_features
+from skylag.operators.features import FEATURES, FeatureModel, fit_vectors
 from skylag.operators.prepare import CATEGORICAL, NUMERIC
 
 LR_DEFAULTS = {"reg_param": 0.01, "elastic_net_param": 0.0, "max_iter": 100}
@@ -86,18 +86,18 @@ class FittedModel:
 def _fit(kind: str, estimator, train: DataFrame, features: FeatureModel | None) -> FittedModel:
     """Fit the feature stages, unless given, and the estimator; ``train`` is read once."""
     if features:
-        data = feature_frame(features, train.hint("rebalance"))
+        held = data = feature_frame(features, train.hint("rebalance"))
     else:
         columns = training_columns(train)
         try:
-            features = fit_features(columns)
-            data = feature_frame(features, columns)
+            features, held = fit_vectors(columns)
         finally:
             columns.unpersist()
+        data = features.pipeline.stages[-1].transform(held).select("label", FEATURES)
     try:
         return FittedModel(kind, features, estimator.fit(step_frame(data)))
     finally:
-        data.unpersist()
+        held.unpersist()
 
 
 def fit_lr(train: DataFrame, reg_param: float = 0.01, elastic_net_param: float = 0.0,

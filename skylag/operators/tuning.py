@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.operators import joint_fits
-from skylag.operators.models import training_columns
 from skylag.operators.prepare import NUM_FOLDS, with_fold
 
 # Grids of the original tuning, in listed order.
@@ -82,11 +81,7 @@ def cross_validate(spark: SparkSession, train: DataFrame, models: tuple[str, ...
         points += [("lr", p) for p in (lr_points or lr_grid())]
     if "svm" in models:
         points += [("svm", p) for p in (svm_points or svm_grid())]
-    folded = training_columns(train if "fold" in train.columns else with_fold(train), ["fold"])
-    try:
-        aucs = _fold_aucs(folded, points)
-    finally:
-        folded.unpersist()
+    aucs = _fold_aucs(train if "fold" in train.columns else with_fold(train), points)
     rows = []
     for i, (model, (reg, en, iters)) in enumerate(points):
         fold_aucs = [aucs[(f, i)] for f in range(NUM_FOLDS)]

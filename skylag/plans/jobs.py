@@ -85,15 +85,14 @@ def feed_exploration_job(lines: DataFrame) -> JobResult:
 
 def write_prepared(spark: SparkSession, records: DataFrame, path: str,
                    identity: list[str] = ROW_ID) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Write prepared rows with side and fold, one folder per side; read them back.
+    """Write prepared rows with their side and fold; read them back.
 
     Rows equal in the columns of ``identity`` share a side and a fold.
     Returns (all rows, training rows with their fold, test rows). Jobs that pass
     over the rows many times start from this short lineage, which survives lost
-    executors; a side is read by partition pruning and the fold is a stored column.
+    executors. Side and fold are stored columns: a folder per side would sort all rows first.
     """
-    (prepare.with_side_and_fold(prepare.prepare(records), identity)
-     .write.partitionBy("side").parquet(path))
+    prepare.with_side_and_fold(prepare.prepare(records), identity).write.parquet(path)
     prepared = spark.read.parquet(path)
     train = prepared.where(F.col("side") == "train").drop("side")
     test = prepared.where(F.col("side") == "test").drop("side", "fold")
@@ -104,10 +103,9 @@ def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir:
                     lr_points=None, svm_points=None) -> JobResult:
     """Tune, refit, score and report one model kind ('lr' or 'svm').
 
-    Prepared rows are written once to ``out_dir`` with their side and fold, split
-    into one folder per side, and read back: the many fits of the grid search
-    start from a short lineage that survives lost executors, a side is read by
-    partition pruning and the fold is a stored column, so no pass hashes again.
+    Prepared rows are written once to ``out_dir`` with their side and fold and read
+    back: the many fits of the grid search start from a short lineage that survives
+    lost executors, and no pass hashes again.
     """
     prepared_path = os.path.join(out_dir, "prepared")
     sides = write_prepared(spark, records, prepared_path)

@@ -40,6 +40,34 @@ def test_each_model_is_the_one_that_mllib_fits_alone(train, blocks):
             assert not np.delete(weights[:-1], at).any()
 
 
+def test_a_fit_encodes_its_rows_once(train):
+    """The stored vectors, scaled by the last stage, are those that all feature stages give."""
+    model, vectors = features.fit_vectors(train)
+    whole = features.fit_features(train)
+    try:
+        assert vectors.storageLevel.useMemory and model.slot_names == whole.slot_names
+        once = model.pipeline.stages[-1].transform(vectors).select("label", features.FEATURES)
+        apart = whole.transform(train).select("label", features.FEATURES)
+        assert sorted(map(str, once.collect())) == sorted(map(str, apart.collect()))
+    finally:
+        vectors.unpersist()
+
+
+def test_packed_rows_keep_their_values_and_are_dealt_evenly(train, blocks):
+    """Rows are read from one partition; their blocks go to all tasks."""
+    packed = joint_fits.pack(train.coalesce(1))
+    try:
+        assert packed.rows.getNumPartitions() == blocks.rows.getNumPartitions()
+        found = []
+        for fold, labels, codes, numbers in map(joint_fits._opened, packed.rows.collect()):
+            names = [[values[i] for i in code] for values, code in zip(packed.values, codes)]
+            found += zip([fold] * len(labels), labels, *names, *numbers)
+        rows = train.select("fold", "label", *prepare.CATEGORICAL, *prepare.NUMERIC).collect()
+        assert sorted(found) == sorted(map(tuple, rows))
+    finally:
+        packed.rows.unpersist()
+
+
 def test_auc_of_held_out_rows_counts_every_pair(train, blocks, monkeypatch):
     monkeypatch.setattr(joint_fits, "SCORES_PER_RANGE", 60)
     by_delay, level = np.zeros((2, sum(blocks.sizes) + len(prepare.NUMERIC) + 1))
