@@ -16,12 +16,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import (OneHotEncoder, SQLTransformer, StandardScaler, StringIndexer,
                                 StringIndexerModel, VectorAssembler)
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylag.operators.prepare import CATEGORICAL, NUMERIC
@@ -48,8 +50,12 @@ def _vec(c: str) -> str:
     return f"{c}_vec"
 
 
+def _raw(categorical: list[str]) -> list[str]:
+    return [f"{c}_raw_index" for c in categorical]
+
+
 def fit_index(train: DataFrame, categorical: list[str]) -> StringIndexerModel:
-    return StringIndexer(inputCols=categorical, outputCols=[f"{c}_raw_index" for c in categorical],
+    return StringIndexer(inputCols=categorical, outputCols=_raw(categorical),
                          stringOrderType="frequencyDesc", handleInvalid="keep").fit(train)
 
 
@@ -63,23 +69,43 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
     """
     categorical = list(CATEGORICAL if categorical is None else categorical)
     numeric = list(NUMERIC if numeric is None else numeric)
+    indexers = [fit_index(train, categorical)] if categorical else []
+    labels = [values for indexer in indexers for values in indexer.labelsArray]
+    stages, names = _assembly(train.sparkSession, indexers, labels, categorical, numeric)
+    if scale:
+        assembled = PipelineModel(stages=list(stages)).transform(train)
+        stages.append(_scaler().fit(assembled))
+    else:
+        stages.append(SQLTransformer(statement=f"SELECT *, {ASSEMBLED} AS {FEATURES} FROM __THIS__"))
+    return FeatureModel(PipelineModel(stages=stages), names)
+
+
+def known_features(spark: SparkSession, labels: list[list[str]], spread: np.ndarray) -> FeatureModel:
+    """The model of ``fit_features``, from each category's values in index order and each slot's deviation."""
+    indexers = [StringIndexerModel.from_labels(*column, "keep") for column in zip(labels, CATEGORICAL, _raw(CATEGORICAL))]
+    stages, names = _assembly(spark, indexers, labels, CATEGORICAL, NUMERIC)
+    # The scaler learns only the deviations, and two rows can have them.
+    ends = [(Vectors.dense(side * spread / np.sqrt(2)),) for side in (-1, 1)]
+    return FeatureModel(PipelineModel(stages=[*stages, _scaler().fit(spark.createDataFrame(ends, [ASSEMBLED]))]), names)
+
+
+def _assembly(spark: SparkSession, indexers: list[StringIndexerModel], labels: list[list[str]], categorical: list[str],
+              numeric: list[str]) -> tuple[list, list[str]]:
+    """The stages from ``indexers`` up to the assembled vector, and the name of each of its slots."""
     stages = []
     names: list[str] = []
     vec_cols: list[str] = []
     if categorical:
-        indexer = fit_index(train, categorical)
-        raw = indexer.getOutputCols()
-        labels = indexer.labelsArray
         clip = ", ".join(f"least({r}, {float(max(len(lab) - 1, 0))}) AS {_idx(c)}"
-                         for c, r, lab in zip(categorical, raw, labels))
+                         for c, r, lab in zip(categorical, _raw(categorical), labels))
         clipper = SQLTransformer(statement=f"SELECT *, {clip} FROM __THIS__")
         # The encoder learns only how many indexes there are, which the labels tell.
-        highest = train.sparkSession.range(1).select(
+        highest = spark.range(1).select(
             *[F.lit(float(max(len(lab) - 1, 0))).alias(_idx(c)) for c, lab in zip(categorical, labels)])
         encoder = OneHotEncoder(inputCols=[_idx(c) for c in categorical],
                                 outputCols=[_vec(c) for c in categorical],
                                 dropLast=True).fit(highest)
-        stages += [indexer, clipper, encoder]
+        stages += [*indexers, clipper, encoder]
         for c, lab in zip(categorical, labels):
             names += [f"{c}={v}" for v in lab[:-1]]
             vec_cols.append(_vec(c))
@@ -87,12 +113,7 @@ def fit_features(train: DataFrame, categorical: list[str] | None = None,
     assembler = VectorAssembler(inputCols=vec_cols + numeric, outputCol=ASSEMBLED,
                                 handleInvalid="keep")
     stages.append(assembler)
-    if scale:
-        assembled = PipelineModel(stages=list(stages)).transform(train)
-        stages.append(_scaler().fit(assembled))
-    else:
-        stages.append(SQLTransformer(statement=f"SELECT *, {ASSEMBLED} AS {FEATURES} FROM __THIS__"))
-    return FeatureModel(PipelineModel(stages=stages), names)
+    return stages, names
 
 
 def _scaler() -> StandardScaler:

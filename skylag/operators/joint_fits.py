@@ -3,7 +3,8 @@
 Rows are packed once into blocks of numbers. Each step of all fits is a single pass over
 them: a task adds up the losses and slopes of every model that still moves, and only these
 sums, as long as a feature vector, come back. Objectives, scaling and stopping rules are those
-of MLlib's ``LogisticRegression`` and ``LinearSVC``, so a point fitted alone gives the same model.
+of MLlib's ``LogisticRegression`` and ``LinearSVC``, so a point fitted alone gives the same model,
+and ``as_fitted`` hands a fit over as MLlib's own model.
 """
 
 from __future__ import annotations
@@ -11,17 +12,20 @@ from __future__ import annotations
 import math
 from collections import deque
 from collections.abc import Generator, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LinearSVCModel, LogisticRegressionModel
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylag.operators.features import fit_index
-from skylag.operators.prepare import CATEGORICAL, NUM_FOLDS, NUMERIC
+from skylag.operators import models
+from skylag.operators.features import fit_index, known_features
+from skylag.operators.prepare import CATEGORICAL, NUMERIC
 
 MEMORY = 10  # steps that a fit remembers of its way
 ROWS_PER_PARTITION = 400_000
@@ -34,6 +38,8 @@ class Blocks:
     rows: RDD
     values: list[list[str]]  # of each category, by code
     counts: dict[tuple[int, int], int]  # rows per fold and label
+    base: np.ndarray = field(default_factory=lambda: np.zeros(0))  # numbers near the data, so that squares stay exact enough
+    sums: dict[int, np.ndarray] = field(default_factory=dict)  # per fold: rows of each value and sums over the base, then squares
 
     @property
     def sizes(self) -> list[int]:
@@ -42,14 +48,17 @@ class Blocks:
 
 @dataclass
 class Fit:
-    """One model to fit on all folds but ``without``, read off after each of the ``stops`` steps."""
+    """One model to fit on all folds but those of ``without``, read off after each of the ``stops`` steps."""
     kind: str  # 'lr' or 'svm'
-    without: int
+    without: int | tuple[int, ...]
     l1: float
     l2: float
     stops: list[int]
     tol: float = 1e-6
 
+    def __post_init__(self) -> None:
+        self.without = (self.without,) if isinstance(self.without, int) else self.without
+
 
 def pack(train: DataFrame) -> Blocks:
     """Blocks of the rows of ``train`` (label, fold and the nine features), persisted.
@@ -77,7 +86,9 @@ def pack(train: DataFrame) -> Blocks:
 
     rows = (train.select("fold", "label", *CATEGORICAL, *NUMERIC)
             .mapInArrow(packed, "fold int, labels binary, codes binary, numbers binary").repartition(partitions))
-    return Blocks(rows.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK), values, counts)
+    blocks = Blocks(rows.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK), values, counts)
+    _add_up(blocks)
+    return blocks
 
 
 def _opened(block: tuple) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
@@ -87,14 +98,10 @@ def _opened(block: tuple) -> tuple[int, np.ndarray, np.ndarray, np.ndarray]:
             np.frombuffer(numbers, np.float64).reshape(-1, len(labels)))
 
 
-def scaling(blocks: Blocks) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Per fold left out: what each slot is multiplied by, and its mean, on the other folds.
-
-    They are those of ``features.fit_features``: one over the sample standard deviation, and 0
-    for a slot that does not vary, a value not seen and the rarest value of each category.
-    """
+def _add_up(blocks: Blocks) -> None:
+    """Fill in ``base`` and ``sums`` of ``blocks``, in one pass over the rows."""
     sizes, folds = blocks.sizes, sorted({fold for fold, _ in blocks.counts})
-    base = _opened(blocks.rows.first())[3][:, :1]  # near the data, so that squares stay exact enough
+    base = blocks.base = _opened(blocks.rows.first())[3][:, :1]
 
     def added(part: Iterable[tuple]) -> Iterator[np.ndarray]:
         total = np.zeros((len(folds), 2, sum(sizes) + len(base)))
@@ -103,21 +110,31 @@ def scaling(blocks: Blocks) -> dict[int, tuple[np.ndarray, np.ndarray]]:
             total[folds.index(fold)] += [np.concatenate([*counts, x.sum(axis=1)]) for x in (numbers, numbers ** 2)]
         yield total
 
-    sums, found = blocks.rows.mapPartitions(added).reduce(np.add), {}
-    for without in range(NUM_FOLDS):
-        total, squares = sums[[fold != without for fold in folds]].sum(axis=0)
-        rows = sum(n for (fold, _), n in blocks.counts.items() if fold != without)
-        spread = np.sqrt(np.maximum(squares - total ** 2 / max(1, rows), 0) / max(1, rows - 1))
-        at = 0
-        for values in blocks.values:
-            counts = dict(zip(values, total[at:at + len(values)]))
-            order = sorted((v for v in values if counts[v]), key=lambda v: (-counts[v], v.encode("utf-16-be")))
-            spread[[at + values.index(v) for v in order[-1:]]] = 0
-            at += len(values)
-        centre = total / max(1, rows)
-        centre[at:] += base[:, 0]
-        found[without] = np.divide(1, spread, out=np.zeros(len(spread)), where=spread > 0), centre
-    return found
+    blocks.sums = dict(zip(folds, blocks.rows.mapPartitions(added).reduce(np.add)))
+
+
+def _rows(blocks: Blocks, without: tuple[int, ...], label: int) -> int:
+    return sum(n for (fold, side), n in blocks.counts.items() if side == label and fold not in without)
+
+
+def scaling(blocks: Blocks, without: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray, list[list[int]]]:
+    """Deviation and mean of each slot on all folds but ``without``, and each category's codes in index order.
+
+    They are those of ``features.fit_features``: the sample standard deviation, and 0 for a slot
+    that does not vary, a value not seen and the rarest value of each category.
+    """
+    total, squares = sum(sums * (fold not in without) for fold, sums in blocks.sums.items())
+    rows = _rows(blocks, without, 0) + _rows(blocks, without, 1)
+    spread = np.sqrt(np.maximum(squares - total ** 2 / max(1, rows), 0) / max(1, rows - 1))
+    at, orders = 0, []
+    for values in blocks.values:
+        counts = total[at:at + len(values)]
+        orders.append(sorted(np.flatnonzero(counts).tolist(), key=lambda i: (-counts[i], values[i].encode("utf-16-be"))))
+        spread[[at + i for i in orders[-1][-1:]]] = 0
+        at += len(values)
+    centre = total / max(1, rows)
+    centre[at:] += blocks.base[:, 0]
+    return spread, centre, orders
 
 
 def _margins(weights: np.ndarray, codes: np.ndarray, numbers: np.ndarray, sizes: list[int]) -> np.ndarray:
@@ -154,14 +171,14 @@ LOSSES = {"lr": _log_loss, "svm": _hinge}
 def _sums(blocks: Blocks, fits: list[Fit], weights: np.ndarray) -> np.ndarray:
     """Per fit: its slope in each slot and the intercept, and its loss, summed over its rows."""
     sizes = blocks.sizes
-    kinds, without = np.array([fit.kind for fit in fits]), np.array([fit.without for fit in fits])
+    kinds, without = [fit.kind for fit in fits], [fit.without for fit in fits]
 
     def added(part: Iterable[tuple]) -> Iterator[np.ndarray]:
         total = np.zeros((len(weights), weights.shape[1] + 1))
         for fold, labels, codes, numbers in map(_opened, part):
             for kind, loss in LOSSES.items():
-                chosen = np.flatnonzero((kinds == kind) & (without != fold))
-                if len(chosen):
+                chosen = [i for i, left_out in enumerate(without) if kinds[i] == kind and fold not in left_out]
+                if chosen:
                     losses, pulls = loss(_margins(weights[chosen], codes, numbers, sizes), labels)
                     slopes = [np.stack([np.bincount(code, pull, size) for pull in pulls]) for code, size in zip(codes, sizes)]
                     total[chosen] += np.column_stack([*slopes, pulls @ numbers.T, pulls.sum(axis=1), losses])
@@ -239,12 +256,12 @@ def _bracketing(at, value: float, fall: float, length: float):
     raise _NoStep
 
 
-def minimise(start: np.ndarray, l1: np.ndarray, stops: list[int], tol: float,
-             smooth: bool) -> Generator[np.ndarray, tuple[float, np.ndarray], dict[int, np.ndarray]]:
+def minimise(start: np.ndarray, l1: np.ndarray, stops: list[int], tol: float, smooth: bool,
+             found: dict[int, np.ndarray]) -> Generator[np.ndarray, tuple[float, np.ndarray], None]:
     """Lower an objective plus ``l1`` times the sizes of the point's components.
 
-    Yields the points at which it needs the objective and its slope, and returns the point
-    reached after each number of steps in ``stops``; after convergence it stays. A ``smooth``
+    Yields the points at which it needs the objective and its slope, and puts the point reached
+    after each number of steps in ``stops`` into ``found``; after convergence it stays. A ``smooth``
     objective without ``l1`` takes plain limited-memory BFGS steps, others orthant-wise ones.
     """
     def full(x, value, slope):
@@ -263,7 +280,7 @@ def minimise(start: np.ndarray, l1: np.ndarray, stops: list[int], tol: float,
         value, slope = full(*last)
         return value, slope @ way
 
-    x, past, found, failed, last = start, deque(maxlen=MEMORY), {}, False, None
+    x, past, failed, last = start, deque(maxlen=MEMORY), False, None
     value, slope = yield x
     total, lean = full(x, value, slope)
     first, values, steps = total, deque([math.inf], maxlen=20), 0
@@ -295,41 +312,77 @@ def minimise(start: np.ndarray, l1: np.ndarray, stops: list[int], tol: float,
             found[steps] = x
         if abs(total - max(values)) <= tol * first or np.linalg.norm(lean) <= max(tol * total, 1e-8):
             break
-    return {stop: found.get(stop, x) for stop in stops}
+    found |= {stop: x for stop in stops if stop not in found}
+
+
+class SideBySide:
+    """Fits that take their steps in shared passes over the blocks."""
+
+    def __init__(self, blocks: Blocks, fits: list[Fit]) -> None:
+        self.blocks, self.fits = blocks, fits
+        scaled = {without: scaling(blocks, without)[:2] for without in {fit.without for fit in fits}}
+        spreads, self.centres = zip(*(scaled[fit.without] for fit in fits))
+        self.scales = [np.divide(1, spread, out=np.zeros(len(spread)), where=spread > 0) for spread in spreads]
+        self.rows, self.ways = [], []
+        self.points: list[dict[int, np.ndarray]] = [{} for _ in fits]  # reached so far, by steps
+        for fit, points in zip(fits, self.points):
+            late, on_time = (_rows(blocks, fit.without, side) for side in (1, 0))
+            start = np.zeros(len(self.scales[0]) + 1)
+            if fit.kind == "lr" and late and on_time:
+                start[-1] = math.log(late / on_time)
+            l1 = np.append(np.full(len(start) - 1, fit.l1), 0.0)
+            self.rows.append(late + on_time)
+            self.ways.append(minimise(start, l1, fit.stops, fit.tol, fit.kind == "lr" and not fit.l1, points))
+        self.asked = {i: next(way) for i, way in enumerate(self.ways)}
+
+    def _unscaled(self, i: int, point: np.ndarray) -> np.ndarray:
+        weights = point[:-1] * self.scales[i]
+        return np.append(weights, point[-1] - weights @ self.centres[i])
+
+    def run(self, needed: dict[int, int], along: Iterable[int] = ()) -> None:
+        """Go on until each fit in ``needed`` has taken so many steps; those ``along`` move with them meanwhile."""
+        along = set(along)
+        while behind := {i for i, steps in needed.items() if steps not in self.points[i]}:
+            live = [i for i in self.asked if i in behind | along]
+            sums = _sums(self.blocks, [self.fits[i] for i in live], np.stack([self._unscaled(i, self.asked[i]) for i in live]))
+            for i, (*slopes, pull, loss) in zip(live, sums):
+                weights, l2, rows = self.asked[i][:-1], self.fits[i].l2, self.rows[i]
+                slope = self.scales[i] * (np.array(slopes) - self.centres[i] * pull) / rows + l2 * weights
+                try:
+                    self.asked[i] = self.ways[i].send((loss / rows + l2 / 2 * weights @ weights, np.append(slope, pull / rows)))
+                except StopIteration:
+                    del self.asked[i]
+
+    def weights(self, i: int, steps: int) -> np.ndarray:
+        """Weight of each category value and number, then the intercept, on unscaled features."""
+        return self._unscaled(i, self.points[i][steps])
 
 
 def fit_all(blocks: Blocks, fits: list[Fit]) -> list[dict[int, np.ndarray]]:
-    """Per fit and stop: the weight of each category value and number, then the intercept, on unscaled features."""
-    scaled = scaling(blocks)
-    scales, centres = zip(*(scaled[fit.without] for fit in fits))
-    slots, rows, ways = len(scales[0]), [], []
-    for fit in fits:
-        late, on_time = (sum(n for (fold, label), n in blocks.counts.items() if label == side and fold != fit.without)
-                         for side in (1, 0))
-        start = np.zeros(slots + 1)
-        if fit.kind == "lr" and late and on_time:
-            start[-1] = math.log(late / on_time)
-        l1 = np.append(np.full(slots, fit.l1), 0.0)
-        rows.append(late + on_time)
-        ways.append(minimise(start, l1, fit.stops, fit.tol, fit.kind == "lr" and not fit.l1))
-
-    def unscaled(i: int, point: np.ndarray) -> np.ndarray:
-        weights = point[:-1] * scales[i]
-        return np.append(weights, point[-1] - weights @ centres[i])
-
-    asked, found = {i: next(way) for i, way in enumerate(ways)}, {}
-    while asked:
-        live = list(asked)
-        sums = _sums(blocks, [fits[i] for i in live], np.stack([unscaled(i, asked[i]) for i in live]))
-        for i, (*slopes, pull, loss) in zip(live, sums):
-            weights = asked[i][:-1]
-            slope = scales[i] * (np.array(slopes) - centres[i] * pull) / rows[i] + fits[i].l2 * weights
-            try:
-                asked[i] = ways[i].send((loss / rows[i] + fits[i].l2 / 2 * weights @ weights, np.append(slope, pull / rows[i])))
-            except StopIteration as end:
-                del asked[i]
-                found[i] = {stop: unscaled(i, point) for stop, point in end.value.items()}
-    return [found[i] for i in range(len(fits))]
+    """Per fit and stop: the weights of ``SideBySide.weights``."""
+    models = SideBySide(blocks, fits)
+    models.run({i: max(fit.stops) for i, fit in enumerate(fits)})
+    return [{stop: models.weights(i, stop) for stop in fit.stops} for i, fit in enumerate(fits)]
+
+
+def as_fitted(spark: SparkSession, blocks: Blocks, fit: Fit, weights: np.ndarray, estimator) -> models.FittedModel:
+    """``weights`` reached by ``fit`` as the MLlib model that ``estimator`` would give, with its feature stages.
+
+    MLlib has no public way to state a model by its coefficients, so the constructor that its
+    own reader calls is used.
+    """
+    spread, _, orders = scaling(blocks, fit.without)
+    starts = np.cumsum([0, *blocks.sizes])
+    slots = [start + i for start, order in zip(starts, orders) for i in order[:-1]] + list(range(starts[-1], len(spread)))
+    features = known_features(spark, [[values[i] for i in order] for values, order in zip(blocks.values, orders)], spread[slots])
+    coefficients, intercept = weights[slots] * spread[slots], float(weights[-1])
+    late, on_time = (_rows(blocks, fit.without, side) for side in (1, 0))
+    if fit.kind == "lr" and not (late and on_time):  # one label is certain
+        coefficients, intercept = np.zeros(len(slots)), math.inf if late else -math.inf
+    made, name = {"lr": (LogisticRegressionModel, "LogisticRegressionModel"), "svm": (LinearSVCModel, "LinearSVCModel")}[fit.kind]
+    model = made._create_from_java_class(f"org.apache.spark.ml.classification.{name}", estimator.uid,
+                                         Vectors.dense(coefficients), intercept)
+    return models.FittedModel(fit.kind, features, estimator._copyValues(model))
 
 
 def _counted(scores: np.ndarray, late: np.ndarray, on_time: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -101,17 +101,24 @@ def write_prepared(spark: SparkSession, records: DataFrame, path: str,
 
 def delay_model_job(spark: SparkSession, records: DataFrame, kind: str, out_dir: str,
                     lr_points=None, svm_points=None) -> JobResult:
-    """Tune, refit, score and report one model kind ('lr' or 'svm').
+    """``delay_model_jobs`` of one model kind ('lr' or 'svm')."""
+    return delay_model_jobs(spark, records, {kind: out_dir}, lr_points, svm_points)[kind]
 
-    Prepared rows are written once to ``out_dir`` with their side and fold and read
+
+def delay_model_jobs(spark: SparkSession, records: DataFrame, folders: dict[str, str],
+                     lr_points=None, svm_points=None) -> dict[str, JobResult]:
+    """Tune, refit, score and report the model kinds of ``folders``, each in its own folder.
+
+    Prepared rows are written once, to the first folder, with their side and fold and read
     back: the many fits of the grid search start from a short lineage that survives
-    lost executors, and no pass hashes again.
+    lost executors, and no pass hashes again. All kinds share one search.
     """
-    prepared_path = os.path.join(out_dir, "prepared")
+    prepared_path = os.path.join(next(iter(folders.values())), "prepared")
     sides = write_prepared(spark, records, prepared_path)
-    result = _fit_and_report(spark, sides, kind, out_dir, lr_points, svm_points)
-    result.paths["prepared"] = prepared_path
-    return result
+    results = _fit_and_report(spark, sides, folders, lr_points, svm_points)
+    for result in results.values():
+        result.paths["prepared"] = prepared_path
+    return results
 
 
 def feed_delay_job(spark: SparkSession, lines: DataFrame, out_dir: str, lr_points=None,
@@ -130,27 +137,31 @@ def feed_delay_job(spark: SparkSession, lines: DataFrame, out_dir: str, lr_point
     identity = [c for c in prepare.ANALYSIS_COLUMNS if c != "arr_del15"]
     sides = write_prepared(spark, flights, paths["prepared"], identity)
     totals = sides[0].agg(F.count("*").alias("prepared_rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("late_rows")).first()
-    tables = {}
-    for kind in ("lr", "svm"):
-        paths[kind] = os.path.join(out_dir, kind)
-        run = _fit_and_report(spark, sides, kind, paths[kind], lr_points, svm_points)
-        tables[kind] = run["metrics"].select(F.lit(kind).alias("model"), "metric", "value")
+    folders = {kind: os.path.join(out_dir, kind) for kind in ("lr", "svm")}
+    runs = _fit_and_report(spark, sides, folders, lr_points, svm_points)
+    tables = {kind: run["metrics"].select(F.lit(kind).alias("model"), "metric", "value") for kind, run in runs.items()}
     metrics = tables["lr"].union(tables["svm"]).select("*", *[F.lit(v).cast("long").alias(c) for c, v in totals.asDict().items()])
-    return JobResult({"metrics": metrics}, paths)
+    return JobResult({"metrics": metrics}, paths | folders)
 
 
-def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, DataFrame], kind: str, out_dir: str,
-                    lr_points, svm_points) -> JobResult:
+def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, DataFrame], folders: dict[str, str],
+                    lr_points, svm_points) -> dict[str, JobResult]:
     prepared, train, test = sides
-    cv = tuning.cross_validate(spark, train, models=(kind,), lr_points=lr_points, svm_points=svm_points)
-    cv = cv.persist(StorageLevel.MEMORY_AND_DISK)
-    point = tuning.chosen_point(cv, kind)
+    found = tuning.search(spark, train, tuple(folders), lr_points, svm_points)
+    balance = prepare.class_balance(prepared.drop("side", "fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return {kind: _report(spark, found, balance, test, kind, folder) for kind, folder in folders.items()}
+    finally:
+        balance.unpersist()
+
+
+def _report(spark: SparkSession, found: tuning.Search, balance: DataFrame, test: DataFrame, kind: str, out_dir: str) -> JobResult:
+    """Score ``test`` with the chosen model of ``kind`` and save the run to ``out_dir``."""
+    cv, fitted = found.table.where(F.col("model") == kind), found.fitted(kind)
     if kind == "lr":
-        fitted = models.fit_lr(train, **point)
         scored = models.score_lr(fitted, test, keep=["source_file", "source_line", "label"])
         score_col = "prob_late"
     else:
-        fitted = models.fit_svm(train, **point)
         scored = models.score_svm(fitted, test, keep=["source_file", "source_line", "label"])
         score_col = "margin"
     model_path = os.path.join(out_dir, "model")
@@ -160,7 +171,7 @@ def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, Data
     scored = spark.read.parquet(scored_path)
 
     tables = {
-        "class_balance": prepare.class_balance(prepared.drop("side", "fold")),
+        "class_balance": balance,
         "cv": cv,
         "best_params": tuning.best_params(cv),
         "scored": scored,
@@ -177,7 +188,6 @@ def _fit_and_report(spark: SparkSession, sides: tuple[DataFrame, DataFrame, Data
         paths[name] = os.path.join(out_dir, name)
         tables[name].write.parquet(paths[name])
         tables[name] = spark.read.parquet(paths[name])
-    cv.unpersist()
     return JobResult(tables, paths)
 
 
@@ -251,17 +261,21 @@ def apply_updates_job(spark: SparkSession, current: DataFrame, updates: DataFram
                       "unmatched": spark.read.parquet(paths["unmatched"])}, paths)
 
 
+def _with_test_fold(prepared: DataFrame) -> DataFrame:
+    """``prepared`` with its test rows in fold NUM_FOLDS, which a search does not look at."""
+    return prepared.withColumn("fold", F.when(F.col("side") == "test", prepare.NUM_FOLDS).otherwise(F.col("fold")))
+
+
 def train_request_model(spark: SparkSession, records: DataFrame, out_dir: str, lr_points=None) -> str:
     """Fit the logistic pipeline on all prepared rows and save it; returns its folder.
 
     The grid point is chosen as in ``delay_model_job``, by cross-validation on the
     training side.
     """
-    prepared, train, _ = write_prepared(spark, records, os.path.join(out_dir, "prepared"))
-    cv = tuning.cross_validate(spark, train, models=("lr",), lr_points=lr_points)
-    fitted = models.fit_lr(prepared.drop("side", "fold"), **tuning.chosen_point(cv, "lr"))
+    prepared, _, _ = write_prepared(spark, records, os.path.join(out_dir, "prepared"))
+    found = tuning.search(spark, _with_test_fold(prepared), ("lr",), lr_points=lr_points)
     model_dir = os.path.join(out_dir, "model")
-    fitted.pipeline().write().save(model_dir)
+    found.fitted("lr").pipeline().write().save(model_dir)
     return model_dir
 
 
@@ -342,14 +356,17 @@ def calibrated_requests_job(spark: SparkSession, landed: DataFrame, requests: Da
     """
     paths = {name: os.path.join(out_dir, name) for name in ("prepared", "fold_scores", "model", "calibration", "scores", "reliability")}
     prepared, train, test = write_prepared(spark, landed, paths["prepared"])
-    point = tuning.chosen_point(tuning.cross_validate(spark, train, models=("lr",), lr_points=lr_points), "lr")
-    calibration.fold_scores(train, point).write.parquet(paths["fold_scores"])
+    test_fold = prepare.NUM_FOLDS
+    folds = {fold: (fold, test_fold) for fold in range(test_fold)}
+    found = tuning.search(spark, _with_test_fold(prepared), ("lr",), lr_points=lr_points,
+                          wholes=((), (test_fold,), *folds.values()))
+    calibration.fold_scores(train, {fold: found.fitted("lr", without) for fold, without in folds.items()}).write.parquet(paths["fold_scores"])
     curve = calibration.fit_calibration(spark.read.parquet(paths["fold_scores"]))
     curve.write().save(paths["calibration"])
 
-    tested = models.score_lr(models.fit_lr(train, **point), test, keep=["label"])
+    tested = models.score_lr(found.fitted("lr", (test_fold,)), test, keep=["label"])
     calibration.reliability(calibration.calibrate(curve, tested)).coalesce(1).write.parquet(paths["reliability"])
-    models.fit_lr(prepared.drop("side", "fold"), **point).pipeline().write().save(paths["model"])
+    found.fitted("lr").pipeline().write().save(paths["model"])
     scores = score_requests(PipelineModel.load(paths["model"]), requests).select("request_id", "prob_late")
     calibration.calibrate(curve, scores).write.parquet(paths["scores"])
     return JobResult({name: spark.read.parquet(paths[name]) for name in ("scores", "reliability")}, paths)

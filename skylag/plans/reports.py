@@ -201,10 +201,7 @@ def best_params(spark, base):
 
 def _chosen_fit(spark, base, kind):
     train, test = _written_sides(spark, base, f"chosen_{kind}")
-    cv = tuning.cross_validate(spark, train, models=(kind,))
-    point = tuning.chosen_point(cv, kind)
-    fit = models.fit_lr if kind == "lr" else models.fit_svm
-    return fit(train, **point), test
+    return tuning.search(spark, train, (kind,)).fitted(kind), test
 
 
 def score_lr(spark, base):
@@ -228,9 +225,9 @@ def svm_coefficients(spark, base):
 
 
 def compare_models(spark, base):
-    lr = jobs.delay_model_job(spark, _records(spark, base), "lr", work_path(spark, "compare_lr"))
-    svm = jobs.delay_model_job(spark, _records(spark, base), "svm", work_path(spark, "compare_svm"))
-    return evaluate.compare_models(lr["metrics"], svm["metrics"])
+    folders = {kind: work_path(spark, f"compare_{kind}") for kind in ("lr", "svm")}
+    runs = jobs.delay_model_jobs(spark, _records(spark, base), folders)
+    return evaluate.compare_models(runs["lr"]["metrics"], runs["svm"]["metrics"])
 
 
 def lr_delay(spark, base):
@@ -246,8 +243,7 @@ def svm_delay(spark, base):
 def delay_run_report(spark, base):
     """Run both delay jobs, then report them from what they saved."""
     runs = {kind: work_path(spark, "delay_runs") for kind in ("lr", "svm")}
-    for kind, folder in runs.items():
-        jobs.delay_model_job(spark, _records(spark, base), kind, folder)
+    jobs.delay_model_jobs(spark, _records(spark, base), runs)
     return jobs.delay_run_report(spark, runs)
 
 
@@ -310,9 +306,8 @@ def feature_ablation(spark, base):
 def model_lead_test(spark, base):
     """Both chosen models on the same test rows, and whether the lead of one may be chance."""
     train, test = _written_sides(spark, base, "model_lead_test")
-    cv = tuning.cross_validate(spark, train)
-    lr = models.fit_lr(train, **tuning.chosen_point(cv, "lr"))
-    svm = models.fit_svm(train, **tuning.chosen_point(cv, "svm"))
+    found = tuning.search(spark, train)
+    lr, svm = found.fitted("lr"), found.fitted("svm")
     scored = models.score_lr(lr, test, keep=["label", *prepare.CATEGORICAL, *prepare.NUMERIC])
     path = work_path(spark, "model_lead_test", "scored")
     models.score_svm(svm, scored, keep=["label", "prob_late"]).write.parquet(path)

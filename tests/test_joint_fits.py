@@ -89,3 +89,35 @@ def test_one_pass_serves_every_point_of_the_grid(spark, train):
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     assert len(context.statusTracker().getJobIdsForGroup("search")) < 60
+
+
+def test_the_search_hands_over_the_model_of_all_rows(spark, train):
+    """It scores like the model that MLlib fits at the chosen point, and takes no passes beyond the search's own."""
+    context = spark.sparkContext
+    jobs = {}
+    for name, wholes in (("search", ()), ("with_refit", ((),))):
+        context.setJobGroup(name, name)
+        found = tuning.search(spark, train, lr_points=[(0.01, 0.5, 6)], svm_points=[(0.1, None, 6)], wholes=wholes)
+        jobs[name] = len(context.statusTracker().getJobIdsForGroup(name))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs["with_refit"] <= jobs["search"] + 5
+    for kind, fit, score, column in (("lr", models.fit_lr, models.score_lr, "prob_late"),
+                                     ("svm", models.fit_svm, models.score_svm, "margin")):
+        ours, alone = found.fitted(kind), fit(train, **found.point(kind))
+        assert ours.features.slot_names == alone.features.slot_names
+        assert ours.model.coefficients.toArray() == pytest.approx(alone.model.coefficients.toArray(), abs=1e-8)
+        assert ours.model.getMaxIter() == 6 and ours.pipeline().stages[-1].getRegParam() == found.point(kind)["reg_param"]
+        scores = [[r[0] for r in score(m, train.orderBy("source_file", "source_line")).select(column).collect()]
+                  for m in (ours, alone)]
+        assert scores[0] == pytest.approx(scores[1], abs=1e-8)
+
+
+def test_rows_beyond_the_folds_are_learned_from_only_when_asked(spark, train):
+    beyond = train.withColumn("fold", F.lit(prepare.NUM_FOLDS))
+    found = tuning.search(spark, train.union(beyond.limit(300)), ("lr",), lr_points=[(0.1, 0.0, 5)], wholes=((), (prepare.NUM_FOLDS,)))
+    alone = tuning.cross_validate(spark, train, ("lr",), lr_points=[(0.1, 0.0, 5)])
+    assert found.table.first()["avg_auc"] == pytest.approx(alone.first()["avg_auc"], abs=1e-9)
+    sides = [found.fitted("lr", without) for without in ((), (prepare.NUM_FOLDS,))]
+    expected = models.fit_lr(train, **found.point("lr")).model.coefficients.toArray()
+    assert sides[1].model.coefficients.toArray() == pytest.approx(expected, abs=1e-8)
+    assert sides[0].model.intercept != pytest.approx(sides[1].model.intercept, abs=1e-8)
