@@ -6,7 +6,6 @@ rising step-and-line function (isotonic regression) maps one to the other.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
@@ -15,20 +14,16 @@ from pyspark.sql import functions as F
 
 from skylag.operators import models
 from skylag.operators.evaluate import score_counts
-from skylag.operators.prepare import NUM_FOLDS
 
 
-def fold_scores(train: DataFrame, point: dict) -> DataFrame:
+def fold_scores(train: DataFrame, fitted: dict[int, models.FittedModel]) -> DataFrame:
     """Label and prob_late of each training row, by the model of the folds without it.
 
-    ``train`` has the column ``fold``; ``point`` holds the settings of ``models.fit_lr``.
+    ``train`` has the column ``fold``; ``fitted`` holds the model for the rows of each fold.
     """
-    def held_out(fold: int) -> DataFrame:
-        fitted = models.fit_lr(train.where(F.col("fold") != fold), **point)
-        return models.score_lr(fitted, train.where(F.col("fold") == fold), keep=["label"]).select("label", "prob_late")
-
-    with ThreadPoolExecutor(NUM_FOLDS) as pool:
-        return reduce(DataFrame.union, pool.map(held_out, range(NUM_FOLDS)))
+    return reduce(DataFrame.union, [
+        models.score_lr(model, train.where(F.col("fold") == fold), keep=["label"]).select("label", "prob_late")
+        for fold, model in fitted.items()])
 
 
 def fit_calibration(scored: DataFrame) -> IsotonicRegressionModel:
