@@ -10,6 +10,9 @@ million times still moves one row per task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -120,17 +123,24 @@ def apply_change_summary(current: DataFrame, summary: DataFrame) -> DataFrame:
     """Current rows with summarised changes applied; deleted flights removed.
 
     Changes naming no flight find no row and are ignored. Other columns are kept.
+
+    Flights with a whole key are matched by plain equality, which leaves rows that already lie
+    by flight key where they are. Only flights with a null in the key take the null-safe join.
     """
-    s = summary.alias("s")
-    c = current.alias("c")
-    joined = c.join(s, null_safe_join_condition(c, s, FLIGHT_KEY), "left")
+    c, s = current.alias("c"), summary.alias("s")
     out = []
     for col in current.columns:
         if col in UPDATABLE:
             out.append(F.coalesce(F.col(f"s.last_{col}.v"), F.col(f"c.{col}")).alias(col))
         else:
             out.append(F.col(f"c.{col}").alias(col))
-    return joined.where(~F.coalesce(F.col("s.deleted"), F.lit(False))).select(*out)
+
+    whole = reduce(and_, [F.col(f"c.{k}").isNotNull() for k in FLIGHT_KEY])
+    equal = reduce(and_, [F.col(f"c.{k}") == F.col(f"s.{k}") for k in FLIGHT_KEY])
+    merged = [flights.join(s, match, "left").where(~F.coalesce(F.col("s.deleted"), F.lit(False))).select(*out)
+              for flights, match in ((c.where(whole), equal),
+                                     (c.where(~whole), null_safe_join_condition(c, s, FLIGHT_KEY)))]
+    return merged[0].unionByName(merged[1])
 
 
 def apply_flight_updates(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -113,6 +113,7 @@ def _add_version(rows: DataFrame, table_path: str, part: str, version: str) -> N
 
 DELAY_SHARES = {"p50": 0.5, "p80": 0.8, "p95": 0.95}
 SKETCH_SIZE = 1600  # a quantile's rank is then off by about 0.2 percent
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 def delay_ranges_stream(spark: SparkSession, source_path: str, schema: StructType, table_path: str,
@@ -148,15 +149,47 @@ def init_flight_table(current: DataFrame, table_path: str) -> None:
     """Write the starting flight table (one row per flight key) to a new folder.
 
     Its rows are written once. A change adds only itself, and readers merge the changes in,
-    so the cost of a change does not depend on how many flights its months hold.
+    so the cost of a change does not depend on how many flights its months hold. The rows lie
+    in buckets of the flight key, so a merge moves the changes and leaves the flights in place.
+    There is a bucket for each shuffle partition, which is how ``current_flights`` deals them.
     """
-    current.write.parquet(f"{table_path}/rows")
-    current.sparkSession.createDataFrame([], "version string").write.parquet(f"{table_path}/finished")
+    spark = current.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"flights_{uuid.uuid4().hex}"
+    writers = spark.conf.get(OPEN_FILES)
+    spark.conf.set(OPEN_FILES, "1")  # a task has a single bucket, so it need not sort its rows by bucket
+    try:
+        (current.repartition(buckets, *FLIGHT_KEY).write.format("parquet").bucketBy(buckets, *FLIGHT_KEY)
+         .option("path", f"{table_path}/rows/buckets={buckets}").saveAsTable(name))
+    finally:
+        spark.conf.set(OPEN_FILES, writers)
+    spark.sql(f"DROP TABLE {name}")  # an external table: its files stay
+    # Empty buckets have no file; this one has the columns of a table without flights.
+    spark.createDataFrame([], current.schema).write.parquet(f"{table_path}/rows/buckets=0")
+    spark.createDataFrame([], "version string").write.parquet(f"{table_path}/finished")
+
+
+def _starting_flights(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows written by ``init_flight_table``, with their buckets.
+
+    Spark takes buckets from its catalog alone, so the files are a table there while they are looked up.
+    """
+    rows = spark.read.parquet(f"{table_path}/rows")
+    first = rows.select("buckets").first() if "buckets" in rows.columns else None
+    if first is None:  # no flights, or a table written without buckets
+        return rows
+    name = f"flights_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.drop("buckets").schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY ({', '.join(FLIGHT_KEY)}) "
+              f"INTO {first.buckets} BUCKETS LOCATION :path", {"path": f"{table_path}/rows/buckets={first.buckets}"})
+    flights = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return flights
 
 
 def read_flight_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
     """Surviving flights of a table kept by ``upsert_changes``."""
-    flights = spark.read.parquet(f"{table_path}/rows")
+    flights = _starting_flights(spark, table_path)
     finished = [r.version for r in spark.read.parquet(f"{table_path}/finished").collect()]
     if finished:
         changes = spark.read.parquet(*[f"{table_path}/changes/version={version}" for version in finished])

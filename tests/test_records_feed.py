@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from skylag.operators import records
 from skylag.plans import jobs
 from skylag.sources import feed
+from skylag.streaming import loaders
 
 FLIGHTS = ("flight_date date, marketing_carrier string, flight_number int, origin string, "
            "dep_delay_minutes double, arr_delay_minutes double, arr_del15 double, "
@@ -121,6 +122,42 @@ def test_apply_updates_in_change_order(spark):
     assert sorted(map(str, twice.collect())) == sorted(map(str, out.collect()))
 
 
+def test_flight_table_merges_changes_without_moving_its_flights(spark, tmp_path):
+    current = records.current_flights(_flights(spark))
+    table = str(tmp_path / "it's a table")
+    loaders.init_flight_table(current, table)
+    loaders.upsert_changes(spark, records.change_summary(_changes(spark)), table, current.columns)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for changes too many to send everywhere
+    try:
+        merged = loaders.read_flight_table(spark, table, current.columns)
+        found = sorted(map(str, merged.collect()))
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Bucketed: true" in plan
+    assert found == sorted(map(str, records.apply_flight_updates(current, _changes(spark)).collect()))
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("flights_")]
+
+
+def test_changes_match_flights_with_nulls_anywhere_in_the_key(spark):
+    keys = [(D1, "AA", 1, "XXX"), (None, "AA", 1, "XXX"), (D1, None, 1, "XXX"), (D1, "AA", None, "XXX"),
+            (D1, "AA", 1, None), (None, None, None, None), (D1, "", 0, "")]
+    flights = spark.createDataFrame([(*key, 0.0, 0.0, 0.0, False, False, "f", i, T(2018, 4, 1))
+                                     for i, key in enumerate(keys)], FLIGHTS)
+    changes = spark.createDataFrame([(i, T(2018, 6, 1), "U", *key, float(i), None, None, None, None, None)
+                                     for i, key in enumerate(keys)], CHANGES)
+    merged = records.apply_flight_updates(records.current_flights(flights), changes).collect()
+    assert sorted((r.source_line, r.dep_delay_minutes) for r in merged) == [(i, float(i)) for i in range(len(keys))]
+
+
+def test_flight_table_without_flights(spark, tmp_path):
+    current = records.current_flights(_flights(spark).where("flight_number > 99"))
+    loaders.init_flight_table(current, str(tmp_path / "none"))
+    loaders.upsert_changes(spark, records.change_summary(_changes(spark)), str(tmp_path / "none"), current.columns)
+    assert loaders.read_flight_table(spark, str(tmp_path / "none"), current.columns).collect() == []
+
+
 def test_unmatched_updates(spark):
     out = records.unmatched_updates(_changes(spark), _flights(spark)).collect()
     assert [r["change_id"] for r in out] == [7]
