apply_flight_updates: corrections without a flight are found without shuffling the flights

Symptom: the batch job shuffled the key of every flight to set aside the corrections that name none, besides the whole flights for the merge itself.
Evidence: over 80 MB of tables the query shuffled 534 MB; since the flight table is stored in buckets of the flight key, the search for unmatched corrections was the last step that moved all its flights.
Fix: unmatched corrections use the same join as the merge: whole keys by plain equality, where the stored flights stay in place, and keys with a null by a null-safe join of their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 937 -> 1023 s, shuffle 5.72 -> 2.89 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 2.13 GB, longest task 24 -> 24 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 4270 -> 3648 s, shuffle 34.65 -> 17.47 GB, spill 11.28 -> 10.81 GB, read 9.17 -> 10.02 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 1141 -> 1074 MB; with hot keys, at 1 GB of input CPU 1024 -> 986 s, shuffle 5.73 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.12 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -119,28 +119,32 @@ def change_summary(updates: DataFrame) -> DataFrame:
     return updates.groupBy(*FLIGHT_KEY).agg(*aggs)
 
 
+def _joined_by_key(left: DataFrame, right: DataFrame, how: str) -> list[DataFrame]:
+    """``left`` as l joined with ``right`` as r by flight key, nulls matching nulls, in two parts.
+
+    Whole keys are matched by plain equality, which leaves rows that already lie by flight key
+    where they are. Only keys with a null take the null-safe join.
+    """
+    whole = reduce(and_, [F.col(k).isNotNull() for k in FLIGHT_KEY])
+    equal = reduce(and_, [F.col(f"l.{k}") == F.col(f"r.{k}") for k in FLIGHT_KEY])
+    some_null = left.where(~whole).alias("l"), right.where(~whole).alias("r")
+    return [left.where(whole).alias("l").join(right.where(whole).alias("r"), equal, how),
+            some_null[0].join(some_null[1], null_safe_join_condition(*some_null, FLIGHT_KEY), how)]
+
+
 def apply_change_summary(current: DataFrame, summary: DataFrame) -> DataFrame:
     """Current rows with summarised changes applied; deleted flights removed.
 
     Changes naming no flight find no row and are ignored. Other columns are kept.
-
-    Flights with a whole key are matched by plain equality, which leaves rows that already lie
-    by flight key where they are. Only flights with a null in the key take the null-safe join.
     """
-    c, s = current.alias("c"), summary.alias("s")
     out = []
     for col in current.columns:
         if col in UPDATABLE:
-            out.append(F.coalesce(F.col(f"s.last_{col}.v"), F.col(f"c.{col}")).alias(col))
+            out.append(F.coalesce(F.col(f"r.last_{col}.v"), F.col(f"l.{col}")).alias(col))
         else:
-            out.append(F.col(f"c.{col}").alias(col))
-
-    whole = reduce(and_, [F.col(f"c.{k}").isNotNull() for k in FLIGHT_KEY])
-    equal = reduce(and_, [F.col(f"c.{k}") == F.col(f"s.{k}") for k in FLIGHT_KEY])
-    merged = [flights.join(s, match, "left").where(~F.coalesce(F.col("s.deleted"), F.lit(False))).select(*out)
-              for flights, match in ((c.where(whole), equal),
-                                     (c.where(~whole), null_safe_join_condition(c, s, FLIGHT_KEY)))]
-    return merged[0].unionByName(merged[1])
+            out.append(F.col(f"l.{col}").alias(col))
+    return reduce(DataFrame.union, [part.where(~F.coalesce(F.col("r.deleted"), F.lit(False))).select(*out)
+                                    for part in _joined_by_key(current, summary, "left")])
 
 
 def apply_flight_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -150,10 +154,8 @@ def apply_flight_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
 
 def unmatched_updates(updates: DataFrame, records: DataFrame) -> DataFrame:
     """Distinct change rows whose flight key matches no landed row (nulls match nulls)."""
-    changes = updates.distinct().alias("u")
-    keys = records.select(*FLIGHT_KEY).alias("r")
-    return (changes.join(keys, null_safe_join_condition(changes, keys, FLIGHT_KEY), "left_anti")
-            .select("change_id", "updated_at", "change_type", *FLIGHT_KEY))
+    unmatched = reduce(DataFrame.union, _joined_by_key(updates.distinct(), records.select(*FLIGHT_KEY), "left_anti"))
+    return unmatched.select("change_id", "updated_at", "change_type", *FLIGHT_KEY)
 
 
 # DuckDB statements of the record-maintenance queries (views flight_records,

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from skylag.operators import records
@@ -122,24 +123,40 @@ def test_apply_updates_in_change_order(spark):
     assert sorted(map(str, twice.collect())) == sorted(map(str, out.collect()))
 
 
-def test_flight_table_merges_changes_without_moving_its_flights(spark, tmp_path):
+@pytest.fixture
+def no_broadcast(spark):
+    """Joins as they are with tables too large to send everywhere."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flight_table_merges_changes_without_moving_its_flights(spark, tmp_path, no_broadcast):
     current = records.current_flights(_flights(spark))
     table = str(tmp_path / "it's a table")
     loaders.init_flight_table(current, table)
     loaders.upsert_changes(spark, records.change_summary(_changes(spark)), table, current.columns)
-    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for changes too many to send everywhere
-    try:
-        merged = loaders.read_flight_table(spark, table, current.columns)
-        found = sorted(map(str, merged.collect()))
-        plan = merged._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
-    assert "Bucketed: true" in plan
-    assert found == sorted(map(str, records.apply_flight_updates(current, _changes(spark)).collect()))
+    merged = loaders.read_flight_table(spark, table, current.columns)
+    assert "Bucketed: true" in _plan(merged)
+    wanted = records.apply_flight_updates(current, _changes(spark))
+    assert sorted(map(str, merged.collect())) == sorted(map(str, wanted.collect()))
     assert not [t for t in spark.catalog.listTables() if t.name.startswith("flights_")]
 
 
+def test_unmatched_updates_are_found_without_moving_the_flight_table(spark, tmp_path, no_broadcast):
+    current = records.current_flights(_flights(spark))
+    loaders.init_flight_table(current, str(tmp_path / "flights"))
+    kept = loaders.read_flight_table(spark, str(tmp_path / "flights"), current.columns)
+    unmatched = records.unmatched_updates(_changes(spark), kept)
+    assert "Bucketed: true" in _plan(unmatched)
+    assert [r.change_id for r in unmatched.collect()] == [7]
+
+
 def test_changes_match_flights_with_nulls_anywhere_in_the_key(spark):
     keys = [(D1, "AA", 1, "XXX"), (None, "AA", 1, "XXX"), (D1, None, 1, "XXX"), (D1, "AA", None, "XXX"),
             (D1, "AA", 1, None), (None, None, None, None), (D1, "", 0, "")]
@@ -149,6 +166,9 @@ def test_changes_match_flights_with_nulls_anywhere_in_the_key(spark):
                                      for i, key in enumerate(keys)], CHANGES)
     merged = records.apply_flight_updates(records.current_flights(flights), changes).collect()
     assert sorted((r.source_line, r.dep_delay_minutes) for r in merged) == [(i, float(i)) for i in range(len(keys))]
+    for i in range(len(keys)):
+        others = flights.where(F.col("source_line") != i)
+        assert [r.change_id for r in records.unmatched_updates(changes, others).collect()] == [i]
 
 
 def test_flight_table_without_flights(spark, tmp_path):
