@@ -53,6 +53,29 @@ def test_known_history_is_that_of_a_run_over_files_loaded_by_then(spark):
             assert name == "all" or row[f"{name}_flights"] == len(group)
 
 
+def test_known_history_takes_only_rows_within_reach_of_the_moments(spark):
+    rows = made_up_deliveries()
+    rows += [(*row[:6], None, *row[7:]) for row in rows[:40]]  # a row without a load counts at any moment
+    records = spark.createDataFrame(rows, DELIVERED)
+    asked_columns = "n int, asked_at timestamp, origin string, dest string, marketing_carrier string"
+    moments = [dt.datetime(2019, 1, 8, hour) for hour in (0, 5, 23)] + [dt.datetime(2019, 1, 9, 12), None]
+    asked = spark.createDataFrame([(i, at, o, "Y", "A") for i, at in enumerate(moments) for o in ("X", None)], asked_columns)
+
+    taken = history._within_reach(records, asked, "asked_at", 3).collect()
+    assert sorted(map(str, taken)) == sorted(str(r) for r in records.collect() if r.flight_date
+                                             and dt.date(2019, 1, 5) <= r.flight_date <= dt.date(2019, 1, 8)
+                                             and (r.loaded_at is None or r.loaded_at < dt.datetime(2019, 1, 10)))
+    assert 0 < len(taken) < len(rows) / 2
+    found, whole = (history.known_late_history(records, asked, "asked_at", 3, overall=True, all_dates=every).collect()
+                    for every in (False, True))
+    assert sorted(map(str, found)) == sorted(map(str, whole)) and any(r.route_flights for r in found)
+
+    nobody = asked.where("n < 0")
+    assert history.known_late_history(records, nobody, "asked_at").collect() == []
+    undated = history.known_late_history(records, asked.where("asked_at IS NULL"), "asked_at").collect()
+    assert [(r.origin_flights, r.origin_late_share) for r in undated] == [(0, None)] * 2
+
+
 def test_repair_adds_complete_rows_and_repeats_nothing(spark, sf0001, tmp_path):
     landed = tables.flight_records(spark, sf0001)
     codes = [tables.read_table(spark, sf0001, name) for name in (tables.CARRIERS, tables.AIRPORTS)]
