@@ -4,6 +4,7 @@ and streamed delay ranges, against plain computations on small made-up rows."""
 import datetime as dt
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -76,6 +77,15 @@ def test_known_history_takes_only_rows_within_reach_of_the_moments(spark):
     assert [(r.origin_flights, r.origin_late_share) for r in undated] == [(0, None)] * 2
 
 
+def test_known_history_sums_no_steps_before_the_running_sum_of_a_route(spark):
+    asked = spark.createDataFrame([(dt.datetime(2019, 1, 8), "X", "Y", "A")],
+                                  "asked_at timestamp, origin string, dest string, marketing_carrier string")
+    known = history.known_late_history(spark.createDataFrame(made_up_deliveries(), DELIVERED), asked, "asked_at")
+    plan = known._jdf.queryExecution().executedPlan().toString()
+    by_moment = re.findall(r"Exchange hashpartitioning\(origin#\d+, dest#\d+, moment#\d+,", plan)
+    assert len(by_moment) == 1  # the moments asked for, not the steps
+
+
 def test_repair_adds_complete_rows_and_repeats_nothing(spark, sf0001, tmp_path):
     landed = tables.flight_records(spark, sf0001)
     codes = [tables.read_table(spark, sf0001, name) for name in (tables.CARRIERS, tables.AIRPORTS)]
